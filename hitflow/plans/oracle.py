@@ -1,0 +1,19 @@
+"""Reference SQL for DuckDB that states, independently of Spark, what some jobs return.
+
+Each ``sql/<job>.sql`` reads the views ``web_hits``, ``feed_lines`` and ``feed_objects`` and
+returns the job's columns. Tests run both and compare the rows.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> DuckDB SQL, for every job that has reference SQL."""
+    folder = resources.files("hitflow.plans") / "sql"
+    found = {}
+    for entry in folder.iterdir():
+        if entry.name.endswith(".sql"):
+            found[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(found.items()))
