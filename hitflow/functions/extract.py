@@ -30,7 +30,7 @@ ENGINE_SPAN_PATTERN = r"//.*/"
 QUERY_TERM_PATTERN = r"[?&|][pq|]=[\p{L}\p{N}_+]*&"
 
 # An amount that counts: optional spaces, optional sign, ASCII digits, optional spaces.
-AMOUNT_PATTERN = r"^ *[+-]?[0-9]+ *$"
+AMOUNT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 # The referrer host, case kept: after the first '//' up to the next '/', '?' or the end.
 HOST_PATTERN = r"//([^/?]*)"

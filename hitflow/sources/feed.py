@@ -29,7 +29,7 @@ INPUT_GLOB = "*.tsv"
 FIELD_COUNT = "field_count"
 BAD_HIT_TIME = "bad_hit_time"
 
-HIT_TIME_PATTERN = r"^[+-]?[0-9]+$"
+HIT_TIME_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 class NoInputError(RuntimeError):
@@ -91,11 +91,11 @@ def read_feed_location(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, "\r$", ""), "\t", -1)
+    return F.split(F.regexp_replace(line, r"\r\z", ""), "\t", -1)
 
 
 def _unquote(field: Column) -> Column:
-    quoted = F.replace(F.regexp_extract(field, r'(?s)^"(.*?)"?$', 1), F.lit('""'), F.lit('"'))
+    quoted = F.replace(F.regexp_extract(field, r'(?s)^"(.*?)"?\z', 1), F.lit('""'), F.lit('"'))
     return F.when(field == "", F.lit(None).cast("string")).when(
         field.startswith('"'), quoted
     ).otherwise(field)
