@@ -478,8 +478,6 @@ FROM checked
 WHERE reason IS NULL
 """
 
-STREAMING_FEED_INGEST_SQL = HITS_INGEST_SQL
-
 FEED_FILE_SUMMARY_SQL = f"""
 WITH per_file AS (
     SELECT feed_file,
@@ -525,27 +523,8 @@ report AS (
 SELECT * FROM report
 """
 
-# Empty report: only orders the shop referred, so the published file is the header alone.
-EMPTY_REPORT_SQL = f"""
-WITH shop_hits AS (
-    SELECT * FROM web_hits WHERE starts_with(referrer, 'https://www.myshop.example/')
-),
-{_ORDERS_CTE.replace('FROM web_hits', 'FROM shop_hits').strip()},
-lines AS (
-    SELECT 1 AS line_no, {_REPORT_HEADER_LINE} AS line
-    UNION ALL
-    SELECT CAST(row_number() OVER (ORDER BY revenue DESC, search_engine_domain, search_keyword)
-                AS INTEGER) + 1,
-           {_report_line('search_engine_domain', 'search_keyword', 'revenue')}
-    FROM totals
-)
-SELECT CAST(line_no AS INTEGER) AS line_no, line FROM lines
-"""
-
-# Standing totals and streams: the same totals as the batch job; last_batch is the latest UTC
+# Standing totals: the same totals as the batch job; last_batch is the latest UTC
 # arrival date among each key's attributed orders.
-STREAMING_KEYWORD_REVENUE_SQL = REVENUE_BY_ENGINE_KEYWORD_SQL
-
 KEYWORD_REVENUE_UPSERT_SQL = f"""
 WITH {_ORDERS_CTE.strip()}
 SELECT search_engine_domain, search_keyword, CAST(sum(revenue) AS BIGINT) AS revenue,

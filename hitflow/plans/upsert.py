@@ -7,20 +7,37 @@ written last, so a failed merge leaves the previous version current; a batch who
 already committed is skipped, so rerunning it changes nothing and a restart resumes at the
 first batch not applied. Every merge reads the previous version from storage, so lineage
 never grows with the number of batches.
+
+Replaying a history of hits (``upsert_daily_batches``) scans the hits once: one aggregation
+sums revenue per arrival date and key, with a partial sum before the shuffle, and writes the
+result partitioned by date. Each daily merge then reads only its own date's partition.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hitflow.operators.attribution import attributed_with_raw
 from hitflow.operators.totals import KEYS, sum_revenue
 from hitflow.schema import OWN_SITE
 
 
+# Per-key sums of one arrival date, as staged for a replay, and the totals table itself.
+STAGED_SCHEMA = T.StructType(
+    [T.StructField(k, T.StringType()) for k in KEYS]
+    + [T.StructField("_add", T.LongType()), T.StructField("batch_day", T.DateType())]
+)
+TABLE_SCHEMA = T.StructType(
+    [T.StructField(k, T.StringType()) for k in KEYS]
+    + [T.StructField("revenue", T.LongType()), T.StructField("last_batch", T.DateType())]
+)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -54,16 +71,18 @@ def table_version(spark: SparkSession, table_dir: str, day: dt.date) -> DataFram
     return spark.read.parquet(f"{table_dir.rstrip('/')}/v={day.isoformat()}")
 
 
-def merge_batch(
-    spark: SparkSession, batch_hits: DataFrame, day: dt.date, table_dir: str, own_site: str = OWN_SITE
-) -> bool:
-    """Merge one batch into the table; return False when ``day`` was already applied."""
+def batch_sums(batch_hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
+    """A batch's attributed revenue per key, as ``_add``."""
+    return sum_revenue(attributed_with_raw(batch_hits, own_site=own_site)).select(
+        *KEYS, F.col("revenue").alias("_add")
+    )
+
+
+def merge_sums(spark: SparkSession, sums: DataFrame, day: dt.date, table_dir: str) -> bool:
+    """Merge one batch's per-key sums into the table; return False when ``day`` was applied."""
     applied = committed_batches(spark, table_dir)
     if applied and day <= applied[-1]:
         return False
-    sums = sum_revenue(attributed_with_raw(batch_hits, own_site=own_site)).select(
-        *KEYS, F.col("revenue").alias("_add")
-    )
     if applied:
         state = table_version(spark, table_dir, applied[-1])
         merged = state.join(sums, KEYS, "full_outer").select(
@@ -84,6 +103,26 @@ def merge_batch(
     return True
 
 
+def merge_batch(
+    spark: SparkSession, batch_hits: DataFrame, day: dt.date, table_dir: str, own_site: str = OWN_SITE
+) -> bool:
+    """Merge one day's hits into the table; return False when ``day`` was already applied."""
+    return merge_sums(spark, batch_sums(batch_hits, own_site), day, table_dir)
+
+
+def stage_daily_sums(hits: DataFrame, staged_dir: str, own_site: str = OWN_SITE) -> None:
+    """Write revenue per (arrival date, key) under ``staged_dir``, partitioned by ``batch_day``.
+
+    Days whose hits hold no attributed order have no partition: merging them changes nothing.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    attributed = attributed_with_raw(hits.withColumn("batch_day", day), own_site=own_site)
+    sums = attributed.groupBy("batch_day", *KEYS).agg(F.sum("revenue").cast("bigint").alias("_add"))
+    sums.repartition("batch_day").write.mode("overwrite").partitionBy("batch_day").parquet(
+        staged_dir
+    )
+
+
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest committed version of the totals table."""
     applied = committed_batches(spark, table_dir)
@@ -96,6 +135,14 @@ def upsert_daily_batches(
     spark: SparkSession, hits: DataFrame, table_dir: str, own_site: str = OWN_SITE
 ) -> DataFrame:
     """Merge every arrival date of ``hits`` in date order, skipping applied ones."""
-    for day in arrival_dates(hits):
-        merge_batch(spark, received_on(hits, day), day, table_dir, own_site)
-    return current_table(spark, table_dir)
+    root = table_dir.rstrip("/")
+    staged_dir = f"{root}/_staged/{uuid.uuid4().hex}"
+    stage_daily_sums(hits, staged_dir, own_site)
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_dir)
+    days = sorted(r["batch_day"] for r in staged.select("batch_day").distinct().collect())
+    for day in days:
+        sums = staged.where(F.col("batch_day") == F.lit(day)).drop("batch_day")
+        merge_sums(spark, sums, day, root)
+    if not committed_batches(spark, root):
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    return current_table(spark, root)
