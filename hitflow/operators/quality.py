@@ -48,23 +48,34 @@ def landing_file_stats(hits: DataFrame, order_page: str = ORDER_PAGE) -> DataFra
     )
 
 
+def hit_fingerprint_col() -> F.Column:
+    """SHA-256 of the twelve hit columns, as 32 bytes.
+
+    The columns are encoded as one JSON object first: strings are escaped and a NULL column
+    is left out while its name marks every present one, so two rows share an encoding only
+    when they are equal column by column (NULL equal to NULL).
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*HIT_COLUMNS)), 256))
+
+
 def redelivered_hits(hits: DataFrame) -> DataFrame:
     """Rows of redelivery files, with whether a first delivery of the same hit is present.
 
-    The originals are reduced to their distinct hit columns (partially, in each task) and
-    joined with NULL-safe equality on all twelve hit columns. The redelivery side is small
-    and selective, so Spark's runtime Bloom filter can prune the originals before the shuffle.
+    Rows are matched by a fingerprint of their twelve hit columns, so the originals move
+    through the shuffle as 32-byte fingerprints, reduced to distinct values in each task
+    first, rather than as whole rows. The redelivery rows keep only the columns reported.
     """
-    redo = hits.where(is_redo_col())
+    fingerprint = hit_fingerprint_col()
+    redo = hits.where(is_redo_col()).select(
+        "hit_time_gmt", "feed_file", "received_at", "pagename", fingerprint.alias("_fp")
+    )
     originals = (
         hits.where(~is_redo_col())
-        .select(*HIT_COLUMNS)
+        .select(fingerprint.alias("_fp"))
         .distinct()
-        .select(*[F.col(c).alias(f"_o_{c}") for c in HIT_COLUMNS])
         .withColumn("_found", F.lit(True))
     )
-    condition = [redo[c].eqNullSafe(originals[f"_o_{c}"]) for c in HIT_COLUMNS]
-    return redo.join(originals, condition, "left").select(
+    return redo.join(originals, "_fp", "left").select(
         "hit_time_gmt",
         "feed_file",
         "received_at",

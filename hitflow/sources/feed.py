@@ -4,8 +4,10 @@ The job's unit of input is a *lines* table with ``feed_file``, ``line_no`` and `
 raw lines of each delivered file. It comes either from a landed lines table or from the files
 themselves (:func:`read_feed_location`). Line 1 of each file is its header and names the
 columns, so files with reordered or missing columns bind correctly. Each data line is joined
-to its file's header, one header row per file: Spark broadcasts that side when it is small
-and otherwise uses a sort-merge join whose skewed partitions adaptive execution splits.
+to its file's header, one header row per file. The header rows are measured first (one small
+job over the lines numbered 1) and broadcast when they fit the bound; otherwise the join is a
+shuffle join whose skewed partitions, such as one file holding a third of all lines, adaptive
+execution splits.
 
 Field rules: split on TAB after dropping one CR that ends the line; a field starting with a
 double quote is quoted and its inner ``""`` reads ``"``; other fields are literal; an empty
@@ -31,6 +33,9 @@ BAD_HIT_TIME = "bad_hit_time"
 
 HIT_TIME_PATTERN = r"^[+-]?[0-9]+\z"
 
+# Header rows (one per file) are broadcast to the data lines when they measure at most this.
+HEADER_BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 class NoInputError(RuntimeError):
     """No object at the feed location qualifies as hit input."""
@@ -101,11 +106,19 @@ def _unquote(field: Column) -> Column:
     ).otherwise(field)
 
 
-def bind_lines(lines: DataFrame) -> DataFrame:
+def header_bytes(lines: DataFrame) -> int:
+    """Bytes of text in the header rows (file name plus header line) of ``lines``."""
+    size = F.sum(F.octet_length("feed_file") + F.octet_length("line"))
+    return lines.where(F.col("line_no") == 1).select(F.coalesce(size, F.lit(0))).first()[0]
+
+
+def bind_lines(lines: DataFrame, broadcast_bytes: int = HEADER_BROADCAST_BYTES) -> DataFrame:
     """Data lines joined to their file's header: feed_file, line_no, line, _fields, _header."""
     headers = lines.where(F.col("line_no") == 1).select(
         "feed_file", _fields(F.col("line")).alias("_header")
     )
+    if header_bytes(lines) <= broadcast_bytes:
+        headers = F.broadcast(headers)
     data = lines.where(F.col("line_no") > 1).withColumn("_fields", _fields(F.col("line")))
     return data.join(headers, "feed_file")
 
