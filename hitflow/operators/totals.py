@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitflow.functions.extract import referrer_host_col
+from hitflow.functions.extract import lower_key, referrer_host_col
 from hitflow.operators.attribution import (
     attributed_with_raw,
     classify_orders,
@@ -223,6 +223,44 @@ def malformed_reason_counts(
     )
 
 
+def order_outcomes_by_engine(
+    hits: DataFrame, order_page: str = ORDER_PAGE, own_site: str = OWN_SITE
+) -> DataFrame:
+    """Completed orders per lower-cased engine label and outcome, with their readable revenue.
+
+    Shows which engines lose orders to unreadable keywords or product lists; orders without
+    an engine label form the row whose engine is NULL. ``revenue`` sums the orders whose
+    product list is readable and is 0 when none is.
+    """
+    return (
+        classify_orders(hits, order_page, own_site)
+        .groupBy(lower_key("engine").alias("engine"), "outcome")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast("bigint").alias("revenue"),
+        )
+    )
+
+
+def keyword_revenue_by_arrival_day(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
+    """Attributed revenue per UTC arrival date (of ``received_at``), engine and keyword.
+
+    These are the sums that the daily merge of the standing totals table adds, one arrival
+    date per batch, so they reconcile that table with the batch totals.
+    """
+    arrival_day = F.date_from_unix_date(
+        F.floor(F.unix_seconds("received_at") / 86400).cast("int")
+    )
+    return (
+        attributed_with_raw(hits, own_site=own_site)
+        .groupBy(arrival_day.alias("arrival_day"), *KEYS)
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("revenue").cast("bigint").alias("revenue"),
+        )
+    )
+
+
 def attribution_funnel(
     hits: DataFrame, order_page: str = ORDER_PAGE, own_site: str = OWN_SITE
 ) -> DataFrame:
@@ -266,7 +304,9 @@ __all__ = [
     "keyword_orders_and_revenue",
     "keyword_revenue_by_day",
     "keyword_revenue_share",
+    "keyword_revenue_by_arrival_day",
     "malformed_reason_counts",
+    "order_outcomes_by_engine",
     "revenue_by_engine",
     "revenue_by_engine_keyword",
     "revenue_by_keyword",

@@ -154,6 +154,14 @@ def attribution_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.attribution_funnel(web_hits(spark, data_dir))
 
 
+def order_outcomes_by_engine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.order_outcomes_by_engine(web_hits(spark, data_dir))
+
+
+def keyword_revenue_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.keyword_revenue_by_arrival_day(web_hits(spark, data_dir))
+
+
 # Report --------------------------------------------------------------------------------------
 
 

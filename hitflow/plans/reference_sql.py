@@ -347,6 +347,23 @@ SELECT (SELECT count(*) FROM web_hits) AS hits,
 FROM classified
 """
 
+ORDER_OUTCOMES_BY_ENGINE_SQL = f"""
+WITH {_ORDERS_CTE.strip()}
+SELECT {_lower('engine')} AS engine, outcome, count(*) AS orders,
+       CAST(coalesce(sum(revenue), 0) AS BIGINT) AS revenue
+FROM classified
+GROUP BY ALL
+"""
+
+KEYWORD_REVENUE_BY_ARRIVAL_DAY_SQL = f"""
+WITH {_ORDERS_CTE.strip()}
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS arrival_day,
+       search_engine_domain, search_keyword, count(*) AS orders,
+       CAST(sum(revenue) AS BIGINT) AS revenue
+FROM attributed
+GROUP BY ALL
+"""
+
 # Report ---------------------------------------------------------------------------------------
 
 SORT_BY_REVENUE_SQL = f"""

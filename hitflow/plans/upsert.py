@@ -68,7 +68,7 @@ def arrival_dates(hits: DataFrame) -> list[dt.date]:
 
 
 def table_version(spark: SparkSession, table_dir: str, day: dt.date) -> DataFrame:
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/v={day.isoformat()}")
+    return spark.read.schema(TABLE_SCHEMA).parquet(f"{table_dir.rstrip('/')}/v={day.isoformat()}")
 
 
 def batch_sums(batch_hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:

@@ -35,6 +35,8 @@ CASES = [
     (jobs.keyword_case_variants, ref.KEYWORD_CASE_VARIANTS_SQL),
     (jobs.engine_label_hosts, ref.ENGINE_LABEL_HOSTS_SQL),
     (jobs.attribution_funnel, ref.ATTRIBUTION_FUNNEL_SQL),
+    (jobs.order_outcomes_by_engine, ref.ORDER_OUTCOMES_BY_ENGINE_SQL),
+    (jobs.keyword_revenue_by_arrival_day, ref.KEYWORD_REVENUE_BY_ARRIVAL_DAY_SQL),
     (jobs.sort_by_revenue, ref.SORT_BY_REVENUE_SQL),
     (jobs.revenue_decimal, ref.REVENUE_DECIMAL_SQL),
     (jobs.report_columns, ref.REPORT_COLUMNS_SQL),
