@@ -36,7 +36,7 @@ def is_redo_col() -> F.Column:
 
 
 def landing_file_stats(hits: DataFrame, order_page: str = ORDER_PAGE) -> DataFrame:
-    """Per landing file: rows, orders, hit-time and arrival ranges, and whether it is a redelivery."""
+    """Per landing file: rows, orders, hit-time and arrival ranges, and whether it is a redo."""
     return hits.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("pagename") == F.lit(order_page)).alias("orders"),

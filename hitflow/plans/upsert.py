@@ -104,7 +104,11 @@ def merge_sums(spark: SparkSession, sums: DataFrame, day: dt.date, table_dir: st
 
 
 def merge_batch(
-    spark: SparkSession, batch_hits: DataFrame, day: dt.date, table_dir: str, own_site: str = OWN_SITE
+    spark: SparkSession,
+    batch_hits: DataFrame,
+    day: dt.date,
+    table_dir: str,
+    own_site: str = OWN_SITE,
 ) -> bool:
     """Merge one day's hits into the table; return False when ``day`` was already applied."""
     return merge_sums(spark, batch_sums(batch_hits, own_site), day, table_dir)

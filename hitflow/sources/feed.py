@@ -129,7 +129,7 @@ def _by_name(name: str) -> Column:
 
 
 def scan_hits_tsv(lines: DataFrame) -> DataFrame:
-    """One row per data line of every file: feed_file, line_no and the twelve hit columns as text."""
+    """Every data line: feed_file, line_no and the twelve hit columns (text)."""
     bound = bind_lines(lines)
     return bound.select("feed_file", "line_no", *[_by_name(c).alias(c) for c in HIT_COLUMNS])
 

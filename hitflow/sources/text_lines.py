@@ -5,6 +5,10 @@ reading a file in one task: each split of a file is read contiguously by one tas
 line's index within its split is its offset from the split's first row id; the number of
 lines in the earlier splits of the same file comes from a per-split count (one row per
 split) with a running sum. Lines end at LF only, so a CR before the LF stays in the line.
+
+The per-split table is checkpointed (a reliable checkpoint, so a lost executor does not lose
+it), measured, and broadcast to the lines when it fits the bound; the lines themselves are
+then numbered where they were read, with no shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hitflow.session import ensure_checkpoint_dir
+
+# The per-split table is broadcast to the lines when it measures at most this many bytes.
+SPLIT_BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 def read_text_lines(
     spark: SparkSession,
@@ -50,6 +59,11 @@ def number_lines(raw: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+    ensure_checkpoint_dir(raw.sparkSession)
+    splits = splits.checkpoint(eager=True)
+    size = splits.select(F.coalesce(F.sum(F.octet_length("file_path") + 32), F.lit(0))).first()[0]
+    if size <= SPLIT_BROADCAST_BYTES:
+        splits = F.broadcast(splits)
     return ided.join(splits, ["file_path", "block_start"]).select(
         "file_path",
         (F.col("_before") + F.col("_row_id") - F.col("_first_id") + 1).cast("int").alias(

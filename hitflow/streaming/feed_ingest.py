@@ -19,7 +19,9 @@ from hitflow.sources.feed import INPUT_GLOB, classify_lines, hit_date_col, key_u
 from hitflow.sources.text_lines import number_lines
 
 
-def feed_line_stream(spark: SparkSession, location: str, max_files_per_trigger: int = 8) -> DataFrame:
+def feed_line_stream(
+    spark: SparkSession, location: str, max_files_per_trigger: int = 8
+) -> DataFrame:
     """Streaming lines of the '.tsv' files under ``location``, with their split offsets."""
     return (
         spark.readStream.format("text")
