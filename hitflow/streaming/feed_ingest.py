@@ -43,9 +43,10 @@ def ingest_batch(
 ) -> None:
     """Type one micro-batch of raw lines and write its hits and quarantined lines."""
     numbered = number_lines(raw)
+    # Kept for the batch: measuring the headers and both writes read the numbered lines.
     lines = numbered.select(
         key_under(location, F.col("file_path")).alias("feed_file"), "line_no", "line"
-    )
+    ).persist()
     classified = classify_lines(lines).persist()
     try:
         hits = typed_hits(classified).withColumns(
@@ -68,6 +69,7 @@ def ingest_batch(
         )
     finally:
         classified.unpersist()
+        lines.unpersist()
 
 
 def start_feed_ingest(
