@@ -60,8 +60,10 @@ def query_term_col(referrer: str | Column = "referrer") -> Column:
     """
     normalised = F.replace(_col(referrer), F.lit("%20"), F.lit("+"))
     match = F.regexp_substr(normalised, F.lit(QUERY_TERM_PATTERN))
-    # The match is '<sep><name>=<value>&': the value starts at character 4.
-    return F.substring(match, 4, F.length(match) - 4)
+    # The match is '<sep><name>=<value>&': the value starts at character 4 and, holding no
+    # '&' itself, runs up to the first '&' after it. The match is used once, so the regular
+    # expression runs once per row.
+    return F.substring_index(F.substr(match, F.lit(4)), "&", 1)
 
 
 def decode_term_col(term: str | Column) -> Column:
