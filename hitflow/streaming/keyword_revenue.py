@@ -5,9 +5,13 @@ per-key sum is Structured Streaming state kept in the checkpoint. There is no wa
 and repeated rows all count, and the state holds one row per (engine, keyword).
 
 Each micro-batch writes the keys it changed, with their new totals, into its own folder
-``batch_id=<n>`` of the totals table, replacing that folder if the batch is replayed after a
-failure; the current total of a key is its row from the latest batch. Together with the
-checkpoint this makes a restart end at the same totals, with nothing lost or counted twice.
+``batches/batch_id=<n>`` of the totals table, replacing that folder if the batch is replayed
+after a failure; the current total of a key is its row from the latest batch. Together with
+the checkpoint this makes a restart end at the same totals, with nothing lost or counted twice.
+
+A long-running stream adds a folder per batch, so :func:`compact_totals` writes the current
+totals once as ``compacted/through=<n>``; readers then take the latest complete compaction and
+only the batches after it, which partition pruning keeps to the folders they need.
 """
 
 from __future__ import annotations
@@ -44,7 +48,7 @@ def start_keyword_revenue(
     updates = keyword_revenue_updates(hits, own_site)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{_batches_dir(table_dir)}/batch_id={batch_id}")
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -58,9 +62,87 @@ def start_keyword_revenue(
     return writer.start()
 
 
+def _batches_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/batches"
+
+
+def _compacted_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/compacted"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_compaction(spark: SparkSession, table_dir: str) -> int | None:
+    """Batch id through which the latest complete compaction runs, or None."""
+    root, fs = _fs(spark, _compacted_dir(table_dir))
+    if not fs.exists(root):
+        return None
+    done = [
+        int(status.getPath().getName().split("=", 1)[1])
+        for status in fs.listStatus(root)
+        if status.getPath().getName().startswith("through=")
+        and fs.exists(status.getPath().suffix("/_SUCCESS"))
+    ]
+    return max(done, default=None)
+
+
+def _batch_rows(spark: SparkSession, table_dir: str, after: int | None) -> DataFrame | None:
+    root, fs = _fs(spark, _batches_dir(table_dir))
+    if not fs.exists(root):
+        return None
+    batches = spark.read.parquet(_batches_dir(table_dir))
+    if after is not None:
+        batches = batches.where(F.col("batch_id") > after)
+    return batches.select(*KEYS, "revenue", "batch_id")
+
+
+def _latest_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    through = latest_compaction(spark, table_dir)
+    parts = []
+    if through is not None:
+        compacted = spark.read.parquet(f"{_compacted_dir(table_dir)}/through={through}")
+        parts.append(compacted.select(*KEYS, "revenue", F.lit(through).alias("batch_id")))
+    recent = _batch_rows(spark, table_dir, through)
+    if recent is not None:
+        parts.append(recent)
+    if not parts:
+        raise RuntimeError(f"no totals have been written to {table_dir}")
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows
+
+
 def current_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current total of every key: its row from the latest batch that changed it."""
-    batches = spark.read.parquet(table_dir)
-    return batches.groupBy(*KEYS).agg(
+    return (
+        _latest_rows(spark, table_dir)
+        .groupBy(*KEYS)
+        .agg(F.max_by("revenue", "batch_id").cast("bigint").alias("revenue"))
+    )
+
+
+def compact_totals(spark: SparkSession, table_dir: str) -> int | None:
+    """Write the current totals as one compaction through the latest batch; return its id.
+
+    Safe while the stream runs: the compaction covers exactly the batches up to the id it
+    names, and it counts for readers only once its write has committed (``_SUCCESS``).
+    Nothing is deleted; older batch and compaction folders stay as history.
+    """
+    through = latest_compaction(spark, table_dir)
+    recent = _batch_rows(spark, table_dir, through)
+    if recent is None:
+        return through
+    newest = recent.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return through
+    rows = _latest_rows(spark, table_dir).where(F.col("batch_id") <= newest)
+    totals = rows.groupBy(*KEYS).agg(
         F.max_by("revenue", "batch_id").cast("bigint").alias("revenue")
     )
+    totals.write.mode("overwrite").parquet(f"{_compacted_dir(table_dir)}/through={newest}")
+    return int(newest)

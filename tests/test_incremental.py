@@ -19,7 +19,12 @@ from hitflow.plans.upsert import (
 )
 from hitflow.schema import HIT_COLUMNS
 from hitflow.streaming.feed_ingest import ingested_hits, start_feed_ingest
-from hitflow.streaming.keyword_revenue import current_totals, start_keyword_revenue
+from hitflow.streaming.keyword_revenue import (
+    compact_totals,
+    current_totals,
+    latest_compaction,
+    start_keyword_revenue,
+)
 from test_end_to_end import golden_hits, write_tsv
 
 UTC = dt.timezone.utc
@@ -88,11 +93,19 @@ def test_keyword_revenue_stream_resumes_from_its_checkpoint(spark, workdir):
     first = run()
     assert rows_of_spark(first) == rows_of_spark(revenue_by_engine_keyword(head))
 
+    table = f"{workdir}/totals"
+    through = compact_totals(spark, table)
+    assert through is not None and latest_compaction(spark, table) == through
+    assert rows_of_spark(current_totals(spark, table)) == rows_of_spark(first)
+
     rest = hits_frame(spark, hits[25:], received[25:])
     rest.write.parquet(f"{landing}/part=2")
-    assert rows_of_spark(run()) == rows_of_spark(
-        revenue_by_engine_keyword(head.unionByName(rest))
-    )
+    expected = rows_of_spark(revenue_by_engine_keyword(head.unionByName(rest)))
+    assert rows_of_spark(run()) == expected
+
+    # A second compaction covers the later batches; the totals stay the same.
+    assert compact_totals(spark, table) > through
+    assert rows_of_spark(current_totals(spark, table)) == expected
 
 
 def test_upsert_reruns_change_nothing_and_restarts_resume(spark, workdir):
