@@ -42,9 +42,52 @@ def sum_revenue(attributed: DataFrame) -> DataFrame:
     return attributed.groupBy(*KEYS).agg(F.sum("revenue").cast("bigint").alias("revenue"))
 
 
+def attributed_revenue(
+    hits: DataFrame,
+    *extra_keys: str | F.Column,
+    order_page: str = ORDER_PAGE,
+    own_site: str = OWN_SITE,
+    on_error: str = "skip",
+) -> DataFrame:
+    """Exact revenue of attributed orders per ``extra_keys`` and lower-cased engine and keyword.
+
+    Equal to ``sum_revenue`` over :func:`attributed_with_raw`, with each order's engine,
+    keyword and revenue extracted once. Filtering attributed orders before grouping would
+    extract them twice, because the optimizer copies the extraction into the filter it
+    pushes below the projection. Instead every completed order is grouped by its keys, only
+    attributed orders add to the sum, and keys without any attributed order are dropped
+    after the aggregation, where no filter can be pushed below it. With ``on_error='fail'``
+    the first malformed order aborts the job with its reason.
+    """
+    if on_error not in ("fail", "skip"):
+        raise ValueError(f"on_error must be 'fail' or 'skip', got {on_error!r}")
+    outcome = F.col("outcome")
+    attributed = outcome == F.lit(ATTRIBUTED)
+    contribution = F.when(attributed, F.col("revenue"))
+    if on_error == "fail":
+        contribution = F.when(
+            outcome.isin(BAD_REFERRER, NO_KEYWORD, BAD_PRODUCT_LIST),
+            F.raise_error(F.concat(F.lit("malformed order: "), outcome)).cast("bigint"),
+        ).otherwise(contribution)
+    return (
+        classify_orders(hits, order_page, own_site)
+        .groupBy(
+            *extra_keys,
+            lower_key("engine").alias("search_engine_domain"),
+            lower_key("keyword").alias("search_keyword"),
+        )
+        .agg(
+            F.sum(contribution).cast("bigint").alias("revenue"),
+            F.count_if(attributed).alias("_attributed"),
+        )
+        .where(F.col("_attributed") > 0)
+        .drop("_attributed")
+    )
+
+
 def revenue_by_engine_keyword(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
     """Total revenue of attributed orders per lower-cased engine and keyword."""
-    return sum_revenue(attributed_with_raw(hits, own_site=own_site))
+    return attributed_revenue(hits, own_site=own_site)
 
 
 def revenue_by_engine(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:

@@ -16,9 +16,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitflow.operators.attribution import attributed_with_raw
 from hitflow.operators.report import report_columns
-from hitflow.operators.totals import sum_revenue
+from hitflow.operators.totals import attributed_revenue
 from hitflow.schema import ORDER_PAGE, OWN_SITE, REPORT_NAME
 from hitflow.sources.feed import (
     is_input_key,
@@ -41,8 +40,10 @@ def keyword_performance_report(
     """The typed, positioned report from a feed listing and the lines of its files."""
     require_inputs(select_input_objects(objects))
     hits = scan_hits_tsv(lines.where(is_input_key("feed_file")))
-    attributed = attributed_with_raw(hits, order_page, own_site, on_error)
-    return report_columns(sum_revenue(attributed))
+    totals = attributed_revenue(
+        hits, order_page=order_page, own_site=own_site, on_error=on_error
+    )
+    return report_columns(totals)
 
 
 def search_keyword_performance(

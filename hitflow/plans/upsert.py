@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hitflow.operators.attribution import attributed_with_raw
-from hitflow.operators.totals import KEYS, sum_revenue
+from hitflow.operators.totals import KEYS, attributed_revenue
 from hitflow.schema import OWN_SITE
 
 
@@ -73,7 +72,7 @@ def table_version(spark: SparkSession, table_dir: str, day: dt.date) -> DataFram
 
 def batch_sums(batch_hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
     """A batch's attributed revenue per key, as ``_add``."""
-    return sum_revenue(attributed_with_raw(batch_hits, own_site=own_site)).select(
+    return attributed_revenue(batch_hits, own_site=own_site).select(
         *KEYS, F.col("revenue").alias("_add")
     )
 
@@ -118,13 +117,14 @@ def stage_daily_sums(hits: DataFrame, staged_dir: str, own_site: str = OWN_SITE)
     """Write revenue per (arrival date, key) under ``staged_dir``, partitioned by ``batch_day``.
 
     Days whose hits hold no attributed order have no partition: merging them changes nothing.
+    The sums are written straight from the aggregation, without a shuffle by date, so a date
+    holding a third of all keys is still written by every task.
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
-    attributed = attributed_with_raw(hits.withColumn("batch_day", day), own_site=own_site)
-    sums = attributed.groupBy("batch_day", *KEYS).agg(F.sum("revenue").cast("bigint").alias("_add"))
-    sums.repartition("batch_day").write.mode("overwrite").partitionBy("batch_day").parquet(
-        staged_dir
-    )
+    sums = attributed_revenue(
+        hits.withColumn("batch_day", day), "batch_day", own_site=own_site
+    ).withColumnRenamed("revenue", "_add")
+    sums.write.mode("overwrite").partitionBy("batch_day").parquet(staged_dir)
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
