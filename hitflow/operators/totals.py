@@ -5,6 +5,9 @@ final step, so a hot keyword such as ``lamp`` is summed inside each scan task be
 shuffle and a key holding a third of all orders still sends one row per task. Top-k queries
 use ``row_number() <= k`` windows, which Spark plans with a partial group limit before the
 shuffle, so an engine holding most keywords never lands whole in one task.
+
+The revenue summaries group every completed order and let only attributed ones count (see
+:func:`keyed_orders`), so each order's engine, keyword and revenue are extracted once.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from pyspark.sql import functions as F
 
 from hitflow.functions.extract import lower_key, referrer_host_col
 from hitflow.operators.attribution import (
-    attributed_with_raw,
     classify_orders,
     outcome_col,
     with_order_fields,
@@ -37,6 +39,36 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
+def keyed_orders(
+    hits: DataFrame, order_page: str = ORDER_PAGE, own_site: str = OWN_SITE
+) -> DataFrame:
+    """Completed orders with their outcome and lower-cased ``search_engine_domain``/``keyword``.
+
+    The summaries below group these and aggregate only attributed orders (``is_attributed``,
+    ``if_attributed``), then drop groups without one. Filtering first would make the optimizer
+    copy the extraction into the pushed-down filter and run it twice per order.
+    """
+    return classify_orders(hits, order_page, own_site).withColumns(
+        {
+            "search_engine_domain": lower_key("engine"),
+            "search_keyword": lower_key("keyword"),
+        }
+    )
+
+
+def is_attributed() -> F.Column:
+    return F.col("outcome") == F.lit(ATTRIBUTED)
+
+
+def if_attributed(value: F.Column) -> F.Column:
+    """``value`` for an attributed order, NULL (ignored by aggregates) for any other."""
+    return F.when(is_attributed(), value)
+
+
+def attributed_count(name: str = "orders") -> F.Column:
+    return F.count_if(is_attributed()).alias(name)
+
+
 def sum_revenue(attributed: DataFrame) -> DataFrame:
     """Exact bigint revenue per (search_engine_domain, search_keyword)."""
     return attributed.groupBy(*KEYS).agg(F.sum("revenue").cast("bigint").alias("revenue"))
@@ -51,7 +83,7 @@ def attributed_revenue(
 ) -> DataFrame:
     """Exact revenue of attributed orders per ``extra_keys`` and lower-cased engine and keyword.
 
-    Equal to ``sum_revenue`` over :func:`attributed_with_raw`, with each order's engine,
+    Equal to ``sum_revenue`` over ``attributed_with_raw``, with each order's engine,
     keyword and revenue extracted once. Filtering attributed orders before grouping would
     extract them twice, because the optimizer copies the extraction into the filter it
     pushes below the projection. Instead every completed order is grouped by its keys, only
@@ -62,26 +94,21 @@ def attributed_revenue(
     if on_error not in ("fail", "skip"):
         raise ValueError(f"on_error must be 'fail' or 'skip', got {on_error!r}")
     outcome = F.col("outcome")
-    attributed = outcome == F.lit(ATTRIBUTED)
-    contribution = F.when(attributed, F.col("revenue"))
+    contribution = if_attributed(F.col("revenue"))
     if on_error == "fail":
         contribution = F.when(
             outcome.isin(BAD_REFERRER, NO_KEYWORD, BAD_PRODUCT_LIST),
             F.raise_error(F.concat(F.lit("malformed order: "), outcome)).cast("bigint"),
         ).otherwise(contribution)
     return (
-        classify_orders(hits, order_page, own_site)
-        .groupBy(
-            *extra_keys,
-            lower_key("engine").alias("search_engine_domain"),
-            lower_key("keyword").alias("search_keyword"),
-        )
+        keyed_orders(hits, order_page, own_site)
+        .groupBy(*extra_keys, *KEYS)
         .agg(
             F.sum(contribution).cast("bigint").alias("revenue"),
-            F.count_if(attributed).alias("_attributed"),
+            attributed_count("_orders"),
         )
-        .where(F.col("_attributed") > 0)
-        .drop("_attributed")
+        .where(F.col("_orders") > 0)
+        .drop("_orders")
     )
 
 
@@ -93,12 +120,13 @@ def revenue_by_engine_keyword(hits: DataFrame, own_site: str = OWN_SITE) -> Data
 def revenue_by_engine(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
     """Attributed order count and revenue per lower-cased engine."""
     return (
-        attributed_with_raw(hits, own_site=own_site)
+        keyed_orders(hits, own_site=own_site)
         .groupBy("search_engine_domain")
         .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("revenue").cast("bigint").alias("revenue"),
+            attributed_count(),
+            F.sum(if_attributed(F.col("revenue"))).cast("bigint").alias("revenue"),
         )
+        .where(F.col("orders") > 0)
     )
 
 
@@ -109,9 +137,10 @@ def revenue_by_keyword(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
     aggregation rather than a set collected per keyword.
     """
     per_pair = (
-        attributed_with_raw(hits, own_site=own_site)
+        keyed_orders(hits, own_site=own_site)
         .groupBy("search_keyword", "search_engine_domain")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"))
+        .agg(attributed_count(), F.sum(if_attributed(F.col("revenue"))).alias("revenue"))
+        .where(F.col("orders") > 0)
     )
     return per_pair.groupBy("search_keyword").agg(
         F.count(F.lit(1)).alias("engines"),
@@ -123,23 +152,28 @@ def revenue_by_keyword(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
 def keyword_orders_and_revenue(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
     """Orders, zero-revenue orders and revenue per engine and keyword."""
     return (
-        attributed_with_raw(hits, own_site=own_site)
+        keyed_orders(hits, own_site=own_site)
         .groupBy(*KEYS)
         .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.count_if(F.col("revenue") == 0).alias("zero_revenue_orders"),
-            F.sum("revenue").cast("bigint").alias("revenue"),
+            attributed_count(),
+            F.count_if(is_attributed() & (F.col("revenue") == 0)).alias("zero_revenue_orders"),
+            F.sum(if_attributed(F.col("revenue"))).cast("bigint").alias("revenue"),
         )
+        .where(F.col("orders") > 0)
     )
 
 
 def keyword_revenue_by_day(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
     """Revenue per UTC day of the hit time (not of arrival), engine and keyword."""
     return (
-        attributed_with_raw(hits, own_site=own_site)
-        .withColumn("day", utc_day_col("hit_time_gmt"))
-        .groupBy("day", *KEYS)
-        .agg(F.sum("revenue").cast("bigint").alias("revenue"))
+        keyed_orders(hits, own_site=own_site)
+        .groupBy(utc_day_col("hit_time_gmt").alias("day"), *KEYS)
+        .agg(
+            F.sum(if_attributed(F.col("revenue"))).cast("bigint").alias("revenue"),
+            attributed_count("_orders"),
+        )
+        .where(F.col("_orders") > 0)
+        .drop("_orders")
     )
 
 
@@ -178,13 +212,14 @@ def top_keywords_per_engine(
 def revenue_rollup(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
     """Keyword rows, a subtotal per engine and a grand total, labelled by level."""
     rolled = (
-        attributed_with_raw(hits, own_site=own_site)
+        keyed_orders(hits, own_site=own_site)
         .rollup(*KEYS)
         .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("revenue").cast("bigint").alias("revenue"),
+            attributed_count(),
+            F.sum(if_attributed(F.col("revenue"))).cast("bigint").alias("revenue"),
             F.grouping_id().alias("_gid"),
         )
+        .where(F.col("orders") > 0)
     )
     level = (
         F.when(F.col("_gid") == 0, "keyword").when(F.col("_gid") == 1, "engine").otherwise("all")
@@ -199,12 +234,15 @@ def approx_distinct_keywords_by_engine(
 ) -> DataFrame:
     """Estimated distinct keywords per engine (HyperLogLog++ sketch) and the exact order count."""
     return (
-        attributed_with_raw(hits, own_site=own_site)
+        keyed_orders(hits, own_site=own_site)
         .groupBy("search_engine_domain")
         .agg(
-            F.approx_count_distinct("search_keyword", rsd).cast("double").alias("keywords"),
-            F.count(F.lit(1)).alias("orders"),
+            F.approx_count_distinct(if_attributed(F.col("search_keyword")), rsd)
+            .cast("double")
+            .alias("keywords"),
+            attributed_count(),
         )
+        .where(F.col("orders") > 0)
     )
 
 
@@ -212,11 +250,12 @@ def approx_order_revenue_quantiles(
     hits: DataFrame, own_site: str = OWN_SITE, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
     """Approximate p50, p90 and p99 of per-order revenue per engine, from a mergeable sketch."""
-    q = F.percentile_approx("revenue", [0.5, 0.9, 0.99], accuracy)
+    q = F.percentile_approx(if_attributed(F.col("revenue")), [0.5, 0.9, 0.99], accuracy)
     return (
-        attributed_with_raw(hits, own_site=own_site)
+        keyed_orders(hits, own_site=own_site)
         .groupBy("search_engine_domain")
-        .agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
+        .agg(attributed_count(), q.alias("_q"))
+        .where(F.col("orders") > 0)
         .select(
             "search_engine_domain",
             "orders",
@@ -230,12 +269,13 @@ def approx_order_revenue_quantiles(
 def keyword_case_variants(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
     """Raw keyword spellings behind each lower-cased engine and keyword, with their totals."""
     return (
-        attributed_with_raw(hits, own_site=own_site)
+        keyed_orders(hits, own_site=own_site)
         .groupBy(*KEYS, F.col("keyword").alias("keyword_raw"))
         .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("revenue").cast("bigint").alias("revenue"),
+            attributed_count(),
+            F.sum(if_attributed(F.col("revenue"))).cast("bigint").alias("revenue"),
         )
+        .where(F.col("orders") > 0)
     )
 
 
@@ -295,12 +335,13 @@ def keyword_revenue_by_arrival_day(hits: DataFrame, own_site: str = OWN_SITE) ->
         F.floor(F.unix_seconds("received_at") / 86400).cast("int")
     )
     return (
-        attributed_with_raw(hits, own_site=own_site)
+        keyed_orders(hits, own_site=own_site)
         .groupBy(arrival_day.alias("arrival_day"), *KEYS)
         .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("revenue").cast("bigint").alias("revenue"),
+            attributed_count(),
+            F.sum(if_attributed(F.col("revenue"))).cast("bigint").alias("revenue"),
         )
+        .where(F.col("orders") > 0)
     )
 
 
