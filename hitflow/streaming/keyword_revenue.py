@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitflow.operators.attribution import attributed_with_raw
-from hitflow.operators.totals import KEYS, sum_revenue
+from hitflow.operators.totals import KEYS, attributed_revenue
 from hitflow.schema import ORDER_PAGE, OWN_SITE
 
 
@@ -29,7 +28,7 @@ def keyword_revenue_updates(
     hits: DataFrame, own_site: str = OWN_SITE, order_page: str = ORDER_PAGE
 ) -> DataFrame:
     """Streaming totals per (search_engine_domain, search_keyword) of a stream of hits."""
-    return sum_revenue(attributed_with_raw(hits, order_page, own_site))
+    return attributed_revenue(hits, order_page=order_page, own_site=own_site)
 
 
 def start_keyword_revenue(
