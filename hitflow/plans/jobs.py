@@ -230,11 +230,11 @@ def feed_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hits_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write typed hits (partitioned by hit date) and the quarantine; return the hits table."""
+    """Write typed hits and the quarantine in one pass; return the typed hits of the table."""
     feed.require_inputs(feed.select_input_objects(feed_objects(spark, data_dir)))
-    out = scratch_path(spark, "ingest")
-    feed.write_ingest(feed_lines(spark, data_dir), f"{out}/hits", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/hits").drop("hit_date")
+    table = scratch_path(spark, "ingest")
+    feed.write_ingest(feed_lines(spark, data_dir), table)
+    return feed.ingested_hits(spark, table)
 
 
 def union_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

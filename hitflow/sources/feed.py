@@ -134,8 +134,13 @@ def scan_hits_tsv(lines: DataFrame) -> DataFrame:
     return bound.select("feed_file", "line_no", *[_by_name(c).alias(c) for c in HIT_COLUMNS])
 
 
+def _text(name: str) -> Column:
+    """A hit column's text, as taken once per line by :func:`classify_lines`."""
+    return F.col(f"_text_{name}")
+
+
 def _line_reason() -> Column:
-    hit_time = _by_name("hit_time_gmt")
+    hit_time = _text("hit_time_gmt")
     return F.when(F.size("_fields") != F.size("_header"), F.lit(FIELD_COUNT)).when(
         hit_time.isNull()
         | ~hit_time.rlike(HIT_TIME_PATTERN)
@@ -145,8 +150,14 @@ def _line_reason() -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Bound data lines with ``reason`` (NULL for a good line)."""
-    return bind_lines(lines).withColumn("reason", _line_reason())
+    """Bound data lines with each hit column's text and ``reason`` (NULL for a good line).
+
+    The texts are taken in their own projection, before any rule or type looks at them:
+    expressions inside conditional branches are not shared by Spark's subexpression
+    elimination, so taking a field inside each rule would repeat the header lookup.
+    """
+    texts = bind_lines(lines).withColumns({f"_text_{c}": _by_name(c) for c in HIT_COLUMNS})
+    return texts.withColumn("reason", _line_reason())
 
 
 def feed_bad_lines(lines: DataFrame) -> DataFrame:
@@ -158,18 +169,23 @@ def feed_bad_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_hits(classified: DataFrame) -> DataFrame:
-    """Good lines as typed hits: hit_time_gmt bigint, date_time timestamp_ntz, others text."""
-    good = classified.where(F.col("reason").isNull())
-    columns = []
+def _typed_values() -> list[tuple[str, Column]]:
+    """The twelve hit columns of a classified line: hit_time_gmt bigint, date_time timestamp_ntz."""
+    values = []
     for c in HIT_COLUMNS:
-        value = _by_name(c)
+        value = _text(c)
         if c == "hit_time_gmt":
             value = value.try_cast("bigint")
         elif c == "date_time":
             value = parse_date_time_col(value)
-        columns.append(value.alias(c))
-    return good.select("feed_file", "line_no", *columns)
+        values.append((c, value))
+    return values
+
+
+def typed_hits(classified: DataFrame) -> DataFrame:
+    """Good lines as typed hits: hit_time_gmt bigint, date_time timestamp_ntz, others text."""
+    good = classified.where(F.col("reason").isNull())
+    return good.select("feed_file", "line_no", *[v.alias(c) for c, v in _typed_values()])
 
 
 def hits_ingest(lines: DataFrame) -> DataFrame:
@@ -177,22 +193,45 @@ def hits_ingest(lines: DataFrame) -> DataFrame:
     return typed_hits(classify_lines(lines.where(is_input_key("feed_file"))))
 
 
-def write_ingest(
-    lines: DataFrame, hits_path: str, quarantine_path: str, mode: str = "overwrite"
-) -> None:
-    """Write typed hits partitioned by UTC hit date, and the quarantined lines beside them.
+# Values of the ``kind`` partition of an ingest table.
+HIT_KIND = "hit"
+QUARANTINE_KIND = "quarantine"
+
 
-    The line classification is computed once per write; no repartition by date is done, so a
-    day holding a third of all hits is still written by every task in parallel.
+def write_ingest(lines: DataFrame, table_dir: str, mode: str = "overwrite") -> None:
+    """Write typed hits and quarantined lines in one pass, as one table under ``table_dir``.
+
+    The table is partitioned by ``kind`` (``hit`` or ``quarantine``) and UTC ``hit_date``,
+    so one scan of the lines and one header join feed both sides; :func:`ingested_hits` and
+    :func:`quarantined_lines` read one side each by partition pruning. A hit row keeps its
+    typed columns, a quarantined row its raw line and reason. No repartition by date is done,
+    so a day holding a third of all hits is still written by every task in parallel.
     """
     classified = classify_lines(lines.where(is_input_key("feed_file")))
-    hits = typed_hits(classified)
-    hits.withColumn("hit_date", hit_date_col()).write.mode(mode).partitionBy(
-        "hit_date"
-    ).parquet(hits_path)
-    classified.where(F.col("reason").isNotNull()).select(
+    good = F.col("reason").isNull()
+    rows = classified.select(
+        "feed_file",
+        "line_no",
+        *[F.when(good, value).alias(c) for c, value in _typed_values()],
+        F.when(~good, F.col("line")).alias("line"),
+        "reason",
+        F.when(good, F.lit(HIT_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias("kind"),
+    ).withColumn("hit_date", hit_date_col())
+    rows.write.mode(mode).partitionBy("kind", "hit_date").parquet(table_dir)
+
+
+def ingested_hits(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The typed hits of an ingest table: feed_file, line_no and the twelve hit columns."""
+    table = spark.read.parquet(table_dir)
+    return table.where(F.col("kind") == HIT_KIND).select("feed_file", "line_no", *HIT_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The quarantined lines of an ingest table: feed_file, line_no, line and reason."""
+    table = spark.read.parquet(table_dir)
+    return table.where(F.col("kind") == QUARANTINE_KIND).select(
         "feed_file", "line_no", "line", "reason"
-    ).write.mode(mode).parquet(quarantine_path)
+    )
 
 
 def hit_date_col() -> Column:
