@@ -190,7 +190,8 @@ def keyword_revenue_share(hits: DataFrame, own_site: str = OWN_SITE) -> DataFram
     """
     totals = revenue_by_engine_keyword(hits, own_site)
     grand = totals.select(F.sum("revenue")).scalar()
-    share = F.when(grand != 0, F.col("revenue").cast("double") / grand.cast("double"))
+    # try_divide gives NULL for a zero total, so the subquery is referenced once.
+    share = F.try_divide(F.col("revenue").cast("double"), grand.cast("double"))
     return totals.select(*KEYS, "revenue", share.alias("share"))
 
 
