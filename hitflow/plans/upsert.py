@@ -1,8 +1,8 @@
 """A standing totals table keyed by engine and keyword, merged one daily batch at a time.
 
 A batch is the hits that arrived on one UTC date (of ``received_at``). Each merge writes a new
-full version of the table, ``v=<date>``, from the previous version and the batch's sums (a
-full outer join on the key), and then records the date in ``_commits``. The commit record is
+full version of the table, ``v=<date>``, from the previous version and the batch's sums (one
+aggregation over both, by key), and then records the date in ``_commits``. The commit record is
 written last, so a failed merge leaves the previous version current; a batch whose date is
 already committed is skipped, so rerunning it changes nothing and a restart resumes at the
 first batch not applied. Every merge reads the previous version from storage, so lineage
@@ -83,15 +83,19 @@ def merge_sums(spark: SparkSession, sums: DataFrame, day: dt.date, table_dir: st
     if applied and day <= applied[-1]:
         return False
     if applied:
+        # Batch dates only grow, so a key's latest contributing batch is the largest date
+        # among the standing row and the batch's row: a union and one aggregation (a single
+        # shuffle, partially summed) merge them.
         state = table_version(spark, table_dir, applied[-1])
-        merged = state.join(sums, KEYS, "full_outer").select(
-            *KEYS,
-            (F.coalesce("revenue", F.lit(0)) + F.coalesce("_add", F.lit(0)))
-            .cast("bigint")
-            .alias("revenue"),
-            F.when(F.col("_add").isNotNull(), F.lit(day)).otherwise(F.col("last_batch")).alias(
-                "last_batch"
-            ),
+        batch = sums.select(*KEYS, F.col("_add").alias("revenue"), F.lit(day).alias("last_batch"))
+        merged = (
+            state.select(*KEYS, "revenue", "last_batch")
+            .unionByName(batch)
+            .groupBy(*KEYS)
+            .agg(
+                F.sum("revenue").cast("bigint").alias("revenue"),
+                F.max("last_batch").alias("last_batch"),
+            )
         )
     else:
         merged = sums.select(*KEYS, F.col("_add").alias("revenue"), F.lit(day).alias("last_batch"))
