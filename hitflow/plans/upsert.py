@@ -43,12 +43,46 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_batches(spark: SparkSession, table_dir: str) -> list[dt.date]:
-    """Batch dates already merged into the table, oldest first."""
+def _commit_records(spark: SparkSession, table_dir: str):
     commits, fs = _fs(spark, f"{table_dir.rstrip('/')}/_commits")
     if not fs.exists(commits):
-        return []
-    return sorted(dt.date.fromisoformat(s.getPath().getName()) for s in fs.listStatus(commits))
+        return fs, []
+    return fs, [status.getPath() for status in fs.listStatus(commits)]
+
+
+def latest_batch(spark: SparkSession, table_dir: str) -> dt.date | None:
+    """The latest batch date merged into the table (each commit record is named by its last)."""
+    _, records = _commit_records(spark, table_dir)
+    return max((dt.date.fromisoformat(r.getName()) for r in records), default=None)
+
+
+def committed_batches(spark: SparkSession, table_dir: str) -> list[dt.date]:
+    """Batch dates already merged into the table, oldest first.
+
+    A commit record lists the dates it covers, one per line; an empty one covers its name.
+    """
+    fs, records = _commit_records(spark, table_dir)
+    io = spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+    days = []
+    for record in records:
+        stream = fs.open(record)
+        try:
+            text = io.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        days += [dt.date.fromisoformat(d) for d in text.split()] or [
+            dt.date.fromisoformat(record.getName())
+        ]
+    return sorted(days)
+
+
+def _write_commit(spark: SparkSession, table_dir: str, days: list[dt.date]) -> None:
+    marker, fs = _fs(spark, f"{table_dir.rstrip('/')}/_commits/{days[-1].isoformat()}")
+    out = fs.create(marker, True)
+    try:
+        out.write(bytearray("\n".join(d.isoformat() for d in days).encode("utf-8")))
+    finally:
+        out.close()
 
 
 def received_on(hits: DataFrame, day: dt.date) -> DataFrame:
@@ -79,30 +113,30 @@ def batch_sums(batch_hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
 
 def merge_sums(spark: SparkSession, sums: DataFrame, day: dt.date, table_dir: str) -> bool:
     """Merge one batch's per-key sums into the table; return False when ``day`` was applied."""
-    applied = committed_batches(spark, table_dir)
-    if applied and day <= applied[-1]:
+    rows = sums.select(*KEYS, F.col("_add").alias("revenue"), F.lit(day).alias("last_batch"))
+    return _merge(spark, rows, [day], table_dir)
+
+
+def _merge(spark: SparkSession, rows: DataFrame, days: list[dt.date], table_dir: str) -> bool:
+    """Merge per-key rows (revenue, last_batch) of ``days``, all later than any applied batch.
+
+    Batch dates only grow, so a key's latest contributing batch is the largest date among the
+    standing row and the new rows: a union and one aggregation (a single shuffle, partially
+    summed) merge them. The new version is written first and its commit record last.
+    """
+    latest = latest_batch(spark, table_dir)
+    if latest is not None and days[0] <= latest:
         return False
-    if applied:
-        # Batch dates only grow, so a key's latest contributing batch is the largest date
-        # among the standing row and the batch's row: a union and one aggregation (a single
-        # shuffle, partially summed) merge them.
-        state = table_version(spark, table_dir, applied[-1])
-        batch = sums.select(*KEYS, F.col("_add").alias("revenue"), F.lit(day).alias("last_batch"))
-        merged = (
-            state.select(*KEYS, "revenue", "last_batch")
-            .unionByName(batch)
-            .groupBy(*KEYS)
-            .agg(
-                F.sum("revenue").cast("bigint").alias("revenue"),
-                F.max("last_batch").alias("last_batch"),
-            )
-        )
-    else:
-        merged = sums.select(*KEYS, F.col("_add").alias("revenue"), F.lit(day).alias("last_batch"))
+    if latest is not None:
+        standing = table_version(spark, table_dir, latest)
+        rows = standing.select(*KEYS, "revenue", "last_batch").unionByName(rows)
+    merged = rows.groupBy(*KEYS).agg(
+        F.sum("revenue").cast("bigint").alias("revenue"),
+        F.max("last_batch").alias("last_batch"),
+    )
     root = table_dir.rstrip("/")
-    merged.write.mode("overwrite").parquet(f"{root}/v={day.isoformat()}")
-    marker, fs = _fs(spark, f"{root}/_commits/{day.isoformat()}")
-    fs.create(marker, True).close()
+    merged.write.mode("overwrite").parquet(f"{root}/v={days[-1].isoformat()}")
+    _write_commit(spark, root, days)
     return True
 
 
@@ -133,24 +167,41 @@ def stage_daily_sums(hits: DataFrame, staged_dir: str, own_site: str = OWN_SITE)
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest committed version of the totals table."""
-    applied = committed_batches(spark, table_dir)
-    if not applied:
+    latest = latest_batch(spark, table_dir)
+    if latest is None:
         raise RuntimeError(f"no batch has been merged into {table_dir}")
-    return table_version(spark, table_dir, applied[-1])
+    return table_version(spark, table_dir, latest)
 
 
 def upsert_daily_batches(
-    spark: SparkSession, hits: DataFrame, table_dir: str, own_site: str = OWN_SITE
+    spark: SparkSession,
+    hits: DataFrame,
+    table_dir: str,
+    own_site: str = OWN_SITE,
+    catch_up: bool = False,
 ) -> DataFrame:
-    """Merge every arrival date of ``hits`` in date order, skipping applied ones."""
+    """Merge every arrival date of ``hits`` in date order, skipping applied ones.
+
+    By default each pending date is its own merge and version. With ``catch_up`` all pending
+    dates are merged at once into one version under one commit record that lists them: the
+    same table, written once instead of once per date, for replaying a backlog.
+    """
     root = table_dir.rstrip("/")
     staged_dir = f"{root}/_staged/{uuid.uuid4().hex}"
     stage_daily_sums(hits, staged_dir, own_site)
     staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_dir)
     days = sorted(r["batch_day"] for r in staged.select("batch_day").distinct().collect())
-    for day in days:
-        sums = staged.where(F.col("batch_day") == F.lit(day)).drop("batch_day")
-        merge_sums(spark, sums, day, root)
-    if not committed_batches(spark, root):
+    latest = latest_batch(spark, root)
+    pending = [d for d in days if latest is None or d > latest]
+    if catch_up and pending:
+        rows = staged.where(F.col("batch_day").isin(pending)).select(
+            *KEYS, F.col("_add").alias("revenue"), F.col("batch_day").alias("last_batch")
+        )
+        _merge(spark, rows, pending, root)
+    else:
+        for day in pending:
+            sums = staged.where(F.col("batch_day") == F.lit(day)).drop("batch_day")
+            merge_sums(spark, sums, day, root)
+    if latest_batch(spark, root) is None:
         return spark.createDataFrame([], TABLE_SCHEMA)
     return current_table(spark, root)

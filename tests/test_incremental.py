@@ -134,3 +134,26 @@ def test_upsert_reruns_change_nothing_and_restarts_resume(spark, workdir):
     assert merge_batch(spark, received_on(frame, first), first, resumed)
     assert rows_of_spark(upsert_daily_batches(spark, frame, resumed)) == final
     assert os.path.isdir(f"{resumed}/v=2026-03-04")
+
+
+def test_upsert_catch_up_merges_a_backlog_once(spark, workdir):
+    hits = golden_hits()
+    days = [dt.datetime(2026, 3, d, 10, tzinfo=UTC) for d in (1, 2, 4)]
+    received = [days[i % 3] for i in range(len(hits))]
+    frame = hits_frame(spark, hits, received)
+    daily = rows_of_spark(upsert_daily_batches(spark, frame, f"{workdir}/daily"))
+
+    table = f"{workdir}/caught_up"
+    assert rows_of_spark(upsert_daily_batches(spark, frame, table, catch_up=True)) == daily
+    versions = sorted(n for n in os.listdir(table) if n.startswith("v="))
+    assert versions == ["v=2026-03-04"]
+    applied = [dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 4)]
+    assert committed_batches(spark, table) == applied
+    assert rows_of_spark(upsert_daily_batches(spark, frame, table, catch_up=True)) == daily
+
+    # After the first day alone, a catch-up applies the rest in one version.
+    resumed = f"{workdir}/resumed"
+    first = dt.date(2026, 3, 1)
+    assert merge_batch(spark, received_on(frame, first), first, resumed)
+    assert rows_of_spark(upsert_daily_batches(spark, frame, resumed, catch_up=True)) == daily
+    assert committed_batches(spark, resumed) == applied
