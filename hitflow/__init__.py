@@ -18,10 +18,11 @@ from hitflow.operators.attribution import (
     external_orders,
     malformed_orders,
 )
-from hitflow.operators.totals import revenue_by_engine_keyword
+from hitflow.operators.totals import attributed_revenue, revenue_by_engine_keyword
 
 __all__ = [
     "attributed_orders",
+    "attributed_revenue",
     "classify_orders",
     "completed_orders",
     "engine_col",

@@ -3,7 +3,7 @@
 Every function returns a `Column` built from built-in Spark functions, so the parsing runs
 inside the JVM next to the scan, with no Python on the per-row path.
 
-The rules keep the quirks of the original job on purpose, because they decide the numbers:
+The rules are kept exact, quirks included, because they decide the published numbers:
 
 * The engine is not a host name. It is the second dot-separated piece of the text that runs
   from the first ``//`` to the *last* ``/`` of the referrer, so ``http://www.seekly.example/``
