@@ -15,7 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitflow.functions.extract import lower_key, referrer_host_col
+from hitflow.functions.extract import (
+    engine_col,
+    keyword_col,
+    lower_key,
+    referrer_host_col,
+    revenue_col,
+)
 from hitflow.operators.attribution import (
     classify_orders,
     outcome_col,
@@ -355,9 +361,14 @@ def attribution_funnel(
     global aggregate is partial per task, and the distinct pair count is its only wide step.
     """
     is_order = F.col("pagename") == F.lit(order_page)
-    scanned = with_order_fields(hits).withColumn(
-        "outcome", F.when(is_order, outcome_col(own_site))
-    )
+    # Each field is extracted only for completed orders; other hits skip the parsing.
+    scanned = hits.select(
+        is_order.alias("_order"),
+        F.when(is_order, engine_col("referrer")).alias("engine"),
+        F.when(is_order, keyword_col("referrer")).alias("keyword"),
+        F.when(is_order, revenue_col("product_list")).alias("revenue"),
+    ).withColumn("outcome", F.when(F.col("_order"), outcome_col(own_site)))
+    is_order = F.col("_order")
     attributed = F.col("outcome") == ATTRIBUTED
     pair = F.when(
         attributed,
