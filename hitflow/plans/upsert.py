@@ -92,14 +92,6 @@ def received_on(hits: DataFrame, day: dt.date) -> DataFrame:
     return hits.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
 
 
-def arrival_dates(hits: DataFrame) -> list[dt.date]:
-    """The UTC arrival dates present in ``hits``, oldest first (one row per day)."""
-    days = hits.select(
-        F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int")).alias("d")
-    ).distinct()
-    return sorted(r["d"] for r in days.collect())
-
-
 def table_version(spark: SparkSession, table_dir: str, day: dt.date) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(f"{table_dir.rstrip('/')}/v={day.isoformat()}")
 
