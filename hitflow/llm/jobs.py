@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitflow.llm.bpe import encode_decode
+from hitflow.llm.hashed_text import hash_remainder
+from hitflow.llm.language_id import identify_languages
 from hitflow.llm.mixing import document_sizes, source_rates, with_copies
 from hitflow.llm.near_duplicates import jaccard_groups
 from hitflow.llm.repeated_spans import without_repeated_bytes
+from hitflow.llm.toxicity import score_toxicity
 from hitflow.plans.tables import load_table
 
 
@@ -51,3 +54,32 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the documents."""
+    docs = load_table(spark, data_dir, "documents")
+    held_out = hash_remainder("doc_id", 3) == 1
+    found = identify_languages(docs.select("doc_id", "text"), docs.where(~held_out))
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.predicted").alias("lang_pred"),
+        F.col("language.score").alias("score"),
+        F.col("language.ambiguous").alias("ambiguous"),
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from four fifths of the labelled ones."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = load_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    held_out = hash_remainder("doc_id", 5) == 0
+    found = score_toxicity(docs, docs.join(labels.where(~held_out), "doc_id"))
+    score = F.col("toxicity.score")
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        score.alias("score"),
+        (score >= 0.5).cast("int").alias("predicted"),
+    )
