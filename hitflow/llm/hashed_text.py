@@ -77,11 +77,17 @@ def sample_features(
     )
 
 
-def minimise(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, step: float, rounds: int) -> np.ndarray:
-    """Gradient descent with Nesterov's momentum."""
+def minimise(
+    gradient: Callable[[np.ndarray], np.ndarray],
+    start: np.ndarray,
+    step: float,
+    rounds: int,
+    allowed: Callable[[np.ndarray], np.ndarray] = lambda at: at,
+) -> np.ndarray:
+    """Gradient descent with Nesterov's momentum. ``allowed`` moves a point into the allowed set."""
     at = ahead = start
     for k in range(rounds):
-        new = ahead - step * gradient(ahead)
+        new = allowed(ahead - step * gradient(ahead))
         ahead = new + k / (k + 3) * (new - at)
         at = new
     return at

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitflow.llm.bpe import encode_decode
+from hitflow.llm.fingerprints import compare_with_edits
 from hitflow.llm.hashed_text import hash_remainder
 from hitflow.llm.language_id import identify_languages
 from hitflow.llm.mixing import document_sizes, source_rates, with_copies
 from hitflow.llm.near_duplicates import jaccard_groups
+from hitflow.llm.page_text import extract_text
+from hitflow.llm.quality import grade_documents
 from hitflow.llm.repeated_spans import without_repeated_bytes
 from hitflow.llm.toxicity import score_toxicity
 from hitflow.plans.tables import load_table
@@ -83,3 +86,43 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         score.alias("score"),
         (score >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document, and how near it is to an edited text and to the next one."""
+    return compare_with_edits(load_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+        "shared_bytes",
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected grade of each document and whether it is selected for training.
+
+    The labels give two points: one for good prose and one for civil language. A document is
+    selected if it probably has both.
+    """
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = load_table(spark, data_dir, "labels")
+    grade = (F.col("quality") + 1 - F.col("toxic")).cast("int")
+    held_out = hash_remainder("doc_id", 5) == 0
+    rated = docs.join(labels.where(~held_out).select("doc_id", grade.alias("grade")), "doc_id")
+    return grade_documents(docs, rated, good=2).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality.expected").alias("expected_grade"),
+        F.col("quality.good").alias("score"),
+        (F.col("quality.good") >= 1 / 3).alias("selected"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_text(load_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -21,6 +21,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+#: A random-looking value for each byte, by hash function.
+_BYTES = [mix(np.arange(1 + 1000 * k, 257 + 1000 * k, dtype=np.uint64)) for k in (0, 1)]
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, dtype=np.uint64)
     out[0] = 1
@@ -43,7 +47,7 @@ class PrefixHash:
                 self._powers[which] = held
         up, self.down = held
         if codes.dtype == np.uint8:
-            values = mix(np.arange(1 + 1000 * which, 257 + 1000 * which, dtype=np.uint64))[codes]
+            values = _BYTES[which][codes]
         else:
             values = mix(codes.astype(np.uint64) + np.uint64(1 + (which << 40)))
         values *= up[:size]
@@ -54,6 +58,11 @@ class PrefixHash:
         """Mixed hashes of the spans [start, end)."""
         return mix((self.prefix[ends] - self.prefix[starts]) * self.down[starts])
 
+    def span(self, start: int, end: int) -> int:
+        """The hash of the one span [start, end); compare it with other results of this method."""
+        difference = int(self.prefix[end]) - int(self.prefix[start])
+        return difference * int(self.down[start]) & _MASK
+
     def windows(self, length: int) -> np.ndarray:
         """Mixed hashes of every span of ``length``, by start."""
         count = len(self.prefix) - length
