@@ -11,9 +11,10 @@ from hitflow.llm.hashed_text import hash_remainder
 from hitflow.llm.language_id import identify_languages
 from hitflow.llm.mixing import document_sizes, source_rates, with_copies
 from hitflow.llm.near_duplicates import jaccard_groups
+from hitflow.llm.nearest import nearest_vectors
 from hitflow.llm.page_text import extract_text
 from hitflow.llm.quality import grade_documents
-from hitflow.llm.repeated_spans import without_repeated_bytes
+from hitflow.llm.repeated_spans import cut_repeated_spans
 from hitflow.llm.toxicity import score_toxicity
 from hitflow.plans.tables import load_table
 
@@ -33,14 +34,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of each document that lie in a 400-byte string found twice or more in the corpus."""
-    cut = without_repeated_bytes(load_table(spark, data_dir, "documents"), length=400)
-    removed = F.col("n_bytes") - F.octet_length("kept")
-    return cut.select(
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut_repeated_spans(docs, length=400).select(
         "doc_id",
-        "n_bytes",
-        removed.cast("long").alias("n_removed"),
-        F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        size.alias("n_bytes"),
+        (size - F.octet_length("cut.kept")).alias("n_removed"),
+        F.coalesce(F.size("cut.spans"), F.lit(0)).cast("long").alias("n_spans"),
+        F.sha2("cut.kept", 256).alias("kept_sha256"),
     )
 
 
@@ -126,3 +127,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     texts = extract_text(load_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one, searched among all."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, F.col("vec_id") % 20 == 0, most=20)

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hitflow.llm.polyhash import PrefixHash
 from hitflow.llm.tables import saved, small_side, text_groups
@@ -233,36 +234,35 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", length: int = 400) -> D
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes outside the spans, and the text of the whole characters among them."""
     for batch, texts in text_groups(batches):
-        kept = []
-        for spans, text in zip(batch.column("spans").to_pylist(), texts, strict=True):
+        kept, clean = [], []
+        for spans, text in zip(batch.column("_spans").to_pylist(), texts, strict=True):
             parts, at = [], 0
             for span in spans or ():
                 parts.append(text[at : span["start"]])
                 at = span["end"]
-            kept.append(b"".join([*parts, text[at:]]))
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:-1], pa.array(kept, pa.binary())], [*batch.schema.names[:-1], "kept"]
+            parts.append(text[at:])
+            kept.append(b"".join(parts))
+            clean.append("".join(part.decode(errors="ignore") for part in parts))
+        cut = pa.StructArray.from_arrays(
+            [batch.column("_spans"), pa.array(kept, pa.binary()), pa.array(clean, pa.string())],
+            ["spans", "kept", "text"],
         )
+        names = [name for name in batch.schema.names if name != "_spans"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), cut], [*names, "cut"])
+
 
+def cut_repeated_spans(docs: DataFrame, key: str = "doc_id", length: int = 400) -> DataFrame:
+    """``docs`` and a column ``cut``: the repeated spans (null if none), and what is left without them.
 
-def without_repeated_bytes(docs: DataFrame, key: str = "doc_id", length: int = 400) -> DataFrame:
-    """``key``, ``n_bytes``, ``spans`` (null if none) and ``kept``, the bytes outside the spans."""
+    kept has the bytes outside the spans, text the whole characters among them: a character of
+    which a part is repeated goes. docs must be as in :func:`repeated_spans`; other columns are kept.
+    """
     spans = saved(repeated_spans(docs, key, length), "spans")
-    texts = docs.select(F.col(key).cast("long").alias("node"), "text")
-    return (
-        texts.join(small_side(spans, "size(spans)"), "node", "left")
-        .select(
-            "node",
-            F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-            F.col("spans").alias("removed"),
-            "text",
-            "spans",
-        )
-        .mapInArrow(
-            _cut,
-            "node long, n_bytes long, removed array<struct<start: int, end: int>>, "
-            "text string, kept binary",
-        )
-        .select(F.col("node").alias(key), "n_bytes", F.col("removed").alias("spans"), "kept")
+    spans = small_side(spans.withColumnRenamed("spans", "_spans"), "size(_spans)")
+    joined = docs.join(spans, F.col(key) == F.col("node"), "left").select(*docs.columns, "_spans")
+    kind = "cut struct<spans: array<struct<start: int, end: int>>, kept: binary, text: string>"
+    return joined.mapInArrow(
+        _cut, StructType([*docs.schema.fields, *StructType.fromDDL(kind).fields])
     )
