@@ -213,7 +213,7 @@ def jaccard_groups(
         .select("part", "first"),
         "shared-parts",
     )
-    edges = rows.join(small_side(shared), "part").select(
+    edges = rows.join(shared, "part").select(
         F.col("node").alias("a"), F.col("first").alias("b")
     )
     near = saved(connected_components(edges), "neighbourhoods")
