@@ -179,14 +179,23 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", length: int = 400) -> D
         .select("anchor", F.expr("a <> b").alias("differ")),
         "anchors",
     )
-    again = saved(blocks.drop("block", "block_check").join(small_side(anchors), "anchor"), "again")
+    again = saved(blocks.join(small_side(anchors), "anchor"), "again")
     span = F.struct(
         (F.col("at") - F.col("high")).alias("start"),
         (F.col("at") - F.col("low") + length).alias("end"),
     )
-    whole = again.where("not differ").select("node", span.alias("span"))
-    by_text = saved(
+    # Equal blocks are repeated as a whole; one of them stays to be compared with the others.
+    block = ["anchor", "block", "block_check"]
+    distinct = saved(
         again.where("differ")
+        .groupBy(block)
+        .agg(F.count("*").alias("times"), F.min(F.struct("node", "at", "low", "high")).alias("one")),
+        "distinct-blocks",
+    )
+    equal = again.where("differ").join(distinct.where("times > 1").select(block), block)
+    whole = again.where("not differ").unionByName(equal).select("node", span.alias("span"))
+    by_text = saved(
+        distinct.select("one.*")
         .groupBy("node")
         .agg(F.collect_list(F.struct("at", "low", "high")).alias("blocks")),
         "open-blocks",
