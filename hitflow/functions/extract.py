@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text from the first '//' to the last '/' of a URL (greedy); the engine label lives there.
-ENGINE_SPAN_PATTERN = r"//.*/"
+ENGINE_SPAN_PATTERN = r"(?s)//.*/"
 
 # One usable search parameter: separator, name, '=', value of letters/digits/'_'/'+', then '&'.
 # A single character class keeps the Java regex iterative, so a 60,000-letter term is safe.

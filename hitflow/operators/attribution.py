@@ -52,6 +52,22 @@ def with_order_fields(orders: DataFrame) -> DataFrame:
     )
 
 
+def with_order_fields_once(orders: DataFrame) -> DataFrame:
+    """Like :func:`with_order_fields`, for a filter on the fields to follow.
+
+    Spark moves a filter below a projection and repeats its expressions there. It does not move one
+    below a generator, so the fields come out of one and are extracted once for each order.
+    """
+    fields = F.array(
+        F.struct(
+            engine_col("referrer").alias("engine"),
+            keyword_col("referrer").alias("keyword"),
+            revenue_col("product_list").alias("revenue"),
+        )
+    )
+    return orders.select("*", F.inline(fields))
+
+
 def outcome_col(own_site: str = OWN_SITE) -> Column:
     """Outcome of an order with its fields extracted; the first rule that applies decides."""
     return (
@@ -67,7 +83,7 @@ def classify_orders(
     hits: DataFrame, order_page: str = ORDER_PAGE, own_site: str = OWN_SITE
 ) -> DataFrame:
     """Completed orders with ``engine``, ``keyword``, ``revenue`` and their ``outcome``."""
-    return with_order_fields(completed_orders(hits, order_page)).withColumn(
+    return with_order_fields_once(completed_orders(hits, order_page)).withColumn(
         "outcome", outcome_col(own_site)
     )
 
@@ -79,7 +95,8 @@ def external_orders(
 
     There is no list of known engines, so news and mail sites count as external too.
     """
-    orders = completed_orders(hits, order_page).withColumn("engine", engine_col("referrer"))
+    engine = F.explode(F.array(engine_col("referrer"))).alias("engine")
+    orders = completed_orders(hits, order_page).select("*", engine)
     return orders.where(F.col("engine") != F.lit(own_site)).select(
         "referrer", "product_list", "engine"
     )
@@ -117,7 +134,7 @@ def attributed_with_raw(
     """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, got {on_error!r}")
-    orders = with_order_fields(completed_orders(hits, order_page))
+    orders = with_order_fields_once(completed_orders(hits, order_page))
     if on_error == "fail":
         kept = orders.where(_malformed_guard(own_site))
     else:

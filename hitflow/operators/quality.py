@@ -9,12 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitflow.functions.dates import date_time_format_col, parse_date_time_col, wall_seconds_col
+from hitflow.functions.dates import (
+    date_time_format_col,
+    parse_date_time_col,
+    utc_day_col,
+    wall_seconds_col,
+)
 from hitflow.operators.attribution import completed_orders
-from hitflow.operators.totals import utc_day_col
 from hitflow.schema import HIT_COLUMNS, LANDING_COLUMNS, ORDER_PAGE, REDO_SUFFIX
 
 
+# Distinct hit times are broadcast up to this number (8 bytes each), and joined by shuffle beyond.
+BROADCAST_TIMES = 2_000_000
+
+
 def duplicate_order_hits(hits: DataFrame, order_page: str = ORDER_PAGE) -> DataFrame:
     """Completed-order rows delivered more than once, identical in every column, with copies.
 
@@ -61,7 +69,8 @@ def hit_fingerprint_col() -> F.Column:
 def redelivered_hits(hits: DataFrame) -> DataFrame:
     """Rows of redelivery files, with whether a first delivery of the same hit is present.
 
-    Rows are matched by a fingerprint of their twelve hit columns, so the originals move
+    Only first deliveries with a hit time that was delivered again can match; the others are left
+    out before anything is computed for them. Rows are matched by a fingerprint of their twelve hit columns, so the originals move
     through the shuffle as 32-byte fingerprints, reduced to distinct values in each task
     first, rather than as whole rows. The redelivery rows keep only the columns reported.
     """
@@ -69,8 +78,12 @@ def redelivered_hits(hits: DataFrame) -> DataFrame:
     redo = hits.where(is_redo_col()).select(
         "hit_time_gmt", "feed_file", "received_at", "pagename", fingerprint.alias("_fp")
     )
+    times = hits.where(is_redo_col()).select("hit_time_gmt").distinct()
+    if times.count() <= BROADCAST_TIMES:
+        times = F.broadcast(times)
     originals = (
         hits.where(~is_redo_col())
+        .join(times, "hit_time_gmt", "left_semi")
         .select(fingerprint.alias("_fp"))
         .distinct()
         .withColumn("_found", F.lit(True))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitflow.functions.dates import utc_day_col
 from hitflow.functions.extract import (
     engine_col,
     keyword_col,
@@ -183,11 +184,6 @@ def keyword_revenue_by_day(hits: DataFrame, own_site: str = OWN_SITE) -> DataFra
     )
 
 
-def utc_day_col(epoch_seconds: str) -> F.Column:
-    """UTC calendar date of an epoch-seconds column, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.col(epoch_seconds) / 86400).cast("int"))
-
-
 def keyword_revenue_share(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
     """Each engine and keyword total with its share of all attributed revenue.
 
@@ -217,16 +213,21 @@ def top_keywords_per_engine(
 
 
 def revenue_rollup(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
-    """Keyword rows, a subtotal per engine and a grand total, labelled by level."""
+    """Keyword rows, a subtotal per engine and a grand total, labelled by level.
+
+    The grand total is there even if no order is attributed: 0 orders and revenue 0.
+    """
     rolled = (
         keyed_orders(hits, own_site=own_site)
         .rollup(*KEYS)
         .agg(
             attributed_count(),
-            F.sum(if_attributed(F.col("revenue"))).cast("bigint").alias("revenue"),
+            F.coalesce(F.sum(if_attributed(F.col("revenue"))), F.lit(0))
+            .cast("bigint")
+            .alias("revenue"),
             F.grouping_id().alias("_gid"),
         )
-        .where(F.col("orders") > 0)
+        .where((F.col("orders") > 0) | (F.col("_gid") == 3))
     )
     level = (
         F.when(F.col("_gid") == 0, "keyword").when(F.col("_gid") == 1, "engine").otherwise("all")

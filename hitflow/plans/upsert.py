@@ -1,168 +1,106 @@
-"""A standing totals table keyed by engine and keyword, merged one daily batch at a time.
-
-A batch is the hits that arrived on one UTC date (of ``received_at``). Each merge writes a new
-full version of the table, ``v=<date>``, from the previous version and the batch's sums (one
-aggregation over both, by key), and then records the date in ``_commits``. The commit record is
-written last, so a failed merge leaves the previous version current; a batch whose date is
-already committed is skipped, so rerunning it changes nothing and a restart resumes at the
-first batch not applied. Every merge reads the previous version from storage, so lineage
-never grows with the number of batches.
-
-Replaying a history of hits (``upsert_daily_batches``) scans the hits once: one aggregation
-sums revenue per arrival date and key, with a partial sum before the shuffle, and writes the
-result partitioned by date. Each daily merge then reads only its own date's partition.
+"""A standing totals table keyed by engine and keyword, kept up one day of arrivals at a time.
+
+A batch is the hits that arrived on one UTC date (of ``received_at``). Merging writes only what the
+batch adds: its revenue per key, in a new folder. A commit record, written last, names the folder
+and the dates it covers. The table is the sum over the committed folders, one row per key, so a
+failed merge changes nothing, a date already committed is skipped, and a restart resumes at the
+first date not applied. :func:`compact_table` folds all folders into one from time to time, so
+that reading does not grow with the table's age.
+
+Only dates after the latest applied one and before a cut-off (today, by default) are read from the
+hits, as a range on ``received_at`` that the scan can prune: adding a day costs that day, and a day
+still under way is left for a later run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hitflow.functions.dates import utc_day_col
 from hitflow.operators.totals import KEYS, attributed_revenue
 from hitflow.schema import OWN_SITE
 
-
-# Per-key sums of one arrival date, as staged for a replay, and the totals table itself.
-STAGED_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in KEYS]
-    + [T.StructField("_add", T.LongType()), T.StructField("batch_day", T.DateType())]
-)
-TABLE_SCHEMA = T.StructType(
+# What a batch adds to each key.
+SUMS_SCHEMA = T.StructType(
     [T.StructField(k, T.StringType()) for k in KEYS]
-    + [T.StructField("revenue", T.LongType()), T.StructField("last_batch", T.DateType())]
+    + [T.StructField("revenue", T.LongType()), T.StructField("batch_day", T.DateType())]
 )
+# The name of a compaction's commit record ends like this; it replaces all records before it.
+COMPACTED = ".all"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _commit_records(spark: SparkSession, table_dir: str):
-    commits, fs = _fs(spark, f"{table_dir.rstrip('/')}/_commits")
-    if not fs.exists(commits):
-        return fs, []
-    return fs, [status.getPath() for status in fs.listStatus(commits)]
+class Commit(NamedTuple):
+    """A commit record: its name (the last date it covers), its folder and its dates."""
 
+    name: str
+    folder: str
+    days: list[dt.date]
 
-def latest_batch(spark: SparkSession, table_dir: str) -> dt.date | None:
-    """The latest batch date merged into the table (each commit record is named by its last)."""
-    _, records = _commit_records(spark, table_dir)
-    return max((dt.date.fromisoformat(r.getName()) for r in records), default=None)
 
+def _fs(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-def committed_batches(spark: SparkSession, table_dir: str) -> list[dt.date]:
-    """Batch dates already merged into the table, oldest first.
 
-    A commit record lists the dates it covers, one per line; an empty one covers its name.
-    """
-    fs, records = _commit_records(spark, table_dir)
-    io = spark.sparkContext._jvm.org.apache.commons.io.IOUtils
-    days = []
-    for record in records:
-        stream = fs.open(record)
+def _commits(spark: SparkSession, table_dir: str) -> list[Commit]:
+    """The records that make up the table, oldest first."""
+    folder, fs = _fs(spark, f"{table_dir.rstrip('/')}/_commits")
+    if not fs.exists(folder):
+        return []
+    paths = {status.getPath().getName(): status.getPath() for status in fs.listStatus(folder)}
+    names = sorted(paths)
+    since = max((k for k, name in enumerate(names) if name.endswith(COMPACTED)), default=0)
+    found = []
+    for name in names[since:]:
+        stream = fs.open(paths[name])
         try:
-            text = io.toString(stream, "UTF-8")
+            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        days += [dt.date.fromisoformat(d) for d in text.split()] or [
-            dt.date.fromisoformat(record.getName())
-        ]
-    return sorted(days)
+        path, *days = text.split("\n")
+        found.append(Commit(name, path, [dt.date.fromisoformat(day) for day in days]))
+    return found
 
 
-def _write_commit(spark: SparkSession, table_dir: str, days: list[dt.date]) -> None:
-    marker, fs = _fs(spark, f"{table_dir.rstrip('/')}/_commits/{days[-1].isoformat()}")
-    out = fs.create(marker, True)
+def _commit(spark: SparkSession, table_dir: str, name: str, path: str, days: list[dt.date]) -> None:
+    record, fs = _fs(spark, f"{table_dir.rstrip('/')}/_commits/{name}")
+    out = fs.create(record, True)
     try:
-        out.write(bytearray("\n".join(d.isoformat() for d in days).encode("utf-8")))
+        out.write(bytearray("\n".join([path, *(d.isoformat() for d in days)]).encode("utf-8")))
     finally:
         out.close()
 
 
-def received_on(hits: DataFrame, day: dt.date) -> DataFrame:
-    """Hits whose ``received_at`` falls on the UTC date ``day`` (a range the scan can prune)."""
-    start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
-    return hits.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-
-
-def table_version(spark: SparkSession, table_dir: str, day: dt.date) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(f"{table_dir.rstrip('/')}/v={day.isoformat()}")
-
-
-def batch_sums(batch_hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
-    """A batch's attributed revenue per key, as ``_add``."""
-    return attributed_revenue(batch_hits, own_site=own_site).select(
-        *KEYS, F.col("revenue").alias("_add")
-    )
-
-
-def merge_sums(spark: SparkSession, sums: DataFrame, day: dt.date, table_dir: str) -> bool:
-    """Merge one batch's per-key sums into the table; return False when ``day`` was applied."""
-    rows = sums.select(*KEYS, F.col("_add").alias("revenue"), F.lit(day).alias("last_batch"))
-    return _merge(spark, rows, [day], table_dir)
-
-
-def _merge(spark: SparkSession, rows: DataFrame, days: list[dt.date], table_dir: str) -> bool:
-    """Merge per-key rows (revenue, last_batch) of ``days``, all later than any applied batch.
-
-    Batch dates only grow, so a key's latest contributing batch is the largest date among the
-    standing row and the new rows: a union and one aggregation (a single shuffle, partially
-    summed) merge them. The new version is written first and its commit record last.
-    """
-    latest = latest_batch(spark, table_dir)
-    if latest is not None and days[0] <= latest:
-        return False
-    if latest is not None:
-        standing = table_version(spark, table_dir, latest)
-        rows = standing.select(*KEYS, "revenue", "last_batch").unionByName(rows)
-    merged = rows.groupBy(*KEYS).agg(
-        F.sum("revenue").cast("bigint").alias("revenue"),
-        F.max("last_batch").alias("last_batch"),
-    )
-    root = table_dir.rstrip("/")
-    merged.write.mode("overwrite").parquet(f"{root}/v={days[-1].isoformat()}")
-    _write_commit(spark, root, days)
-    return True
+def committed_batches(spark: SparkSession, table_dir: str) -> list[dt.date]:
+    """Batch dates merged into the table, oldest first."""
+    return sorted({day for commit in _commits(spark, table_dir) for day in commit.days})
 
 
-def merge_batch(
-    spark: SparkSession,
-    batch_hits: DataFrame,
-    day: dt.date,
-    table_dir: str,
-    own_site: str = OWN_SITE,
-) -> bool:
-    """Merge one day's hits into the table; return False when ``day`` was already applied."""
-    return merge_sums(spark, batch_sums(batch_hits, own_site), day, table_dir)
+def received_between(hits: DataFrame, first: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Hits received from the UTC date ``first`` up to, not including, ``end`` (None: no bound)."""
+    def midnight(day: dt.date) -> F.Column:
+        return F.lit(dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc))
 
-
-def stage_daily_sums(hits: DataFrame, staged_dir: str, own_site: str = OWN_SITE) -> None:
-    """Write revenue per (arrival date, key) under ``staged_dir``, partitioned by ``batch_day``.
-
-    Days whose hits hold no attributed order have no partition: merging them changes nothing.
-    The sums are written straight from the aggregation, without a shuffle by date, so a date
-    holding a third of all keys is still written by every task.
-    """
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
-    sums = attributed_revenue(
-        hits.withColumn("batch_day", day), "batch_day", own_site=own_site
-    ).withColumnRenamed("revenue", "_add")
-    sums.write.mode("overwrite").partitionBy("batch_day").parquet(staged_dir)
+    if first is not None:
+        hits = hits.where(F.col("received_at") >= midnight(first))
+    return hits if end is None else hits.where(F.col("received_at") < midnight(end))
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest committed version of the totals table."""
-    latest = latest_batch(spark, table_dir)
-    if latest is None:
-        raise RuntimeError(f"no batch has been merged into {table_dir}")
-    return table_version(spark, table_dir, latest)
+    """One row per key: revenue, and last_batch, the latest date that added to it."""
+    root = table_dir.rstrip("/")
+    rows = spark.createDataFrame([], SUMS_SCHEMA)
+    for commit in _commits(spark, root):
+        rows = rows.unionByName(spark.read.schema(SUMS_SCHEMA).parquet(f"{root}/{commit.folder}"))
+    return rows.groupBy(*KEYS).agg(
+        F.sum("revenue").cast("bigint").alias("revenue"), F.max("batch_day").alias("last_batch")
+    )
 
 
 def upsert_daily_batches(
@@ -170,30 +108,37 @@ def upsert_daily_batches(
     hits: DataFrame,
     table_dir: str,
     own_site: str = OWN_SITE,
-    catch_up: bool = False,
+    before: dt.date | None = None,
 ) -> DataFrame:
-    """Merge every arrival date of ``hits`` in date order, skipping applied ones.
+    """Merge every arrival date of ``hits`` that is closed and not applied; return the table.
 
-    By default each pending date is its own merge and version. With ``catch_up`` all pending
-    dates are merged at once into one version under one commit record that lists them: the
-    same table, written once instead of once per date, for replaying a backlog.
+    before: the first date that is not closed; today in UTC by default. All pending dates are
+    summed in one pass, each for itself, and committed together.
     """
     root = table_dir.rstrip("/")
-    staged_dir = f"{root}/_staged/{uuid.uuid4().hex}"
-    stage_daily_sums(hits, staged_dir, own_site)
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_dir)
-    days = sorted(r["batch_day"] for r in staged.select("batch_day").distinct().collect())
-    latest = latest_batch(spark, root)
-    pending = [d for d in days if latest is None or d > latest]
-    if catch_up and pending:
-        rows = staged.where(F.col("batch_day").isin(pending)).select(
-            *KEYS, F.col("_add").alias("revenue"), F.col("batch_day").alias("last_batch")
-        )
-        _merge(spark, rows, pending, root)
-    else:
-        for day in pending:
-            sums = staged.where(F.col("batch_day") == F.lit(day)).drop("batch_day")
-            merge_sums(spark, sums, day, root)
-    if latest_batch(spark, root) is None:
-        return spark.createDataFrame([], TABLE_SCHEMA)
+    before = before or dt.datetime.now(dt.timezone.utc).date()
+    applied = committed_batches(spark, root)
+    first = applied[-1] + dt.timedelta(days=1) if applied else None
+    pending = received_between(hits, first, before)
+    pending = pending.withColumn("_seconds", F.unix_seconds("received_at"))
+    sums = attributed_revenue(
+        pending.withColumn("batch_day", utc_day_col("_seconds")), "batch_day", own_site=own_site
+    )
+    folder = f"batches/{uuid.uuid4().hex}"
+    sums.select(SUMS_SCHEMA.names).write.parquet(f"{root}/{folder}")
+    written = spark.read.schema(SUMS_SCHEMA).parquet(f"{root}/{folder}")
+    days = sorted(row.batch_day for row in written.select("batch_day").distinct().collect())
+    if days:
+        _commit(spark, root, days[-1].isoformat(), folder, days)
     return current_table(spark, root)
+
+
+def compact_table(spark: SparkSession, table_dir: str) -> None:
+    """Fold all committed batches into one folder. Nothing is deleted; readers start from it."""
+    root = table_dir.rstrip("/")
+    days = committed_batches(spark, root)
+    if days:
+        folder = f"batches/{uuid.uuid4().hex}"
+        table = current_table(spark, root).withColumnRenamed("last_batch", "batch_day")
+        table.write.parquet(f"{root}/{folder}")
+        _commit(spark, root, days[-1].isoformat() + COMPACTED, folder, days)

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitflow.functions.dates import parse_date_time_col
+from hitflow.functions.dates import parse_date_time_col, utc_day_col
 from hitflow.schema import HIT_COLUMNS
 from hitflow.sources.text_lines import read_text_lines
 
@@ -106,6 +106,11 @@ def _unquote(field: Column) -> Column:
     ).otherwise(field)
 
 
+def _header_names(line: Column) -> Column:
+    """The column names of a header line, which may be quoted like any other field."""
+    return F.transform(_fields(line), lambda name: F.coalesce(_unquote(name), F.lit("")))
+
+
 def header_bytes(lines: DataFrame) -> int:
     """Bytes of text in the header rows (file name plus header line) of ``lines``."""
     size = F.sum(F.octet_length("feed_file") + F.octet_length("line"))
@@ -115,7 +120,7 @@ def header_bytes(lines: DataFrame) -> int:
 def bind_lines(lines: DataFrame, broadcast_bytes: int = HEADER_BROADCAST_BYTES) -> DataFrame:
     """Data lines joined to their file's header: feed_file, line_no, line, _fields, _header."""
     headers = lines.where(F.col("line_no") == 1).select(
-        "feed_file", _fields(F.col("line")).alias("_header")
+        "feed_file", _header_names(F.col("line")).alias("_header")
     )
     if header_bytes(lines) <= broadcast_bytes:
         headers = F.broadcast(headers)
@@ -204,8 +209,8 @@ def write_ingest(lines: DataFrame, table_dir: str, mode: str = "overwrite") -> N
     The table is partitioned by ``kind`` (``hit`` or ``quarantine``) and UTC ``hit_date``,
     so one scan of the lines and one header join feed both sides; :func:`ingested_hits` and
     :func:`quarantined_lines` read one side each by partition pruning. A hit row keeps its
-    typed columns, a quarantined row its raw line and reason. No repartition by date is done,
-    so a day holding a third of all hits is still written by every task in parallel.
+    typed columns, a quarantined row its raw line and reason. The rows are rebalanced by day
+    before the write: small days get one file each, and adaptive execution splits a large one.
     """
     classified = classify_lines(lines.where(is_input_key("feed_file")))
     good = F.col("reason").isNull()
@@ -217,6 +222,7 @@ def write_ingest(lines: DataFrame, table_dir: str, mode: str = "overwrite") -> N
         "reason",
         F.when(good, F.lit(HIT_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias("kind"),
     ).withColumn("hit_date", hit_date_col())
+    rows = rows.hint("rebalance", F.col("kind"), F.col("hit_date"))
     rows.write.mode(mode).partitionBy("kind", "hit_date").parquet(table_dir)
 
 
@@ -235,8 +241,8 @@ def quarantined_lines(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def hit_date_col() -> Column:
-    """UTC calendar date of ``hit_time_gmt`` (epoch seconds)."""
-    return F.date_from_unix_date(F.floor(F.col("hit_time_gmt") / 86400).cast("int"))
+    """UTC calendar date of ``hit_time_gmt`` (epoch seconds); NULL beyond the calendar."""
+    return utc_day_col("hit_time_gmt")
 
 
 def feed_file_summary(lines: DataFrame) -> DataFrame:
@@ -247,7 +253,7 @@ def feed_file_summary(lines: DataFrame) -> DataFrame:
     """
     standard = F.array(*[F.lit(c) for c in HIT_COLUMNS])
     headers = lines.where(F.col("line_no") == 1).select(
-        "feed_file", _fields(F.col("line")).alias("_header")
+        "feed_file", _header_names(F.col("line")).alias("_header")
     )
     by_width = lines.groupBy("feed_file", F.size(_fields(F.col("line"))).alias("_width")).agg(
         F.count_if(F.col("line_no") > 1).alias("_data"),

@@ -6,19 +6,23 @@ line's index within its split is its offset from the split's first row id; the n
 lines in the earlier splits of the same file comes from a per-split count (one row per
 split) with a running sum. Lines end at LF only, so a CR before the LF stays in the line.
 
+The text is read once and written to the shared scratch folder with its row ids. Counts and
+lines then come from that copy, so they agree even if the splits of another scan would differ,
+as they do when executors come or go.
+
 The per-split table is checkpointed (a reliable checkpoint, so a lost executor does not lose
 it), measured, and broadcast to the lines when it fits the bound; the lines themselves are
-then numbered where they were read, with no shuffle.
+then numbered without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitflow.session import ensure_checkpoint_dir
+from hitflow.session import ensure_checkpoint_dir, scratch_path
 
 # The per-split table is broadcast to the lines when it measures at most this many bytes.
 SPLIT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -39,18 +43,26 @@ def read_text_lines(
     raw = reader.load(list(paths) if not isinstance(paths, str) else paths)
     return number_lines(raw.select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_path"),
+        file_path_col().alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
     ))
 
 
+def file_path_col() -> Column:
+    """The path of a scanned file as it is named; Spark's metadata holds it as an encoded URI."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def number_lines(raw: DataFrame) -> DataFrame:
     """Number the lines of a scan with ``line``, ``file_path`` and ``block_start`` columns.
 
     ``raw`` must come straight from a file scan, so that each split is one contiguous run of
     rows in one partition.
     """
-    ided = raw.withColumn("_row_id", F.monotonically_increasing_id())
+    spark = raw.sparkSession
+    path = scratch_path(spark, "text_lines")
+    raw.withColumn("_row_id", F.monotonically_increasing_id()).write.parquet(path)
+    ided = spark.read.parquet(path)
     splits = ided.groupBy("file_path", "block_start").agg(
         F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines")
     )
@@ -59,7 +71,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
-    ensure_checkpoint_dir(raw.sparkSession)
+    ensure_checkpoint_dir(spark)
     splits = splits.checkpoint(eager=True)
     size = splits.select(F.coalesce(F.sum(F.octet_length("file_path") + 32), F.lit(0))).first()[0]
     if size <= SPLIT_BROADCAST_BYTES:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitflow.sources.feed import INPUT_GLOB, classify_lines, hit_date_col, key_under, typed_hits
-from hitflow.sources.text_lines import number_lines
+from hitflow.sources.text_lines import file_path_col, number_lines
 
 
 def feed_line_stream(
@@ -29,10 +29,12 @@ def feed_line_stream(
         .option("pathGlobFilter", INPUT_GLOB)
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        # By default a file a week older than the newest one would never be read.
+        .option("maxFileAge", "36500d")
         .load(location)
         .select(
             F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("file_path"),
+            file_path_col().alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
         )
     )
@@ -43,15 +45,15 @@ def ingest_batch(
 ) -> None:
     """Type one micro-batch of raw lines and write its hits and quarantined lines."""
     numbered = number_lines(raw)
-    # Kept for the batch: measuring the headers and both writes read the numbered lines.
     lines = numbered.select(
         key_under(location, F.col("file_path")).alias("feed_file"), "line_no", "line"
-    ).persist()
+    )
     classified = classify_lines(lines).persist()
     try:
         hits = typed_hits(classified).withColumns(
             {"hit_date": hit_date_col(), "batch_id": F.lit(batch_id)}
         )
+        hits = hits.hint("rebalance", F.col("hit_date"))
         (
             hits.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -69,7 +71,6 @@ def ingest_batch(
         )
     finally:
         classified.unpersist()
-        lines.unpersist()
 
 
 def start_feed_ingest(

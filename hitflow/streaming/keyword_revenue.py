@@ -90,12 +90,21 @@ def latest_compaction(spark: SparkSession, table_dir: str) -> int | None:
 
 
 def _batch_rows(spark: SparkSession, table_dir: str, after: int | None) -> DataFrame | None:
+    """Rows of the batches later than ``after`` whose write has finished; None without any."""
     root, fs = _fs(spark, _batches_dir(table_dir))
     if not fs.exists(root):
         return None
-    batches = spark.read.parquet(_batches_dir(table_dir))
-    if after is not None:
-        batches = batches.where(F.col("batch_id") > after)
+    folders = [status.getPath() for status in fs.listStatus(root)]
+    done = [
+        folder.toString()
+        for folder in folders
+        if folder.getName().startswith("batch_id=")
+        and (after is None or int(folder.getName().split("=", 1)[1]) > after)
+        and fs.exists(folder.suffix("/_SUCCESS"))
+    ]
+    if not done:
+        return None
+    batches = spark.read.option("basePath", _batches_dir(table_dir)).parquet(*done)
     return batches.select(*KEYS, "revenue", "batch_id")
 
 

@@ -1,8 +1,6 @@
-"""The whole job over hit files on disk: golden totals, empty report, errors and reruns.
+"""The whole job over hit files on disk: known totals, empty report, errors and reruns.
 
-All hits here are invented for the tests. The golden file has the shape of a small real feed:
-58 hits, shop-referred orders that must be skipped, repeated orders that must all count, and
-non-order hits with search referrers that must be ignored.
+All hits here are invented for the tests, and the expected totals are worked out by hand.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ from hitflow.schema import HIT_COLUMNS
 from hitflow.sources.feed import NoInputError
 
 SHOP = "https://www.myshop.example/cart/"
-IPOD = "http://www.seekly.example/search?q=ipod&x=1"
 
 
 def _hit(pagename, amount, referrer, date_time="3/4/2026 17:05"):
@@ -38,21 +35,26 @@ def _hit(pagename, amount, referrer, date_time="3/4/2026 17:05"):
     return values
 
 
-def golden_hits():
-    hits = [_hit("Order Complete", a, SHOP) for a in (250, 190, 290)]
-    hits.append(_hit("Home", None, "http://www.myshop.example"))
-    hits.append(_hit("Order Complete", 190, "http://www.seekly.example/search?q=Ipod&x=1"))
-    hits += [_hit("Order Complete", 290, IPOD) for _ in range(17)]
-    hits.append(_hit("Order Complete", 250, "http://www.findr.example/search?q=Zune&x=1"))
-    hits += [_hit("Order Complete", 290, "http://www.findr.example/search?q=Zune&x=1")] * 9
-    hits += [_hit("Order Confirmation", None, "http://www.seekly.example/search?q=lamp&x=1")] * 26
+def _search(engine, term):
+    return f"http://www.{engine}.example/search?q={term}&x=1"
+
+
+def shop_hits():
+    """43 hits; seekly sells 45 + 12 * 30 with one keyword, askwho 60 + 6 * 25 with another."""
+    hits = [_hit("Order Complete", a, SHOP) for a in (75, 15, 120)]
+    hits += [_hit("Home", None, "http://www.myshop.example")] * 2
+    hits.append(_hit("Order Complete", 45, _search("seekly", "Desk+Fan")))
+    hits += [_hit("Order Complete", 30, _search("seekly", "desk+fan"))] * 12
+    hits.append(_hit("Order Complete", 60, _search("askwho", "Tea%20Kettle")))
+    hits += [_hit("Order Complete", 25, _search("askwho", "tea+kettle"))] * 6
+    hits.append(_hit("Order Complete", "", _search("lookabout", "rug")))
+    hits += [_hit("Shopping Cart", None, _search("seekly", "lamp"))] * 17
     return hits
 
 
-def empty_hits():
-    hits = golden_hits()[:2]
-    hits += [_hit("Home", None, "http://www.seekly.example/search?q=ipod&x=1")] * 17
-    return hits + [_hit("Order Complete", 40, SHOP)] * 2
+def unsearched_hits():
+    """Orders, but none that a search engine brought."""
+    return shop_hits()[:5] + [_hit("Order Complete", 40, SHOP)] * 2
 
 
 def write_tsv(path, hits, columns=HIT_COLUMNS, line_end="\r\n"):
@@ -75,36 +77,41 @@ def read_lines(path):
 HEADER = "Search Engine Domain\tSearch Keyword\tRevenue"
 
 
-def test_golden_report(spark, workdir):
+def test_report_of_known_hits(spark, workdir):
     feed = f"{workdir}/feed"
-    write_tsv(f"{feed}/2026-03-04/hits.tsv", golden_hits())
-    write_tsv(f"{feed}/2026-03-04/hits.TSV", golden_hits())  # wrong suffix: not input
-    write_tsv(f"{feed}/2026-03-04/hits.tsv.txt", golden_hits())  # not input either
+    write_tsv(f"{feed}/2026-03-04/hits.tsv", shop_hits())
+    write_tsv(f"{feed}/2026-03-04/hits.TSV", shop_hits())  # wrong suffix: not input
+    write_tsv(f"{feed}/2026-03-04/hits.tsv.txt", shop_hits())  # not input either
     open(f"{feed}/2026-03-04/hits.tsv.done", "w").close()
     report, path = search_keyword_performance_at(spark, feed, f"{workdir}/out", "2026-03-05")
     rows = [tuple(r) for r in report.orderBy("position").collect()]
     assert [(p, e, k, int(v)) for p, e, k, v in rows] == [
-        (1, "seekly", "ipod", 5120),
-        (2, "findr", "zune", 2860),
+        (1, "seekly", "desk fan", 405),
+        (2, "askwho", "tea kettle", 210),
+        (3, "lookabout", "rug", 0),
     ]
     assert path.endswith("/2026-03-05_SearchKeywordPerformance.tab")
-    assert read_lines(path) == [HEADER, "seekly\tipod\t5120", "findr\tzune\t2860", ""]
+    assert read_lines(path) == [
+        HEADER, "seekly\tdesk fan\t405", "askwho\ttea kettle\t210", "lookabout\trug\t0", ""
+    ]
     assert visible_files(f"{workdir}/out") == ["2026-03-05_SearchKeywordPerformance.tab"]
 
 
 def test_files_bind_by_their_own_header(spark, workdir):
     feed = f"{workdir}/feed"
-    write_tsv(f"{feed}/a/hits.tsv", golden_hits())
+    write_tsv(f"{feed}/a/hits.tsv", shop_hits())
     reordered = tuple(reversed(HIT_COLUMNS))
-    write_tsv(f"{feed}/b/hits.tsv", golden_hits(), columns=reordered, line_end="\n")
+    write_tsv(f"{feed}/b/hits.tsv", shop_hits(), columns=reordered, line_end="\n")
     report, _ = search_keyword_performance_at(spark, feed, f"{workdir}/out", "2026-03-05")
     got = {(e, k): int(v) for _, e, k, v in report.collect()}
-    assert got == {("seekly", "ipod"): 10240, ("findr", "zune"): 5720}
+    assert got == {
+        ("seekly", "desk fan"): 810, ("askwho", "tea kettle"): 420, ("lookabout", "rug"): 0
+    }
 
 
 def test_empty_report_is_header_only(spark, workdir):
     feed = f"{workdir}/feed"
-    write_tsv(f"{feed}/hits.tsv", empty_hits(), line_end="\n")
+    write_tsv(f"{feed}/hits.tsv", unsearched_hits(), line_end="\n")
     report, path = search_keyword_performance_at(spark, feed, f"{workdir}/out", "2026-03-05")
     assert report.count() == 0
     assert report.columns == ["position", "search_engine_domain", "search_keyword", "revenue"]
@@ -113,29 +120,29 @@ def test_empty_report_is_header_only(spark, workdir):
 
 def test_rerun_on_same_date_replaces_file(spark, workdir):
     feed, out = f"{workdir}/feed", f"{workdir}/out"
-    write_tsv(f"{feed}/hits.tsv", empty_hits())
+    write_tsv(f"{feed}/hits.tsv", unsearched_hits())
     search_keyword_performance_at(spark, feed, out, "2026-03-05")
-    write_tsv(f"{feed}/hits.tsv", golden_hits())
+    write_tsv(f"{feed}/hits.tsv", shop_hits())
     _, path = search_keyword_performance_at(spark, feed, out, "2026-03-05")
-    assert read_lines(path)[1] == "seekly\tipod\t5120"
+    assert read_lines(path)[1] == "seekly\tdesk fan\t405"
     assert visible_files(out) == ["2026-03-05_SearchKeywordPerformance.tab"]
 
 
 def test_malformed_order_aborts_by_default(spark, workdir):
     feed = f"{workdir}/feed"
-    write_tsv(f"{feed}/hits.tsv", golden_hits() + [_hit("Order Complete", 5, "http://localhost")])
+    write_tsv(f"{feed}/hits.tsv", shop_hits() + [_hit("Order Complete", 5, "http://localhost")])
     with pytest.raises(Exception, match="bad_referrer"):
         search_keyword_performance_at(spark, feed, f"{workdir}/out", "2026-03-05")
     assert not os.path.exists(f"{workdir}/out/2026-03-05_SearchKeywordPerformance.tab")
     report, _ = search_keyword_performance_at(
         spark, feed, f"{workdir}/out", "2026-03-05", on_error="skip"
     )
-    assert report.count() == 2
+    assert report.count() == 3
 
 
 def test_no_input_file_is_an_error(spark, workdir):
     feed = f"{workdir}/feed"
-    write_tsv(f"{feed}/hits.tsv.md5", golden_hits())
+    write_tsv(f"{feed}/hits.tsv.md5", shop_hits())
     with open(f"{feed}/README.txt", "w") as handle:
         handle.write("not hits\n")
     with pytest.raises(NoInputError):

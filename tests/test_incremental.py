@@ -8,16 +8,20 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from compare import rows_of_spark
 from hitflow.operators.totals import revenue_by_engine_keyword
+from hitflow.plans.tables import web_hits
 from hitflow.plans.upsert import (
     committed_batches,
+    compact_table,
     current_table,
-    merge_batch,
-    received_on,
+    received_between,
     upsert_daily_batches,
 )
 from hitflow.schema import HIT_COLUMNS
+from hitflow.streaming import feed_ingest
 from hitflow.streaming.feed_ingest import ingested_hits, start_feed_ingest
 from hitflow.streaming.keyword_revenue import (
     compact_totals,
@@ -25,7 +29,7 @@ from hitflow.streaming.keyword_revenue import (
     latest_compaction,
     start_keyword_revenue,
 )
-from test_end_to_end import golden_hits, write_tsv
+from test_end_to_end import shop_hits, write_tsv
 
 UTC = dt.timezone.utc
 
@@ -44,7 +48,7 @@ def test_feed_ingest_takes_each_file_once_across_restarts(spark, workdir):
         "hits_dir": f"{workdir}/hits",
         "quarantine_dir": f"{workdir}/quarantine",
     }
-    hits = golden_hits()
+    hits = shop_hits()
     write_tsv(f"{landing}/d1/a.tsv", hits[:10])
     write_tsv(f"{landing}/d1/b.tsv", hits[10:30])
     with open(f"{landing}/d1/a.tsv.md5", "w") as handle:
@@ -71,7 +75,7 @@ def test_feed_ingest_takes_each_file_once_across_restarts(spark, workdir):
 
 
 def test_keyword_revenue_stream_resumes_from_its_checkpoint(spark, workdir):
-    hits = golden_hits()
+    hits = shop_hits()
     received = [dt.datetime(2026, 3, 4, 12, tzinfo=UTC)] * len(hits)
     head = hits_frame(spark, hits[:25], received[:25])
     landing = f"{workdir}/landing"
@@ -108,52 +112,69 @@ def test_keyword_revenue_stream_resumes_from_its_checkpoint(spark, workdir):
     assert rows_of_spark(current_totals(spark, table)) == expected
 
 
-def test_upsert_reruns_change_nothing_and_restarts_resume(spark, workdir):
-    hits = golden_hits()
+def test_compaction_leaves_out_an_unfinished_batch(spark, workdir):
+    table = f"{workdir}/totals"
+    schema = "search_engine_domain string, search_keyword string, revenue long"
+    for batch, revenue in ((0, 10), (1, 25)):
+        row = spark.createDataFrame([("seekly", "lamp", revenue)], schema)
+        row.write.parquet(f"{table}/batches/batch_id={batch}")
+    os.remove(f"{table}/batches/batch_id=1/_SUCCESS")  # as if its write were still under way
+    assert compact_totals(spark, table) == 0
+    assert latest_compaction(spark, table) == 0
+
+
+def test_feed_ingest_stopped_within_a_batch(spark, workdir, monkeypatch):
+    landing = f"{workdir}/landing"
+    out = [f"{workdir}/{name}" for name in ("checkpoint", "hits", "quarantine")]
+    write_tsv(f"{landing}/a b+c.tsv", shop_hits()[:20])
+    write_tsv(f"{landing}/old.tsv", shop_hits()[20:30])
+    ten_days = 10 * 86400
+    os.utime(f"{landing}/old.tsv", (os.path.getmtime(landing) - ten_days,) * 2)
+    whole = feed_ingest.ingest_batch
+
+    def stopped(*args):
+        whole(*args)
+        raise RuntimeError("stopped after the write, before the batch was marked as done")
+
+    monkeypatch.setattr(feed_ingest, "ingest_batch", stopped)
+    with pytest.raises(Exception, match="stopped after the write"):
+        start_feed_ingest(spark, landing, *out).awaitTermination()
+    monkeypatch.setattr(feed_ingest, "ingest_batch", whole)
+    start_feed_ingest(spark, landing, *out).awaitTermination()
+    rows = ingested_hits(spark, out[1]).groupBy("feed_file").count().collect()
+    assert {r.feed_file: r["count"] for r in rows} == {"a b+c.tsv": 20, "old.tsv": 10}
+
+
+def test_upsert_applies_each_closed_day_once(spark, workdir):
+    hits = shop_hits()
     days = [dt.datetime(2026, 3, d, 10, tzinfo=UTC) for d in (1, 2, 4)]
-    received = [days[i % 3] for i in range(len(hits))]
-    frame = hits_frame(spark, hits, received)
-    expected_totals = rows_of_spark(revenue_by_engine_keyword(frame))
+    frame = hits_frame(spark, hits, [days[i % 3] for i in range(len(hits))])
+    expected = set(rows_of_spark(revenue_by_engine_keyword(frame)))
 
+    # On March 2nd that day is still open: its hits so far wait for the day to end.
     table = f"{workdir}/totals"
-    final = rows_of_spark(upsert_daily_batches(spark, frame, table))
-    assert {(r[0], r[1], r[2]) for r in final} == set(expected_totals)
-    applied = committed_batches(spark, table)
-    assert applied == [dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 4)]
+    so_far = frame.where("received_at < '2026-03-03'").limit(20)
+    upsert_daily_batches(spark, so_far, table, before=dt.date(2026, 3, 2))
+    assert committed_batches(spark, table) == [dt.date(2026, 3, 1)]
 
-    # Rerunning every batch, or one applied batch, leaves the table as it was.
-    assert rows_of_spark(upsert_daily_batches(spark, frame, table)) == final
-    second = dt.date(2026, 3, 2)
-    assert not merge_batch(spark, received_on(frame, second), second, table)
+    table = f"{workdir}/resumed"
+    upsert_daily_batches(spark, frame, table, before=dt.date(2026, 3, 2))
+    final = rows_of_spark(upsert_daily_batches(spark, frame, table))
+    assert {row[:3] for row in final} == expected
+    applied = [dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 4)]
     assert committed_batches(spark, table) == applied
-    assert rows_of_spark(current_table(spark, table)) == final
+    assert rows_of_spark(upsert_daily_batches(spark, frame, table)) == final
 
-    # A run stopped after the first batch resumes at the second.
-    resumed = f"{workdir}/resumed"
-    first = dt.date(2026, 3, 1)
-    assert merge_batch(spark, received_on(frame, first), first, resumed)
-    assert rows_of_spark(upsert_daily_batches(spark, frame, resumed)) == final
-    assert os.path.isdir(f"{resumed}/v=2026-03-04")
+    compact_table(spark, table)
+    assert rows_of_spark(current_table(spark, table)) == final
+    assert committed_batches(spark, table) == applied
 
 
-def test_upsert_catch_up_merges_a_backlog_once(spark, workdir):
-    hits = golden_hits()
-    days = [dt.datetime(2026, 3, d, 10, tzinfo=UTC) for d in (1, 2, 4)]
-    received = [days[i % 3] for i in range(len(hits))]
-    frame = hits_frame(spark, hits, received)
-    daily = rows_of_spark(upsert_daily_batches(spark, frame, f"{workdir}/daily"))
-
-    table = f"{workdir}/caught_up"
-    assert rows_of_spark(upsert_daily_batches(spark, frame, table, catch_up=True)) == daily
-    versions = sorted(n for n in os.listdir(table) if n.startswith("v="))
-    assert versions == ["v=2026-03-04"]
-    applied = [dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 4)]
-    assert committed_batches(spark, table) == applied
-    assert rows_of_spark(upsert_daily_batches(spark, frame, table, catch_up=True)) == daily
-
-    # After the first day alone, a catch-up applies the rest in one version.
-    resumed = f"{workdir}/resumed"
-    first = dt.date(2026, 3, 1)
-    assert merge_batch(spark, received_on(frame, first), first, resumed)
-    assert rows_of_spark(upsert_daily_batches(spark, frame, resumed, catch_up=True)) == daily
-    assert committed_batches(spark, resumed) == applied
+def test_upsert_reads_only_pending_days(spark, small_dir):
+    hits = received_between(web_hits(spark, small_dir), dt.date(2026, 3, 9), dt.date(2026, 3, 10))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = hits._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(received_at" in plan and "LessThan(received_at" in plan

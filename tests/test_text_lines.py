@@ -34,3 +34,18 @@ def test_numbers_lines_across_splits(spark, workdir):
     assert got["small.tsv"] == {1: "header", 2: "only one data line"}
     assert got["crlf.tsv"] == {i + 1: line + "\r" for i, line in enumerate(crlf)}
     assert "empty.tsv" not in got
+
+
+def test_numbers_hold_when_the_splits_change(spark, workdir):
+    # Invented lines, read as if executors had come between planning and reading.
+    lines = [f"line {i}" for i in range(50000)]
+    write_file(os.path.join(workdir, "hits.tsv"), lines)
+    setting = "spark.sql.files.minPartitionNum"
+    spark.conf.set(setting, "4")
+    try:
+        numbered = read_text_lines(spark, workdir)
+        spark.conf.set(setting, "3")
+        got = {row.line_no: row.line for row in numbered.collect()}
+    finally:
+        spark.conf.unset(setting)
+    assert got == {i + 1: line for i, line in enumerate(lines)}
