@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitflow.llm.components import connected_components
@@ -35,7 +35,7 @@ from hitflow.llm.tables import saved, small_side, text_groups
 CHUNK = 1024
 _SIZES = [1]
 while _SIZES[-1] < 1 << 40:
-    _SIZES.append(max(_SIZES[-1] + 1, _SIZES[-1] * 115 // 100))
+    _SIZES.append(max(_SIZES[-1] + 1, _SIZES[-1] * 8 // 5))
 
 
 def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -206,16 +206,10 @@ def jaccard_groups(
         "signatures",
     )
     rows = signed.where("node is not null").select("node", F.explode("signatures").alias("part"))
-    shared = saved(
-        rows.groupBy("part")
-        .agg(F.min("node").alias("first"), F.max("node").alias("last"))
-        .where("first <> last")
-        .select("part", "first"),
-        "shared-parts",
-    )
-    edges = rows.join(shared, "part").select(
-        F.col("node").alias("a"), F.col("first").alias("b")
-    )
+    # A document has one row for each of its many parts, so even a part that all documents share
+    # is a small portion of the rows, and the running window holds none of them back.
+    order = Window.partitionBy("part").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
+    edges = rows.select(F.col("node").alias("a"), F.first("node").over(order).alias("b"))
     near = saved(connected_components(edges), "neighbourhoods")
     chunks = near.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
     near = near.join(chunks, "component").select(
@@ -252,10 +246,6 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
 
     Rows that share a doc_id count as one document, and all of them stay or go.
     """
-    return docs.join(
-        jaccard_groups(docs.dropDuplicates(["doc_id"]), "doc_id", words, percent)
-        .where("component_id < doc_id")
-        .select("doc_id"),
-        "doc_id",
-        "left_anti",
-    ).select(docs.columns)
+    groups = jaccard_groups(docs, "doc_id", words, percent)
+    others = saved(groups.where("component_id < doc_id").select("doc_id").distinct(), "copies")
+    return docs.join(small_side(others), "doc_id", "left_anti").select(docs.columns)
