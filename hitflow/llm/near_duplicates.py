@@ -3,22 +3,24 @@
 Every pair of documents at or over the threshold is found, in three steps.
 
 1. *Signatures.* Two sets of at most ``top`` shingles that reach the threshold differ in at most
-   ``d`` shingles. The hash range is cut into ``d + 1`` parts and some to spare, so a linked pair
-   agrees in whole parts; documents that share the hash of a part are joined to the smallest
-   document of that part, which keeps the edges as many as the rows.
-2. *Neighbourhoods.* The connected components of these edges hold all links. A component goes to
-   tasks in pairs of chunks of bounded size, so no component has to fit one task.
+   ``d`` shingles. So if the hash range is cut into more than d parts, a linked pair agrees in
+   whole parts. Documents that share the hash of a part are joined to the smallest document of
+   that part, which keeps the edges as many as the rows.
+2. *Neighbourhoods.* The connected components of these edges hold all links. Large ones are cut into
+   cells by size and hash, and cells that may hold linked documents meet in a task of their
+   own, so no neighbourhood has to fit one task.
 3. *T-occurrence search* in each task (DivideSkip): a query needs T of its shingles in a partner.
    Its longest inverted lists are set aside, the short ones are merged by counting, and what
    reaches the lower count is probed in the long lists by binary search. A candidate that
    is connected to the query already is not probed again.
 
 Work grows with the signatures, and within one neighbourhood of m documents with m squared over
-the chunk size in the worst case, where most of its documents share text but do not link.
+CHUNK in the worst case, where most of its documents share text but do not link.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -39,7 +41,12 @@ while _SIZES[-1] < 1 << 40:
 
 
 def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts in which this set can agree with a set of Jaccard percent or more."""
+    """Hashes of the parts in which this set can agree with a set of Jaccard percent or more.
+
+    Of P parts, a linked pair agrees in P - d or more. If both sides put their parts in one order,
+    they then share one of their first d + 1 (a prefix filter). The order is by number of shingles,
+    fullest first, so that parts that say little are not listed.
+    """
     size = len(shingles)
     if not size:
         return np.zeros(0, dtype=np.uint64)
@@ -50,16 +57,13 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     while size * 100 >= percent * _SIZES[band]:  # the partner may be the larger of the two
         top = _SIZES[band + 1] - 1
         differing = 2 * top * (100 - percent) // (100 + percent)
-        spare = differing // 8
-        parts = differing + 1 + spare
+        parts = (differing + 1) * 3 // 2
         width = ((1 << 64) - 1) // parts
         cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64(width)
         at = np.concatenate(([0], np.searchsorted(shingles, cuts), [size]))
         salt = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
         hashes = mix((sums[at[1:]] - sums[at[:-1]]) ^ mix(salt))
-        # A linked pair agrees in more than ``spare`` parts, so thin ones can go if they are few.
-        thick = np.diff(at) >= 4
-        found.append(hashes[thick] if parts - thick.sum() <= spare else hashes)
+        found.append(hashes[np.lexsort((hashes, -np.diff(at)))[: differing + 1]])
         band += 1
     return np.concatenate(found)
 
@@ -87,8 +91,8 @@ def _set_rows(words: int):
         for batch, texts in text_groups(batches):
             sets = [one.tobytes() for one in shingle_sets(texts, words)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("near"), pa.array(sets, pa.large_binary())],
-                ["node", "near", "shingles"],
+                [*(batch.column(c) for c in ("node", "cell", "meetings")), pa.array(sets, pa.binary())],
+                ["node", "cell", "meetings", "shingles"],
             )
 
     return rows
@@ -131,16 +135,16 @@ class SetIndex:
 
 
 def linking_edges(
-    nodes: np.ndarray, sets: list[np.ndarray], chunks: np.ndarray, percent: int
+    nodes: np.ndarray, sets: list[np.ndarray], cells: np.ndarray, percent: int
 ) -> list[tuple[int, int]]:
-    """Edges between linked sets that connect all that links connect, over one pair of chunks.
+    """Edges between linked sets that connect all that links connect, over one meeting.
 
-    With two chunks, only pairs across them are searched.
+    Where two cells meet, only pairs across them are searched.
     """
     index = SetIndex(sets)
     sizes = np.array([len(one) for one in sets])
     group = np.arange(len(sets))
-    across = chunks.min() != chunks.max()
+    across = len(set(cells)) > 1
     edges = []
     for one in np.argsort(-sizes, kind="stable"):
         size = int(sizes[one])
@@ -148,7 +152,7 @@ def linking_edges(
         # needed with the smallest such partner holds for all.
         wanted = (group != group[one]) & (sizes <= size) & (100 * sizes >= percent * size)
         if across:
-            wanted &= chunks != chunks[one]
+            wanted &= cells != cells[one]
         if not wanted.any():
             continue
         least = int(sizes[wanted].min())
@@ -163,20 +167,20 @@ def linking_edges(
     return edges
 
 
-def _link_chunks(percent: int):
+def _link_cells(percent: int):
     def link(table: pa.Table) -> pa.Table:
         seen: dict[bytes, int] = {}
-        edges, nodes, sets, chunks = [], [], [], []
-        rows = zip(*(table.column(c).to_pylist() for c in ("node", "chunk", "shingles")))
-        for node, chunk, shingles in sorted(rows, key=lambda row: row[0]):
+        edges, nodes, sets, cells = [], [], [], []
+        rows = zip(*(table.column(c).to_pylist() for c in ("node", "cell", "shingles")))
+        for node, cell, shingles in sorted(rows, key=lambda row: row[0]):
             first = seen.setdefault(shingles, node)
             if first != node:
                 edges.append((first, node))
             else:
                 nodes.append(node)
-                chunks.append(chunk)
+                cells.append(cell)
                 sets.append(np.frombuffer(shingles, dtype=np.uint64))
-        edges += linking_edges(np.array(nodes), sets, np.array(chunks), percent)
+        edges += linking_edges(np.array(nodes), sets, np.array(cells), percent)
         return pa.table(
             {
                 "a": pa.array([a for a, _ in edges], pa.int64()),
@@ -187,6 +191,45 @@ def _link_chunks(percent: int):
     return link
 
 
+def _meetings(near: DataFrame, percent: int) -> DataFrame:
+    """``node``, its ``cell``, and the ``meetings`` of cells in which its set is compared.
+
+    near: node, component and n_shingles. A neighbourhood of up to CHUNK documents is one cell. A larger
+    one is cut by size, so that only neighbouring sizes can link, and by hash into cells of about CHUNK
+    documents; every two cells that may hold linked documents meet.
+    """
+    everyone = near.groupBy("component").agg(F.count("*").alias("members"))
+    # A little wider than the threshold, so that rounding can't part linked sizes by two steps.
+    step = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent))).cast("int")
+    sized = near.join(everyone, "component").withColumn(
+        "size", F.when(F.col("members") <= CHUNK, 0).otherwise(step)
+    )
+    cells = sized.groupBy("component", "size").agg(
+        F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")
+    )
+    each = cells.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    each = each.select("component", "size", "chunk")
+    other = each.select("component", F.col("size").alias("size2"), F.col("chunk").alias("chunk2"))
+    met = each.join(other, "component").where(
+        "(size2 = size and chunk2 >= chunk) or size2 = size + 1"
+    )
+    meeting = F.concat_ws("/", "component", "size", "chunk", "size2", "chunk2").alias("meeting")
+    both = met.select("component", "size", "chunk", meeting).unionByName(
+        met.where("size2 <> size or chunk2 <> chunk").select(
+            "component", F.col("size2").alias("size"), F.col("chunk2").alias("chunk"), meeting
+        )
+    )
+    both = both.groupBy("component", "size", "chunk").agg(
+        F.collect_list("meeting").alias("meetings")
+    )
+    dealt = sized.join(cells, ["component", "size"]).withColumn(
+        "chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int")
+    )
+    return dealt.join(both, ["component", "size", "chunk"]).select(
+        "node", F.concat_ws("/", "size", "chunk").alias("cell"), "meetings"
+    )
+
+
 def jaccard_groups(
     docs: DataFrame, key: str = "doc_id", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -211,29 +254,15 @@ def jaccard_groups(
     order = Window.partitionBy("part").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
     edges = rows.select(F.col("node").alias("a"), F.first("node").over(order).alias("b"))
     near = saved(connected_components(edges), "neighbourhoods")
-    chunks = near.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
-    near = near.join(chunks, "component").select(
-        "node", F.struct("component", "chunks").alias("near")
-    )
-    near = saved(near, "neighbourhoods")
-    sets = texts.join(small_side(near), "node").mapInArrow(
+    members = saved(_meetings(near.join(signed.drop("signatures"), "node"), percent), "meetings")
+    sets = texts.join(small_side(members, "size(meetings)"), "node").mapInArrow(
         _set_rows(words),
-        "node long, near struct<component: long, chunks: int>, shingles binary",
-    )
-    sets = sets.withColumn("chunk", F.pmod(F.xxhash64("node"), "near.chunks").cast("int"))
-    # Each chunk meets every chunk of its component, itself included, in one group of rows.
-    pairs = sets.withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("near.chunks") - 1))
-    ).select(
-        "node",
-        "chunk",
-        "shingles",
-        F.col("near.component").alias("component"),
-        F.least("chunk", "other").alias("low"),
-        F.greatest("chunk", "other").alias("high"),
+        "node long, cell string, meetings array<string>, shingles binary",
     )
-    links = pairs.groupBy("component", "low", "high").applyInArrow(
-        _link_chunks(percent), "a long, b long"
+    links = (
+        sets.select("node", "cell", "shingles", F.explode("meetings").alias("meeting"))
+        .groupBy("meeting")
+        .applyInArrow(_link_cells(percent), "a long, b long")
     )
     found = connected_components(links).select("node", F.col("component").alias("linked"))
     return signed.join(found, "node", "left").select(
