@@ -4,8 +4,9 @@ Every pair of documents at or over the threshold is found, in three steps.
 
 1. *Signatures.* Two sets of at most ``top`` shingles that reach the threshold differ in at most
    ``d`` shingles. So if the hash range is cut into more than d parts, a linked pair agrees in
-   whole parts. Documents that share the hash of a part are joined to the smallest document of
-   that part, which keeps the edges as many as the rows.
+   whole parts. A document that shares fewer of its parts with others than a link takes is done. The
+   others are joined to the smallest document of each part they share, which keeps the edges
+   as many as the rows.
 2. *Neighbourhoods.* The connected components of these edges hold all links. Large ones are cut into
    cells by size and hash, and cells that may hold linked documents meet in a task of their
    own, so no neighbourhood has to fit one task.
@@ -40,16 +41,14 @@ while _SIZES[-1] < 1 << 40:
     _SIZES.append(max(_SIZES[-1] + 1, _SIZES[-1] * 8 // 5))
 
 
-def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts in which this set can agree with a set of Jaccard percent or more.
+def part_signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """For each band of sizes that holds partners of this set: T, and the hashes of its parts.
 
-    Of P parts, a linked pair agrees in P - d or more. If both sides put their parts in one order,
-    they then share one of their first d + 1 (a prefix filter). The order is by number of shingles,
-    fullest first, so that parts that say little are not listed.
+    Of the P parts of a band, a set of Jaccard percent or more agrees in T = P - d at least.
     """
     size = len(shingles)
     if not size:
-        return np.zeros(0, dtype=np.uint64)
+        return [(0, np.zeros(0, dtype=np.uint64))]
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(mix(shingles), out=sums[1:])
     found = []
@@ -57,30 +56,35 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     while size * 100 >= percent * _SIZES[band]:  # the partner may be the larger of the two
         top = _SIZES[band + 1] - 1
         differing = 2 * top * (100 - percent) // (100 + percent)
-        parts = (differing + 1) * 3 // 2
+        parts = (differing + 1) * 5 // 4
         width = ((1 << 64) - 1) // parts
         cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64(width)
         at = np.concatenate(([0], np.searchsorted(shingles, cuts), [size]))
         salt = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
-        hashes = mix((sums[at[1:]] - sums[at[:-1]]) ^ mix(salt))
-        found.append(hashes[np.lexsort((hashes, -np.diff(at)))[: differing + 1]])
+        found.append((parts - differing, mix((sums[at[1:]] - sums[at[:-1]]) ^ mix(salt))))
         band += 1
-    return np.concatenate(found)
+    return found
 
 
 def _signature_rows(words: int, percent: int):
+    """Rows of a document and a band; ``band`` is 0 for the first of each document."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_groups(batches):
             sets = shingle_sets(texts, words)
-            signatures = [part_signatures(one, percent).view(np.int64) for one in sets]
-            ends = np.cumsum([0, *map(len, signatures)]).astype(np.int32)
+            found = [part_signatures(one, percent) for one in sets]
+            text = np.repeat(np.arange(len(sets)), [len(bands) for bands in found])
+            parts = [hashes.view(np.int64) for bands in found for _, hashes in bands]
+            ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("node"),
-                    pa.array([len(one) for one in sets], pa.int64()),
-                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate(signatures))),
+                    batch.column("node").take(pa.array(text)),
+                    pa.array([len(sets[k]) for k in text], pa.int64()),
+                    pa.array([k for bands in found for k in range(len(bands))], pa.int32()),
+                    pa.array([needed for bands in found for needed, _ in bands], pa.int32()),
+                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts))),
                 ],
-                ["node", "n_shingles", "signatures"],
+                ["node", "n_shingles", "band", "needed", "signatures"],
             )
 
     return rows
@@ -191,6 +195,32 @@ def _link_cells(percent: int):
     return link
 
 
+def _shared_parts(signed: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` between documents that share parts, if both share enough with others.
+
+    A document has one row for each of its many parts, so even a part that all documents share is a
+    small portion of the rows, and the running windows hold none of them back.
+    """
+    order = Window.partitionBy("part").orderBy("node")
+    first = F.first("node").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("first")
+    following = F.lead("node").over(order).alias("following")
+    rows = signed.where("node is not null").select(
+        "node", "needed", F.explode("signatures").alias("part")
+    )
+    shared = saved(
+        rows.select("*", first, following)
+        .where("first <> node or following is not null")
+        .select("node", "needed", "part"),
+        "shared-parts",
+    )
+    # T tells the bands of a document apart. Bands with one T count together, which keeps more.
+    enough = shared.groupBy("node", "needed").agg(F.count("*").alias("times"))
+    enough = enough.where("times >= needed").drop("times")
+    return shared.join(enough, ["node", "needed"]).select(
+        F.col("node").alias("a"), first.alias("b")
+    )
+
+
 def _meetings(near: DataFrame, percent: int) -> DataFrame:
     """``node``, its ``cell``, and the ``meetings`` of cells in which its set is compared.
 
@@ -242,19 +272,11 @@ def jaccard_groups(
     with a null key is returned with a null component. An empty table gives an empty result.
     """
     texts = docs.select(F.col(key).cast("long").alias("node"), "text")
-    signed = saved(
-        texts.mapInArrow(
-            _signature_rows(words, percent), "node long, n_shingles long, signatures array<long>"
-        ),
-        "signatures",
-    )
-    rows = signed.where("node is not null").select("node", F.explode("signatures").alias("part"))
-    # A document has one row for each of its many parts, so even a part that all documents share
-    # is a small portion of the rows, and the running window holds none of them back.
-    order = Window.partitionBy("part").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
-    edges = rows.select(F.col("node").alias("a"), F.first("node").over(order).alias("b"))
-    near = saved(connected_components(edges), "neighbourhoods")
-    members = saved(_meetings(near.join(signed.drop("signatures"), "node"), percent), "meetings")
+    kind = "node long, n_shingles long, band int, needed int, signatures array<long>"
+    signed = saved(texts.mapInArrow(_signature_rows(words, percent), kind), "signatures")
+    sizes = signed.where("band = 0").select("node", "n_shingles")
+    near = saved(connected_components(_shared_parts(signed)), "neighbourhoods")
+    members = saved(_meetings(near.join(sizes.distinct(), "node"), percent), "meetings")
     sets = texts.join(small_side(members, "size(meetings)"), "node").mapInArrow(
         _set_rows(words),
         "node long, cell string, meetings array<string>, shingles binary",
@@ -265,7 +287,7 @@ def jaccard_groups(
         .applyInArrow(_link_cells(percent), "a long, b long")
     )
     found = connected_components(links).select("node", F.col("component").alias("linked"))
-    return signed.join(found, "node", "left").select(
+    return sizes.join(found, "node", "left").select(
         F.col("node").alias(key), "n_shingles", F.coalesce("linked", "node").alias("component_id")
     )
 
