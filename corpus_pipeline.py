@@ -13,14 +13,15 @@ from hitflow.llm.language_id import identify_languages
 from hitflow.llm.mixing import mixed
 from hitflow.llm.near_duplicates import without_near_duplicates
 from hitflow.llm.repeated_spans import cut_repeated_spans
-from hitflow.llm.tables import saved
+from hitflow.llm.tables import free_name, saved
 from hitflow.plans.tables import load_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; those without letters or between languages go."""
-    found = identify_languages(docs, docs)
-    rejected = (F.col("language.predicted") == "und") | F.col("language.ambiguous")
+    name = free_name(docs, "language")
+    found = identify_languages(docs, docs, into=name)
+    rejected = (F.col(f"{name}.predicted") == "und") | F.col(f"{name}.ambiguous")
     return found.where(~rejected).select(docs.columns)
 
 
@@ -31,7 +32,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts without the passages of 400 bytes or more that occur again in the corpus."""
-    clean = cut_repeated_spans(docs).withColumn("text", F.col("cut.text"))
+    name = free_name(docs, "cut")
+    clean = cut_repeated_spans(docs, into=name).withColumn("text", F.col(f"{name}.text"))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

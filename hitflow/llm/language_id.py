@@ -46,9 +46,9 @@ def fit_languages(docs: DataFrame, most: int = SAMPLE) -> tuple[list[str], np.nd
     """Languages, codewords and bit weights learned from ``text`` and non-null ``lang``."""
     rows, labels = sample_features(docs, "lang", most, LETTERS)
     languages = sorted(set(labels))
+    if not languages:
+        return [], np.zeros((0, 0)), np.zeros((0, 0))
     code = codewords(len(languages))
-    if not labels:
-        return [], code, np.zeros((rows.shape[1], code.shape[1]), dtype=np.float32)
     known = np.array([languages.index(label) for label in labels])
     share = (1 / np.bincount(known)[known] / len(languages)).astype(np.float32)[:, None]
     wanted = code[known]
@@ -62,9 +62,13 @@ def fit_languages(docs: DataFrame, most: int = SAMPLE) -> tuple[list[str], np.nd
 
 
 def identify_languages(
-    docs: DataFrame, labelled: DataFrame, most: int = SAMPLE, unsure: float = 0.5
+    docs: DataFrame,
+    labelled: DataFrame,
+    most: int = SAMPLE,
+    unsure: float = 0.5,
+    into: str = "language",
 ) -> DataFrame:
-    """``docs`` and a column ``language``: predicted, score (0 to 1) and ambiguous.
+    """``docs`` and a new column ``into``: predicted, score (0 to 1) and ambiguous.
 
     labelled: doc_id, text and lang to learn from, at most ``most`` documents of each language.
     docs: any table with a ``text``; the whole text counts. The score weighs the codewords by
@@ -83,17 +87,17 @@ def identify_languages(
             found = pa.StructArray.from_arrays(
                 [pa.array(best), pa.array(score, pa.float64())], ["predicted", "score"]
             )
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "_found"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, into])
 
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(languages))
-    kind = StructType.fromDDL("_found struct<predicted: string, score: double>")
+    kind = StructType.fromDDL(f"{into} struct<predicted: string, score: double>")
     schema = StructType([*docs.schema.fields, *kind.fields])
     found = docs.mapInArrow(predict, schema) if languages else docs.withColumn(
-        "_found", F.struct(F.lit(UNDETERMINED).alias("predicted"), F.lit(0.0).alias("score"))
+        into, F.struct(F.lit(UNDETERMINED).alias("predicted"), F.lit(0.0).alias("score"))
     )
     language = F.struct(
-        F.when(known, F.col("_found.predicted")).otherwise(UNDETERMINED).alias("predicted"),
-        F.when(known, F.col("_found.score")).otherwise(0.0).alias("score"),
-        (known & (F.col("_found.score") < unsure)).alias("ambiguous"),
+        F.when(known, F.col(f"{into}.predicted")).otherwise(UNDETERMINED).alias("predicted"),
+        F.when(known, F.col(f"{into}.score")).otherwise(0.0).alias("score"),
+        (known & (F.col(f"{into}.score") < unsure)).alias("ambiguous"),
     )
-    return found.withColumn("language", language).drop("_found")
+    return found.withColumn(into, language)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitflow.llm.tables import saved, small_side
+from hitflow.llm.tables import free_name, saved, small_side
 
 #: Words are runs of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -91,21 +91,22 @@ def source_rates(
     return saved(sums.select("source", "source_size", "target", "rate", seed), "source-rates")
 
 
-def with_copies(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """``docs`` and a column ``mix``: source_size, target and copies, how often to take the row.
+def with_copies(docs: DataFrame, rates: DataFrame, into: str = "mix") -> DataFrame:
+    """``docs`` and a new column ``into``: source_size, target and copies, how often to take the row.
 
     A document is taken floor(rate) times, and once more if a hash of its doc_id and its source's
     seed falls under the fraction. Equal inputs give equal mixes.
     """
-    copies = F.floor("_rate.rate") + F.when(
-        _drawn(F.col("_rate.seed")) < F.col("_rate.rate") - F.floor("_rate.rate"), 1
+    rate = F.col(f"{into}.rate")
+    copies = F.floor(rate) + F.when(
+        _drawn(F.col(f"{into}.seed")) < rate - F.floor(rate), 1
     ).otherwise(0)
     rated = docs.join(
-        small_side(rates.select(F.struct(*rates.columns).alias("_rate"))),
-        F.col("source").eqNullSafe(F.col("_rate.source")),
+        small_side(rates.select(F.struct(*rates.columns).alias(into))),
+        F.col("source").eqNullSafe(F.col(f"{into}.source")),
     )
-    mix = F.struct("_rate.source_size", "_rate.target", copies.alias("copies"))
-    return rated.withColumn("mix", mix).drop("_rate")
+    mix = F.struct(f"{into}.source_size", f"{into}.target", copies.alias("copies"))
+    return rated.withColumn(into, mix)
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
@@ -114,6 +115,7 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
     docs: doc_id, text and source, and any other columns. Rows with one doc_id are drawn alike.
     options: weights, share and most, as in :func:`source_rates`.
     """
-    taken = with_copies(docs, source_rates(document_sizes(docs), **options))
-    again = F.explode(F.expr("sequence(1, int(mix.copies))"))
-    return taken.where("mix.copies > 0").withColumn("mix", again).select(docs.columns)
+    mix = free_name(docs, "mix")
+    taken = with_copies(docs, source_rates(document_sizes(docs), **options), mix)
+    again = F.explode(F.expr(f"sequence(1, int({mix}.copies))"))
+    return taken.where(f"{mix}.copies > 0").withColumn(mix, again).drop(mix)

@@ -52,8 +52,10 @@ def fit_grades(rated: DataFrame, most: int = SAMPLE) -> tuple[list[int], np.ndar
     return grades, model[:FEATURES], model[FEATURES:]
 
 
-def grade_documents(docs: DataFrame, rated: DataFrame, good: int, most: int = SAMPLE) -> DataFrame:
-    """``docs`` and a column ``quality``: expected (grade) and good, P(grade >= ``good``).
+def grade_documents(
+    docs: DataFrame, rated: DataFrame, good: int, most: int = SAMPLE, into: str = "quality"
+) -> DataFrame:
+    """``docs`` and a new column ``into``: expected (grade) and good, P(grade >= ``good``).
 
     rated: doc_id, text and an integer grade (null: left out), of which at most ``most``
     documents of each grade are used. The whole text counts; a null text is read as empty. With
@@ -72,7 +74,7 @@ def grade_documents(docs: DataFrame, rated: DataFrame, good: int, most: int = SA
             column = pa.StructArray.from_arrays(
                 [pa.array(value.astype(np.float64), mask=missing) for value in found], ["expected", "good"]
             )
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "quality"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, into])
 
-    kind = StructType.fromDDL("quality struct<expected: double, good: double>")
+    kind = StructType.fromDDL(f"{into} struct<expected: double, good: double>")
     return docs.mapInArrow(grade, StructType([*docs.schema.fields, *kind.fields]))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitflow.llm.polyhash import PrefixHash
-from hitflow.llm.tables import saved, small_side, text_groups
+from hitflow.llm.tables import free_name, saved, small_side, text_groups
 
 STEP = 16
 _PLACE = np.uint64((1 << 32) - 1)
@@ -246,7 +246,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes outside the spans, and the text of the whole characters among them."""
     for batch, texts in text_groups(batches):
         kept, clean = [], []
-        for spans, text in zip(batch.column("_spans").to_pylist(), texts, strict=True):
+        for spans, text in zip(batch.column(-1).to_pylist(), texts, strict=True):
             parts, at = [], 0
             for span in spans or ():
                 parts.append(text[at : span["start"]])
@@ -255,23 +255,25 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join(parts))
             clean.append("".join(part.decode(errors="ignore") for part in parts))
         cut = pa.StructArray.from_arrays(
-            [batch.column("_spans"), pa.array(kept, pa.binary()), pa.array(clean, pa.string())],
+            [batch.column(-1), pa.array(kept, pa.binary()), pa.array(clean, pa.string())],
             ["spans", "kept", "text"],
         )
-        names = [name for name in batch.schema.names if name != "_spans"]
-        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), cut], [*names, "cut"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], cut], batch.schema.names)
 
 
-def cut_repeated_spans(docs: DataFrame, key: str = "doc_id", length: int = 400) -> DataFrame:
-    """``docs`` and a column ``cut``: the repeated spans (null if none), and what is left without them.
+def cut_repeated_spans(
+    docs: DataFrame, key: str = "doc_id", length: int = 400, into: str = "cut"
+) -> DataFrame:
+    """``docs`` and a new column ``into``: the repeated spans (null if none), and what is left without them.
 
     kept has the bytes outside the spans, text the whole characters among them: a character of
     which a part is repeated goes. docs must be as in :func:`repeated_spans`; other columns are kept.
     """
     spans = saved(repeated_spans(docs, key, length), "spans")
-    spans = small_side(spans.withColumnRenamed("spans", "_spans"), "size(_spans)")
-    joined = docs.join(spans, F.col(key) == F.col("node"), "left").select(*docs.columns, "_spans")
-    kind = "cut struct<spans: array<struct<start: int, end: int>>, kept: binary, text: string>"
+    of = free_name(docs, "of")
+    spans = small_side(spans.toDF(of, into), f"size({into})")
+    joined = docs.join(spans, F.col(key) == F.col(of), "left").drop(of)
+    kind = f"{into} struct<spans: array<struct<start: int, end: int>>, kept: binary, text: string>"
     return joined.mapInArrow(
         _cut, StructType([*docs.schema.fields, *StructType.fromDDL(kind).fields])
     )

@@ -35,6 +35,13 @@ def small_side(df: DataFrame, items: str = "1", bound: int = BROADCAST_ROWS) ->
     return F.broadcast(df) if held <= bound else df
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as it takes to be no column of ``df``."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def text_groups(
     batches: Iterator[pa.RecordBatch], column: str = "text"
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:

@@ -254,8 +254,10 @@ def _inputs(hits: np.ndarray) -> np.ndarray:
     return np.column_stack([np.log1p(hits[:, 1:]), np.log1p(rate), np.ones(len(hits))]).astype(np.float32)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, most: int = SAMPLE) -> DataFrame:
-    """``docs`` and a column ``toxicity``: score (0 to 1), and its terms by kind.
+def score_toxicity(
+    docs: DataFrame, labelled: DataFrame, most: int = SAMPLE, into: str = "toxicity"
+) -> DataFrame:
+    """``docs`` and a new column ``into``: score (0 to 1), and its terms by kind.
 
     labelled: doc_id, text and toxic (0 or 1; null: left out) to learn from, at most ``most``
     documents of each class. The whole text counts. A null or empty text has no hits and the
@@ -269,7 +271,9 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, most: int = SAMPLE) ->
             hits = toxic_hits(texts, lexicon)
             values = [sigmoid(_inputs(hits) @ weights).astype(np.float64), *hits.T[1:].astype(np.int32)]
             found = pa.StructArray.from_arrays([pa.array(v) for v in values], names)
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, into])
 
-    kind = StructType.fromDDL("toxicity struct<score: double, plain: int, misspelled: int, weak: int, quoted: int>")
+    kind = StructType.fromDDL(
+        f"{into} struct<score: double, plain: int, misspelled: int, weak: int, quoted: int>"
+    )
     return docs.mapInArrow(score, StructType([*docs.schema.fields, *kind.fields]))
