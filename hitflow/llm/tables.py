@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from hitflow.session import scratch_path
 #: A table with at most this many narrow rows may be broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 1_000_000
 #: Texts are handled in groups of about this many bytes, so arrays over them stay small.
-GROUP_BYTES = 2 << 20
+GROUP_BYTES = 1 << 19
+GROUP_ROWS = 1024
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
@@ -45,14 +48,17 @@ def free_name(df: DataFrame, name: str) -> str:
 def text_groups(
     batches: Iterator[pa.RecordBatch], column: str = "text"
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of the batches with the texts as UTF-8 (null: empty), GROUP_BYTES or one text each."""
+    """Slices of the batches with their texts as UTF-8 (null: empty).
+
+    A slice has up to GROUP_BYTES or one longer text, and up to GROUP_ROWS rows.
+    """
     for batch in batches:
-        texts = [text or b"" for text in batch.column(column).cast(pa.binary()).to_pylist()]
-        start = size = 0
-        for at, text in enumerate(texts):
-            if at > start and size + len(text) > GROUP_BYTES:
-                yield batch.slice(start, at - start), texts[start:at]
-                start, size = at, 0
-            size += len(text)
-        if len(texts) > start:
-            yield batch.slice(start), texts[start:]
+        texts = batch.column(column).cast(pa.binary())
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = done = 0
+        while start < len(texts):
+            end = int(np.searchsorted(ends, done + GROUP_BYTES, side="right"))
+            end = min(max(end, start + 1), start + GROUP_ROWS)
+            count = end - start
+            yield batch.slice(start, count), [t or b"" for t in texts.slice(start, count).to_pylist()]
+            start, done = end, int(ends[end - 1])
