@@ -1,23 +1,22 @@
 """Byte-pair encoding over a table of distinct words, and decoding through the vocabulary.
 
 A tokenizer that never joins characters across white space gives a word the same ids wherever it
-stands. So Spark collects the distinct words of the corpus, each is encoded once, and a
-document's ids are its words' ids in order. The finished word table is measured: up to
-TABLE_ITEMS it goes to every task, and each document is encoded where it is read; a larger one is
-joined by shuffle to buckets of documents, each with the words of its bucket only. Both ways give
-the same ids.
+stands. So Spark counts the distinct words of the corpus, and the most frequent ones are encoded
+once, into a table of bounded size that every task shares. A document's ids are its words' ids,
+joined back by position. The words outside the table are rare, and many occur only once; they are
+encoded where they stand, once for each group of texts. No text is shuffled.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitflow.llm.mixing import WORD
@@ -25,9 +24,8 @@ from hitflow.llm.polyhash import PrefixHash
 from hitflow.llm.shingles import word_edges
 from hitflow.llm.tables import saved, text_groups
 
-#: Words and ids of a word table that goes to every task: about 150 MB.
-TABLE_ITEMS = 25_000_000
-BUCKET_BYTES = 32 << 20
+#: The most words of the table that every task shares: about 30 MB.
+TABLE_WORDS = 500_000
 _ENCODED = "doc_id long, n_tokens long, ids binary, decoded string"
 
 
@@ -63,49 +61,65 @@ def _encode_words(model: str):
             found = _tokenizer(model).encode_batch(words.to_pylist(), add_special_tokens=False)
             yield pa.RecordBatch.from_arrays(
                 [
-                    words,
                     pa.array(_hashes(words, 0).view(np.int64)),
                     pa.array(_hashes(words, 1).view(np.int64)),
                     pa.array([one.ids for one in found], pa.list_(pa.int32())),
                 ],
-                ["word", "first", "second", "ids"],
+                ["first", "second", "ids"],
             )
 
     return rows
 
 
-class WordTable:
-    """The ids of words, found by the hash of the word.
+def _encode(words: list[str], model: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in order, and the number of each word's ids."""
+    found = [one.ids for one in _tokenizer(model).encode_batch(words, add_special_tokens=False)]
+    sizes = np.array([len(ids) for ids in found], dtype=np.int64)
+    return np.array([k for ids in found for k in ids], dtype=np.int32), sizes
 
-    Of two hash functions it uses one that keeps its words apart, so no word takes another's ids.
-    """
 
-    def __init__(self, table: pa.Table):
-        for self.which, name in enumerate(("first", "second")):
-            hashes = table.column(name).to_numpy().view(np.uint64)
-            order = np.argsort(hashes)
-            self.hashes = hashes[order]
-            if not (self.hashes[1:] == self.hashes[:-1]).any():
-                break
-        else:
-            raise ValueError("both hash functions mix up words of this table")
+class WordTable:
+    """The ids of frequent words, found by two hashes of the word."""
+
+    def __init__(self, table: pa.Table, model: str):
+        self.model = model
+        first, second = (table.column(c).to_numpy().view(np.uint64) for c in ("first", "second"))
+        # Of words with the same first hash, one stays; the others count as outside the table.
+        self.first, rows = np.unique(first, return_index=True)
+        self.second = second[rows]
         ids = table.column("ids").combine_chunks()
         self.ids = ids.flatten().to_numpy()
-        sizes = pc.list_value_length(ids).to_numpy()
-        self.starts = (np.cumsum(sizes) - sizes)[order]
-        self.sizes = sizes[order]
+        sizes = pc.list_value_length(ids).to_numpy().astype(np.int64)
+        self.starts = (np.cumsum(sizes) - sizes)[rows]
+        self.sizes = sizes[rows]
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and where each text's ids end."""
         buffer, starts, ends, bounds = word_edges(texts)
-        distinct, word = np.unique(
-            PrefixHash(buffer, self.which).spans(starts, ends), return_inverse=True
+        first, second = (PrefixHash(buffer, which).spans(starts, ends) for which in (0, 1))
+        distinct, at, word = np.unique(first, return_index=True, return_inverse=True)
+        if (second[at][word] != second).any():
+            both = np.column_stack([first, second])
+            _, at, word = np.unique(both, axis=0, return_index=True, return_inverse=True)
+            distinct = first[at]
+        row = np.searchsorted(self.first, distinct)
+        known = row < len(self.first)
+        known[known] = (self.first[row[known]] == distinct[known]) & (
+            self.second[row[known]] == second[at[known]]
         )
-        row = np.searchsorted(self.hashes, distinct)[word]
-        sizes = self.sizes[row]
-        total = np.concatenate(([0], np.cumsum(sizes)))
-        place = np.repeat(self.starts[row] - total[:-1], sizes) + np.arange(total[-1])
-        return self.ids[place], total[bounds[1:]]
+        whole = buffer.tobytes()
+        rare = [whole[starts[k] : ends[k]].decode() for k in at[~known]]
+        rare_ids, rare_sizes = _encode(rare, self.model)
+
+        ids = np.concatenate([self.ids, rare_ids])
+        sizes = np.zeros(len(distinct), dtype=np.int64)
+        places = np.zeros(len(distinct), dtype=np.int64)
+        sizes[known], places[known] = self.sizes[row[known]], self.starts[row[known]]
+        sizes[~known] = rare_sizes
+        places[~known] = len(self.ids) + np.cumsum(rare_sizes) - rare_sizes
+        total = np.concatenate(([0], np.cumsum(sizes[word])))
+        place = np.repeat(places[word] - total[:-1], sizes[word]) + np.arange(total[-1])
+        return ids[place], total[bounds[1:]]
 
 
 def _encoded(
@@ -129,19 +143,28 @@ def _encoded(
         )
 
 
-def _distinct_words() -> Column:
-    return F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))))
+def word_table(docs: DataFrame, model: str, most: int = TABLE_WORDS) -> DataFrame:
+    """The most frequent words of the texts, at most ``most``, each with its ids, encoded once.
 
-
-def word_table(docs: DataFrame, model: str) -> DataFrame:
-    """Each distinct word of the texts with its ids, encoded once."""
-    words = docs.select(_distinct_words().alias("word")).distinct()
-    kind = "word string, first long, second long, ids array<int>"
-    return saved(words.mapInArrow(_encode_words(model), kind), "word-table")
+    All words are counted. Words are taken by powers of two of their count, as many whole powers
+    as fit; those that occur once are left out, since a table saves nothing for them.
+    """
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    level = F.floor(F.log2(F.count("*").cast("double"))).cast("int").alias("level")
+    counted = saved(words.groupBy("word").agg(level).where("level > 0"), "word-counts")
+    least, held = 64, 0
+    for row in counted.groupBy("level").count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        least = row.level
+    kind = "first long, second long, ids array<int>"
+    chosen = counted.where(F.col("level") >= least).select("word")
+    return saved(chosen.mapInArrow(_encode_words(model), kind), "word-table")
 
 
 def encode_decode(
-    docs: DataFrame, tokenizer_path: str | None = None, table_items: int = TABLE_ITEMS
+    docs: DataFrame, tokenizer_path: str | None = None, table_words: int = TABLE_WORDS
 ) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit) and ``decoded`` text.
 
@@ -155,37 +178,10 @@ def encode_decode(
     with open(path, encoding="utf-8") as file:
         model = file.read()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    words = word_table(docs, model)
-    items = words.agg(F.coalesce(F.sum(F.size("ids") + 4), F.lit(0))).first()[0]
-    if items <= table_items:
-        return docs.mapInArrow(_with_shared_table(words, model), _ENCODED)
-    return _encode_buckets(docs, words, model)
-
-
-def _with_shared_table(words: DataFrame, model: str) -> Callable:
-    held = words.sparkSession.sparkContext.broadcast(
-        WordTable(words.select("first", "second", "ids").toArrow())
-    )
+    table = WordTable(word_table(docs, model, table_words).toArrow(), model)
+    held = docs.sparkSession.sparkContext.broadcast(table)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _encoded(batches, held.value, model)
 
-    return rows
-
-
-def _encode_buckets(docs: DataFrame, words: DataFrame, model: str) -> DataFrame:
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text") + 100), F.lit(0))).first()[0]
-    # The text takes part in the hash, so that rows of one doc_id spread too.
-    docs = docs.withColumn(
-        "bucket", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BUCKET_BYTES + 1))
-    )
-    used = docs.select(F.col("bucket").alias("part"), _distinct_words().alias("word")).distinct()
-
-    def encode(texts: pa.Table, table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_encoded(texts.to_batches(), WordTable(table), model))
-
-    return (
-        docs.groupBy("bucket")
-        .cogroup(used.join(words, "word").drop("word").groupBy("part"))
-        .applyInArrow(encode, _ENCODED)
-    )
+    return docs.mapInArrow(rows, _ENCODED)

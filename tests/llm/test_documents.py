@@ -74,8 +74,8 @@ def test_repeated_bytes(docs, texts, length):
 def test_ids_and_text_are_the_tokenizers_own(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    for items in (25_000_000, 0):  # the word table at every task, and joined by shuffle
-        rows = encode_decode(docs, path, table_items=items).collect()
+    for most in (500_000, 40, 0):  # all repeated words in the table, a part of them, none
+        rows = encode_decode(docs, path, table_words=most).collect()
         assert len(rows) == len(texts)
         for row in rows:
             ids = tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
