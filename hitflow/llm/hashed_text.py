@@ -50,6 +50,15 @@ def labelled_sample(docs: DataFrame, label: str, most: int) -> DataFrame:
     return saved(chosen.drop("_rank"), "labelled-sample")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """doc_id, text and label of a :func:`labelled_sample` of ``labels``, a table without texts.
+
+    The sample is bounded, so it goes to the documents and no text is shuffled.
+    """
+    chosen = F.broadcast(labelled_sample(labels, label, most))
+    return saved(docs.select("doc_id", "text").join(chosen, "doc_id"), "labelled-texts")
+
+
 def sample_features(
     docs: DataFrame, label: str, most: int, seen_as: np.ndarray
 ) -> tuple[np.ndarray, list]:

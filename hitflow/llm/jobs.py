@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitflow.llm import quality, toxicity
 from hitflow.llm.bpe import encode_decode
 from hitflow.llm.fingerprints import compare_with_edits
-from hitflow.llm.hashed_text import hash_remainder
+from hitflow.llm.hashed_text import hash_remainder, labelled_texts
 from hitflow.llm.language_id import identify_languages
 from hitflow.llm.mixing import document_sizes, source_rates, with_copies
 from hitflow.llm.near_duplicates import jaccard_groups
@@ -79,7 +80,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = load_table(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = hash_remainder("doc_id", 5) == 0
-    found = score_toxicity(docs, docs.join(labels.where(~held_out), "doc_id"))
+    labelled = labelled_texts(docs, labels.where(~held_out), "toxic", toxicity.SAMPLE)
+    found = score_toxicity(docs, labelled)
     score = F.col("toxicity.score")
     return found.select(
         "doc_id",
@@ -113,7 +115,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = load_table(spark, data_dir, "labels")
     grade = (F.col("quality") + 1 - F.col("toxic")).cast("int")
     held_out = hash_remainder("doc_id", 5) == 0
-    rated = docs.join(labels.where(~held_out).select("doc_id", grade.alias("grade")), "doc_id")
+    grades = labels.where(~held_out).select("doc_id", grade.alias("grade"))
+    rated = labelled_texts(docs, grades, "grade", quality.SAMPLE)
     return grade_documents(docs, rated, good=2).select(
         "doc_id",
         held_out.alias("held_out"),
