@@ -36,6 +36,8 @@ from hitflow.llm.shingles import shingle_sets
 from hitflow.llm.tables import saved, small_side, text_groups
 
 CHUNK = 1024
+#: Sets of up to this many shingles are compared by single shingles, larger ones by parts.
+SINGLE = 256
 _SIZES = [1]
 while _SIZES[-1] < 1 << 40:
     _SIZES.append(max(_SIZES[-1] + 1, _SIZES[-1] * 8 // 5))
@@ -44,7 +46,9 @@ while _SIZES[-1] < 1 << 40:
 def part_signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
     """For each band of sizes that holds partners of this set: T, and the hashes of its parts.
 
-    Of the P parts of a band, a set of Jaccard percent or more agrees in T = P - d at least.
+    T is how many of its filled parts a set of Jaccard percent or more has too. Small sets, and
+    all sets where percent is low, have each shingle as a part, so T is at least 1. In larger sets
+    the filled parts outnumber the shingles that may differ by far.
     """
     size = len(shingles)
     if not size:
@@ -55,13 +59,20 @@ def part_signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, np.nd
     band = bisect_right(_SIZES, size) - 1
     while size * 100 >= percent * _SIZES[band]:  # the partner may be the larger of the two
         top = _SIZES[band + 1] - 1
-        differing = 2 * top * (100 - percent) // (100 + percent)
-        parts = (differing + 1) * 5 // 4
-        width = ((1 << 64) - 1) // parts
-        cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64(width)
-        at = np.concatenate(([0], np.searchsorted(shingles, cuts), [size]))
-        salt = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
-        found.append((parts - differing, mix((sums[at[1:]] - sums[at[:-1]]) ^ mix(salt))))
+        if top <= SINGLE or percent < 75:
+            salt = mix(np.full(1, band << 40, dtype=np.uint64))
+            found.append((-(-percent * size // 100), mix(shingles ^ salt)))
+        else:
+            partner = min(top, size * 100 // percent)
+            differing = (size + partner) * (100 - percent) // (100 + percent)
+            parts = top * 8 * (100 - percent) // (5 * percent) + 1
+            width = ((1 << 64) - 1) // parts
+            cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64(width)
+            at = np.concatenate(([0], np.searchsorted(shingles, cuts), [size]))
+            filled = np.flatnonzero(at[1:] > at[:-1])
+            salt = filled.astype(np.uint64) + np.uint64(band << 40)
+            hashes = mix((sums[at[filled + 1]] - sums[at[filled]]) ^ mix(salt))
+            found.append((len(filled) - differing, hashes))
         band += 1
     return found
 
