@@ -54,6 +54,12 @@ OTHER_NAMES = frozenset(
     "notice notices pager pagination popup promo promotion recommended related replies reply search "
     "share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Elements that are text of an article, so none of them, nor what is in them, holds a whole one.
+TEXT_BLOCKS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre table caption thead tbody tfoot tr td th "
+    "figure figcaption address details summary".split()
+)
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 #: These hold a title inside an article and a site's name outside.
 HEADERS = frozenset({"header", "masthead"})
 
@@ -163,24 +169,40 @@ def _path_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _tag(step: str) -> str:
+    return step.split(".", 1)[0]
+
+
+def _shared_steps(one: list[str], other: list[str]) -> list[str]:
+    return one[: next((k for k, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))]
+
+
 def main_root(paths: list[dict]) -> str:
     """The path of the element that holds the article, by the text under each path.
 
-    That is the article or main element with most text if there is one, else the innermost
-    element with nine tenths of all text.
+    That is the article or main element with most text if there is one. Else it is the innermost
+    container that has nine tenths of all text and the headings of the highest level.
     """
     under: dict[str, int] = defaultdict(int)
     marked = any(row["article"] for row in paths)
+    headings: dict[str, list[list[str]]] = defaultdict(list)
     for row in paths:
         if row["article"] == marked:
             steps = row["path"].split("/")
-            for size in range(1, len(steps) + 1):
+            block = next((k for k, step in enumerate(steps) if _tag(step) in TEXT_BLOCKS), len(steps))
+            for size in range(1, (len(steps) if marked else block) + 1):
                 under["/".join(steps[:size])] += row["chars"]
+            if block < len(steps) and _tag(steps[block]) in HEADINGS:
+                headings[_tag(steps[block])].append(steps[:block])
     if marked:
-        found = {p: c for p, c in under.items() if re.split(r"[./]", p.rsplit("/", 1)[-1])[0] in ("article", "main")}
+        found = {p: c for p, c in under.items() if _tag(p.rsplit("/", 1)[-1]) in ("article", "main")}
         return min(found, key=lambda path: (-found[path], len(path), path))
     most = max(under.values(), default=0)
-    return max((p for p, c in under.items() if 10 * c >= 9 * most), key=lambda p: (p.count("/"), p), default="")
+    root = max((p for p, c in under.items() if 10 * c >= 9 * most), key=lambda p: (p.count("/"), p), default="")
+    steps = root.split("/")
+    for holder in headings[min(headings)] if headings else []:
+        steps = _shared_steps(steps, holder)
+    return "/".join(steps)
 
 
 def wrappers(pages: DataFrame) -> DataFrame:

@@ -83,6 +83,25 @@ def test_main_text(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+LONG = "Rain fell on the hills all night and the river rose. " * 12
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class=post><h1>Title</h1><p>{0}<p>{0}<ul><li>Item</ul><blockquote>Said</blockquote></div>",
+        "<div class=post><div class=top><h1>Title</h1></div><div class=text><p>{0}<p>{0}"
+        "<ul><li>Item</ul><blockquote>Said</blockquote></div></div>",
+    ],
+)
+def test_blocks_beside_long_paragraphs(spark, page):
+    rows = [(k, f"http://a.example/{k}", page.format(f"{k} {LONG}")) for k in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for row in extract_text(pages).collect():
+        text = f"{row.page_id} {LONG}".strip()
+        assert row.text.split("\n") == ["Title", text, text, "Item", "Said"]
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(1500, 24))
