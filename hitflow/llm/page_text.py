@@ -60,31 +60,72 @@ TEXT_BLOCKS = frozenset(
     "figure figcaption address details summary".split()
 )
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+#: Before one of the words above, these tell of a page's layout or state: no-sidebar, has-comments.
+STATES = frozenset("no not non with without has have hide show".split())
 #: These hold a title inside an article and a site's name outside.
 HEADERS = frozenset({"header", "masthead"})
 
 
 class _Element:
-    """An open element: its path, and whether its text belongs to something other than the article."""
+    """An element of a page: its path, and whether its text belongs to something other than the article.
 
-    __slots__ = ("tag", "path", "other", "article")
+    named: only its name says that it is something other, which doesn't hold for one with most text.
+    held: the letters in it, without those of elements that are no article by their kind.
+    """
+
+    __slots__ = ("tag", "path", "parent", "other", "named", "article", "held", "titled")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         names = " ".join(one or two or three for one, two, three in _NAMES.findall(attributes))
         words = [word.lower() for word in _WORD.findall(names)]
         self.tag = tag
+        self.parent = parent
         self.article = tag in ("article", "main") or bool(parent and parent.article)
-        self.other = (
-            bool(parent and parent.other)
-            or tag in OTHER_ELEMENTS
-            or not OTHER_NAMES.isdisjoint(words)
-            or (not self.article and (tag in HEADERS or not HEADERS.isdisjoint(words)))
-            or bool(_HIDDEN.search(attributes))
+        self.other = tag in OTHER_ELEMENTS or bool(_HIDDEN.search(attributes))
+        self.named = tag not in ("html", "body", "main", "article") and (
+            _names_other(names, words, OTHER_NAMES)
+            or (not self.article and (tag in HEADERS or _names_other(names, words, HEADERS)))
         )
+        self.held = 0
+        self.titled = False
         step = ".".join([tag, *words])
         self.path = f"{parent.path}/{step}" if parent else step
 
 
+def _names_other(names: str, words: list[str], listed: frozenset[str]) -> bool:
+    """Whether a name has a listed word that doesn't just tell of a state."""
+    if listed.isdisjoint(words):
+        return False
+    for name in names.split():
+        parts = [word.lower() for word in _WORD.findall(name)]
+        if not listed.isdisjoint(parts) and STATES.isdisjoint(parts):
+            return True
+    return False
+
+
+def _settle(elements: list[_Element]) -> None:
+    """Set ``other`` for all elements, given in page order, once the text in each is known.
+
+    An element whose name is that of something other is still part of the article if it has most
+    of the page's text and its main heading, or nearly all text.
+    """
+    for one in reversed(elements):
+        if one.parent and not one.other:
+            one.parent.held += one.held
+    total = elements[0].held
+    if any(one.named and 2 * one.held > total for one in elements):
+        titles = [one for one in elements if one.tag in HEADINGS and one.held and not one.other]
+        title = min(titles, key=lambda one: one.tag, default=None)
+        while title:
+            title.titled = True
+            title = title.parent
+    for one in elements:
+        if one.named and not (2 * one.held > total and (one.titled or 10 * one.held >= 9 * total)):
+            one.other = True
+        if one.parent and one.parent.other:
+            one.other = True
+
+
 def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
     """The blocks of text in page order: path, whether it is something other, in an article, text.
 
@@ -92,21 +133,23 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
     end tag closes what is open inside its element. A tag cut off by the end of the page is dropped.
     """
     stack = [_Element("html", "", None)]
-    parts: list[str] = []
+    elements = [stack[0]]
+    found: list[tuple[_Element, list[tuple[_Element, str]]]] = []
+    parts: list[tuple[_Element, str]] = []
     at = 0
 
-    def flush() -> Iterator[tuple[str, bool, bool, str]]:
-        text = " ".join(html.unescape("".join(parts)).split())
-        parts.clear()
-        if text:
-            inner = next((one for one in reversed(stack) if one.tag not in INLINE), stack[0])
-            yield inner.path, inner.other, inner.article, text
+    def flush() -> None:
+        nonlocal parts
+        if parts:
+            found.append((next((one for one in reversed(stack) if one.tag not in INLINE), stack[0]), parts))
+            parts = []
 
     while at < len(page):
         token = _TOKEN.search(page, at)
         text = page[at : token.start() if token else len(page)]
-        if text and (not stack[-1].other or stack[-1].tag not in INLINE):
-            parts.append(text)
+        if text:
+            parts.append((stack[-1], text))
+            stack[-1].held += len(text.strip())
         if not token:
             break
         at = token.end()
@@ -114,9 +157,9 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
         if not tag:
             continue
         if tag == "br":
-            parts.append(" ")
+            parts.append((stack[0], " "))
         if tag not in INLINE:
-            yield from flush()
+            flush()
         if end:
             if any(one.tag == tag for one in stack[1:]):
                 while stack.pop().tag != tag:
@@ -135,7 +178,15 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
                         pass
             if len(stack) < DEPTH:
                 stack.append(_Element(tag, token[3], stack[-1]))
-    yield from flush()
+                elements.append(stack[-1])
+    flush()
+    _settle(elements)
+    for inner, pieces in found:
+        # Inside a line, something other is left out of the block around it.
+        kept = (text for one, text in pieces if not one.other or one.tag not in INLINE or inner.other)
+        text = " ".join(html.unescape("".join(kept)).split())
+        if text:
+            yield inner.path, inner.other, inner.article, text
 
 
 def _path_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

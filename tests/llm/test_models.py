@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hitflow.llm import jobs
 from hitflow.llm.language_id import codewords, identify_languages
 from hitflow.llm.nearest import nearest_vectors
-from hitflow.llm.page_text import extract_text
+from hitflow.llm.page_text import extract_text, main_text
 from hitflow.llm.quality import grade_documents
 from hitflow.llm.toxicity import MISSPELLED, PLAIN, QUOTED, Lexicon, score_toxicity, toxic_hits
 from hitflow.plans.tables import load_table
@@ -102,6 +102,22 @@ def test_blocks_beside_long_paragraphs(spark, page):
         assert row.text.split("\n") == ["Title", text, text, "Item", "Said"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="no-sidebar"><article><h1>Title</h1><p>{0}</article>',
+        '<body class="sidebar"><article><h1>Title</h1><p>{0}</article>',
+        '<div class="with-sidebar"><article><h1>Title</h1><p>{0}</article></div>',
+        '<article class="has-comments"><h1>Title</h1><p>{0}</article>',
+        '<main class="comments-open"><h1>Title</h1><p>{0}</main>',
+        '<div class="sidebar-layout"><h1>Title</h1><p>{0}<div class="sidebar">More</div></div>',
+        '<div class="post"><h1>Title</h1><p>{0}</div><div class="comments"><p>{0}<p>{0}</div>',
+    ],
+)
+def test_names_of_outer_elements(page):
+    assert main_text(page.format(LONG), None) == f"Title\n{LONG.strip()}"
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(1500, 24))
