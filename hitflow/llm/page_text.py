@@ -3,13 +3,14 @@
 A wrapper is the pattern that the pages of a host share: a tree of elements in which each one is
 fixed, optional or repeated, and its text fixed or a slot that every page fills anew. It has no
 alternatives (it is union-free), so elements align by their path of tags and classes. That makes the
-inference a sum: each page adds its paths, and Spark merges them by host, without any task
-seeing all pages of a large host. The wrapper tells which part of its pages is the article; each page
-is then read by it, without what is marked as something else.
+inference a sum: each page adds its paths and texts, and Spark merges them by host, without any task
+seeing all pages of a large host. The wrapper tells which part of its pages is the article and which
+text in it is fixed; each page is then read by it, without what is marked as something else.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import defaultdict
@@ -30,6 +31,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
 
+#: Text is fixed only if this many pages have it.
+FIXED_PAGES = 3
 #: Elements nested deeper than this count as content of the last one, as in browsers.
 DEPTH = 512
 #: Elements without an end tag.
@@ -126,8 +129,8 @@ def _settle(elements: list[_Element]) -> None:
             one.other = True
 
 
-def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
-    """The blocks of text in page order: path, whether it is something other, in an article, text.
+def blocks(page: str) -> Iterator[tuple[_Element, str]]:
+    """The blocks of text in page order, each with the element that holds it.
 
     Unclosed and misplaced tags are read as browsers do: a block ends an open paragraph, and an
     end tag closes what is open inside its element. A tag cut off by the end of the page is dropped.
@@ -186,38 +189,47 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
         kept = (text for one, text in pieces if not one.other or one.tag not in INLINE or inner.other)
         text = " ".join(html.unescape("".join(kept)).split())
         if text:
-            yield inner.path, inner.other, inner.article, text
+            yield inner, text
+
+
+def _text_key(path: str, text: str) -> int:
+    """A hash of a text and its place, the same in every process."""
+    digest = hashlib.blake2b(f"{path}\n{text}".encode(errors="replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
+
+
+def page_paths(found: list[tuple[_Element, str]]) -> dict[tuple[str, bool], list[int]]:
+    """For each path with text, and whether it is in an article: letters of its own, and elements."""
+    sums: dict[tuple[str, bool], list[int]] = defaultdict(lambda: [0, 0])
+    seen = set()
+    for inner, text in found:
+        sums[inner.path, inner.article][0] += len(text)
+        one: _Element | None = inner
+        while one and one not in seen:
+            seen.add(one)
+            sums[one.path, one.article][1] += 1
+            one = one.parent
+    return sums
 
 
 def _path_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The paths of each page outside of other parts, summed over the rows of a group."""
+    """The paths and texts of each page outside of other parts, summed over the rows of a group."""
+    names = ["host", "path", "article", "text", "chars", "times", "pages"]
+    kinds = [pa.string(), pa.string(), pa.bool_(), *[pa.int64()] * 4]
     for batch, pages in text_groups(batches, "html"):
         sums: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
         for host, page in zip(batch.column("host").to_pylist(), pages, strict=True):
-            seen = set()
-            for path, other, article, text in blocks(page.decode(errors="replace")):
-                if not other:
-                    held = sums[host, path, article]
-                    held[0] += len(text)
-                    held[1] += 1
-                    held[2] += path not in seen
-                    seen.add(path)
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"host": h, "path": p, "article": a, "chars": c, "times": n, "pages": k}
-                for (h, p, a), (c, n, k) in sums.items()
-            ],
-            pa.schema(
-                [
-                    ("host", pa.string()),
-                    ("path", pa.string()),
-                    ("article", pa.bool_()),
-                    ("chars", pa.int64()),
-                    ("times", pa.int64()),
-                    ("pages", pa.int64()),
-                ]
-            ),
-        )
+            found = [(one, text) for one, text in blocks(page.decode(errors="replace")) if not one.other]
+            for (path, article), (chars, times) in page_paths(found).items():
+                held = sums[host, path, article, None]
+                held[0] += chars
+                held[1] += times
+                held[2] += 1
+            for path, article, text in {(o.path, o.article, _text_key(o.path, t)) for o, t in found}:
+                sums[host, path, article, text][2] += 1
+        columns = zip(*((*key, *held) for key, held in sums.items())) if sums else [[]] * len(names)
+        arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays(arrays, names)
 
 
 def _tag(step: str) -> str:
@@ -232,7 +244,8 @@ def main_root(paths: list[dict]) -> str:
     """The path of the element that holds the article, by the text under each path.
 
     That is the article or main element with most text if there is one. Else it is the innermost
-    container that has nine tenths of all text and the headings of the highest level.
+    container that has nine tenths of all text and the headings of the highest level, and that
+    pages don't repeat.
     """
     under: dict[str, int] = defaultdict(int)
     marked = any(row["article"] for row in paths)
@@ -253,24 +266,43 @@ def main_root(paths: list[dict]) -> str:
     steps = root.split("/")
     for holder in headings[min(headings)] if headings else []:
         steps = _shared_steps(steps, holder)
-    return "/".join(steps)
+    repeated = {row["path"] for row in paths if 10 * row["times"] > 11 * row["pages"]}
+    single = next((k for k in range(len(steps)) if "/".join(steps[: k + 1]) in repeated), len(steps))
+    return "/".join(steps[:single])
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``paths``: the elements that hold text on the pages of each host.
+    """``host``, ``paths`` and ``fixed``: the elements that hold text on the pages of each host.
 
     pages: host and html. Each path tells whether it lies in an article, how much text it holds, how often
     it occurs and on how many pages: more often than pages means repeated, on fewer pages than
-    others means optional.
+    others means optional. A text is fixed if nine tenths of the pages with its path have it there;
+    other text fills slots.
     """
-    kind = "host string, path string, article boolean, chars long, times long, pages long"
+    kind = "host string, path string, article boolean, text long, chars long, times long, pages long"
     sums = (F.sum(name).alias(name) for name in ("chars", "times", "pages"))
-    return (
+    place = ["host", "path", "article"]
+    found = saved(
         pages.mapInArrow(_path_rows, kind)
-        .groupBy("host", "path", "article")
+        .groupBy(*place, "text")
         .agg(*sums)
+        .where((F.col("text").isNull()) | (F.col("pages") >= FIXED_PAGES)),
+        "page-paths",
+    )
+    paths = found.where("text is null")
+    everyone = small_side(paths.select(*place, F.col("pages").alias("all_pages")))
+    fixed = (
+        found.where("text is not null")
+        .join(everyone, place)
+        .where("10 * pages >= 9 * all_pages")
+        .select("host", "text")
+    )
+    one = F.struct("path", "article", "chars", "times", "pages").alias("one")
+    return (
+        paths.select("host", one)
+        .unionByName(fixed, allowMissingColumns=True)
         .groupBy("host")
-        .agg(F.collect_list(F.struct("path", "article", "chars", "times", "pages")).alias("paths"))
+        .agg(F.collect_list("one").alias("paths"), F.collect_list("text").alias("fixed"))
     )
 
 
@@ -278,24 +310,38 @@ def _root_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         roots = [main_root(paths) for paths in batch.column("paths").to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("host"), pa.array(roots, pa.string())], ["site", "root"]
+            [batch.column("host"), pa.array(roots, pa.string()), batch.column("fixed")],
+            ["site", "root", "fixed"],
         )
 
 
-def main_text(page: str, root: str | None) -> str:
-    """The article's blocks, one on each line. A page that lacks ``root`` is its own wrapper."""
-    found = [(path, article, text) for path, other, article, text in blocks(page) if not other]
-    chosen = [text for path, _, text in found if root and f"{path}/".startswith(f"{root}/")]
+def main_text(page: str, root: str | None, fixed: frozenset[int] = frozenset()) -> str:
+    """The article's blocks, one on each line. A page that lacks ``root`` is its own wrapper.
+
+    ``fixed`` text is left out, unless it is half of the article or more: then the pages are copies.
+    """
+    found = [(one, text) for one, text in blocks(page) if not one.other]
+    chosen = [(one, text) for one, text in found if root and f"{one.path}/".startswith(f"{root}/")]
     if not chosen and found:
-        own = main_root([{"path": p, "article": a, "chars": len(t)} for p, a, t in found])
-        chosen = [text for path, _, text in found if f"{path}/".startswith(f"{own}/")]
-    return "\n".join(chosen)
+        own = main_root(
+            [
+                {"path": path, "article": article, "chars": chars, "times": times, "pages": 1}
+                for (path, article), (chars, times) in page_paths(found).items()
+            ]
+        )
+        chosen = [(one, text) for one, text in found if f"{one.path}/".startswith(f"{own}/")]
+    texts = [text for _, text in chosen]
+    if fixed:
+        slots = [text for one, text in chosen if _text_key(one.path, text) not in fixed]
+        if 2 * sum(map(len, slots)) > sum(map(len, texts)):
+            texts = slots
+    return "\n".join(texts)
 
 
 def _text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, pages in text_groups(batches, "html"):
-        roots = batch.column("root").to_pylist()
-        texts = [main_text(p.decode(errors="replace"), r) for p, r in zip(pages, roots, strict=True)]
+        wrapped = zip(pages, batch.column("root").to_pylist(), batch.column("fixed").to_pylist(), strict=True)
+        texts = [main_text(p.decode(errors="replace"), r, frozenset(f or ())) for p, r, f in wrapped]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
             ["page_id", "url", "text"],
@@ -306,17 +352,20 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of each page; other columns are ignored.
 
     The text is that of the article: character references decoded, white space within a
-    block as one space, one block on each line. It is empty for a null or empty page and for one
-    without such text. Pages without a url, or with one that names no host, share one wrapper.
+    block as one space, one block on each line. Text that the pages of a host share in one place is left
+    out. It is empty for a null or empty page and for one without such text. Pages without a
+    url, or with one that names no host, share one wrapper.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     roots = saved(
-        wrappers(pages.select("host", "html")).mapInArrow(_root_rows, "site string, root string"),
+        wrappers(pages.select("host", "html")).mapInArrow(
+            _root_rows, "site string, root string, fixed array<long>"
+        ),
         "wrappers",
     )
     return (
-        pages.join(small_side(roots), F.col("host") == F.col("site"), "left")
-        .select("page_id", "url", "html", "root")
+        pages.join(small_side(roots, "1 + size(fixed)"), F.col("host") == F.col("site"), "left")
+        .select("page_id", "url", "html", "root", "fixed")
         .mapInArrow(_text_rows, "page_id long, url string, text string")
     )

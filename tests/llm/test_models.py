@@ -89,17 +89,19 @@ LONG = "Rain fell on the hills all night and the river rose. " * 12
 @pytest.mark.parametrize(
     "page",
     [
-        "<div class=post><h1>Title</h1><p>{0}<p>{0}<ul><li>Item</ul><blockquote>Said</blockquote></div>",
-        "<div class=post><div class=top><h1>Title</h1></div><div class=text><p>{0}<p>{0}"
-        "<ul><li>Item</ul><blockquote>Said</blockquote></div></div>",
+        "<div class=post><h1>Title {1}</h1><p>{0}<p>{0}<ul><li>Item {1}</ul>"
+        "<blockquote>Said {1}</blockquote></div>",
+        "<div class=post><div class=top><h1>Title {1}</h1></div><div class=text><p>{0}<p>{0}"
+        "<ul><li>Item {1}</ul><blockquote>Said {1}</blockquote></div></div>",
     ],
 )
 def test_blocks_beside_long_paragraphs(spark, page):
-    rows = [(k, f"http://a.example/{k}", page.format(f"{k} {LONG}")) for k in range(3)]
+    rows = [(k, f"http://a.example/{k}", page.format(f"{k} {LONG}", k)) for k in range(3)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     for row in extract_text(pages).collect():
-        text = f"{row.page_id} {LONG}".strip()
-        assert row.text.split("\n") == ["Title", text, text, "Item", "Said"]
+        k = row.page_id
+        text = f"{k} {LONG}".strip()
+        assert row.text.split("\n") == [f"Title {k}", text, text, f"Item {k}", f"Said {k}"]
 
 
 @pytest.mark.parametrize(
@@ -118,6 +120,21 @@ def test_names_of_outer_elements(page):
     assert main_text(page.format(LONG), None) == f"Title\n{LONG.strip()}"
 
 
+def test_fixed_text_of_a_host(spark):
+    page = "<article><h1>Title {0}</h1><p>Our readers like us.<p>{0} {1}<p>Write to the editor.</article>"
+    rows = [(k, f"http://a.example/{k}", page.format(k, LONG)) for k in range(4)]
+    rows += [(k, f"http://copies.example/{k}", page.format(4, LONG)) for k in range(4, 8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {row.page_id: row.text.split("\n") for row in extract_text(pages).collect()}
+    assert all(found[k] == [f"Title {k}", f"{k} {LONG}".strip()] for k in range(4))
+    assert all(len(found[k]) == 4 for k in range(4, 8))
+
+
+def test_repeated_containers_are_no_root():
+    page = "<div class=post><div class=part>{0}</div><ul><li>Item</ul><div class=part>{0}</div></div>"
+    assert main_text(page.format(LONG), None).split("\n") == [LONG.strip(), "Item", LONG.strip()]
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(1500, 24))
