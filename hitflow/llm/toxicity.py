@@ -54,19 +54,21 @@ class Lexicon:
         self.trie: dict = {}
         self.clean = clean
         self.known: dict[str, int] = {}
-        ends = set()
+        self.starts = np.zeros(1 << 24, dtype=bool)
+        self.near_starts = np.zeros(1 << 16, dtype=bool)
+        self.near_ends = np.zeros(1 << 16, dtype=bool)
         for term in terms:
             node = self.trie
             for letter in term.rstrip("*"):
                 node = node.setdefault(letter, {})
             node["stem" if term.endswith("*") else "word"] = WEAK if term in weak else PLAIN
             word = term.rstrip("*").encode()
-            ends.add(word[:3])
-            if len(term) >= FUZZY_LENGTH and not term.endswith("*"):
-                # One edit leaves one half of a term as it is.
-                ends.add(word[-3:])
-        self.starts = np.zeros(1 << 24, dtype=bool)
-        self.starts[[int.from_bytes(end, "big") for end in ends if len(end) == 3]] = True
+            if len(word) >= 3:
+                self.starts[int.from_bytes(word[:3], "big")] = True
+            if len(term) >= FUZZY_LENGTH and not term.endswith("*") and term not in weak:
+                # In five letters or more, one edit or swap leaves the first two or the last two.
+                self.near_starts[int.from_bytes(word[:2], "big")] = True
+                self.near_ends[int.from_bytes(word[-2:], "big")] = True
 
     def match(self, word: str) -> int:
         """PLAIN, WEAK or MISSPELLED for a term, 0 for another word."""
@@ -127,11 +129,12 @@ def toxic_hits(texts: list[bytes], lexicon: Lexicon) -> np.ndarray:
     starts, ends = edges[0::2], edges[1::2]
     wide = buffer.astype(np.int32)
     codes = (wide[:-2] << 16) + (wide[1:-1] << 8) + wide[2:]
-    first, last = codes[starts], codes[np.maximum(ends - 3, 0)]
+    first, last = codes[starts], codes[np.maximum(ends - 2, 0)]
     text_starts = np.cumsum([0, *(len(text) + 3 for text in plain)])
     hits = np.zeros((len(texts), 5), dtype=np.float32)
     hits[:, 0] = np.diff(np.searchsorted(starts, text_starts))
-    maybe = (ends - starts >= 3) & (lexicon.starts[first] | lexicon.starts[last])
+    near = lexicon.near_starts[first >> 8] | lexicon.near_ends[last >> 8]
+    maybe = (ends - starts >= 3) & (lexicon.starts[first] | (near & (ends - starts >= FUZZY_LENGTH - 1)))
     starts, ends = starts[maybe], ends[maybe]
     owners = np.searchsorted(text_starts, starts, side="right") - 1
     whole = buffer.tobytes()

@@ -48,6 +48,16 @@ def test_misspelled_and_quoted_terms():
     assert not hits[4:, 1:].any()
 
 
+@pytest.mark.parametrize("term", ["idiot", "stupid", "crétin"])
+def test_every_single_edit_is_found(term):
+    cuts = [(term[:k], term[k:]) for k in range(len(term) + 1)]
+    forms = {a + b[1:] for a, b in cuts if b} | {a + b[1] + b[0] + b[2:] for a, b in cuts if len(b) > 1}
+    forms |= {a + new + b for a, b in cuts for new in "x1é"} | {a + new + b[1:] for a, b in cuts if b for new in "x1é"}
+    forms = sorted(forms - {term})
+    hits = toxic_hits([form.encode() for form in forms], Lexicon([term]))
+    assert [form for form, found in zip(forms, hits[:, MISSPELLED], strict=True) if found != 1] == []
+
+
 def test_quality_held_out(spark, medium_dir):
     found = jobs.document_quality(spark, medium_dir).where("held_out")
     rows = found.join(load_table(spark, medium_dir, "labels"), "doc_id").collect()
