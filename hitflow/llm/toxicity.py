@@ -214,6 +214,13 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
         found[row.term].add(row.doc_id)
     kept = _chosen_terms(found, least)
     weak = frozenset(term for term in kept if clean_uses[term] > texts.clean / 500)
+    # Only whole words are matched with an edit, so those that a stem stands for are terms too.
+    stems = [(term,) for term in kept if term.endswith("*") and term not in weak]
+    if stems:
+        uses = by_word.where("toxic > clean").select("word", F.explode(forms(F.col("word"))).alias("term"))
+        stems = F.broadcast(sample.sparkSession.createDataFrame(stems, "term string"))
+        whole = uses.join(stems, "term").select("word").distinct().collect()
+        kept += sorted({row.word for row in whole} - set(kept))
     lexicon = Lexicon(kept, weak)
 
     def misspelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

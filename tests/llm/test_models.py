@@ -11,7 +11,15 @@ from hitflow.llm.language_id import codewords, identify_languages
 from hitflow.llm.nearest import nearest_vectors
 from hitflow.llm.page_text import extract_text, main_text
 from hitflow.llm.quality import grade_documents
-from hitflow.llm.toxicity import MISSPELLED, PLAIN, QUOTED, Lexicon, score_toxicity, toxic_hits
+from hitflow.llm.toxicity import (
+    MISSPELLED,
+    PLAIN,
+    QUOTED,
+    Lexicon,
+    learn_lexicon,
+    score_toxicity,
+    toxic_hits,
+)
 from hitflow.plans.tables import load_table
 
 
@@ -58,6 +66,16 @@ def test_every_single_edit_is_found(term):
     assert [form for form, found in zip(forms, hits[:, MISSPELLED], strict=True) if found != 1] == []
 
 
+def test_misspelled_forms_of_a_learned_stem(spark):
+    # Made up for the test: the insults only serve to learn a stem from its forms.
+    words = ["idiot", "idiots", "idiotic"]
+    rows = [(k, f"you are {words[k % 3]} today", 1) for k in range(90)]
+    rows += [(k, "you are welcome today", 0) for k in range(90, 180)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert lexicon.match("idiotically") == PLAIN
+    assert [lexicon.match(word) for word in ("id1ot", "idoits", "iidiotic", "welcome")] == [MISSPELLED] * 3 + [0]
+
+
 def test_quality_held_out(spark, medium_dir):
     found = jobs.document_quality(spark, medium_dir).where("held_out")
     rows = found.join(load_table(spark, medium_dir, "labels"), "doc_id").collect()
