@@ -69,8 +69,8 @@ def hit_fingerprint_col() -> F.Column:
 def redelivered_hits(hits: DataFrame) -> DataFrame:
     """Rows of redelivery files, with whether a first delivery of the same hit is present.
 
-    Only first deliveries with a hit time that was delivered again can match; the others are left
-    out before anything is computed for them. Rows are matched by a fingerprint of their twelve hit columns, so the originals move
+    Only first deliveries with a hit time that was delivered again can match (NULL equal to NULL); the
+    others are left out before anything is computed for them. Rows are matched by a fingerprint of their twelve hit columns, so the originals move
     through the shuffle as 32-byte fingerprints, reduced to distinct values in each task
     first, rather than as whole rows. The redelivery rows keep only the columns reported.
     """
@@ -78,12 +78,12 @@ def redelivered_hits(hits: DataFrame) -> DataFrame:
     redo = hits.where(is_redo_col()).select(
         "hit_time_gmt", "feed_file", "received_at", "pagename", fingerprint.alias("_fp")
     )
-    times = hits.where(is_redo_col()).select("hit_time_gmt").distinct()
+    times = hits.where(is_redo_col()).select(F.col("hit_time_gmt").alias("_time")).distinct()
     if times.count() <= BROADCAST_TIMES:
         times = F.broadcast(times)
     originals = (
         hits.where(~is_redo_col())
-        .join(times, "hit_time_gmt", "left_semi")
+        .join(times, F.col("hit_time_gmt").eqNullSafe(F.col("_time")), "left_semi")
         .select(fingerprint.alias("_fp"))
         .distinct()
         .withColumn("_found", F.lit(True))

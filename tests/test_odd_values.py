@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hitflow.functions.extract import engine_col
 from hitflow.operators.attribution import attributed_orders
+from hitflow.operators.quality import REDO_SUFFIX, redelivered_hits
 from hitflow.operators.totals import revenue_rollup
 from hitflow.schema import HIT_COLUMNS
 from hitflow.sources import feed
@@ -35,6 +36,23 @@ def test_hit_time_in_microseconds_lands_without_a_date(spark, workdir):
     assert times == {1772643900, 1772643900000000}
 
 
+def test_redelivered_hit_without_a_time_finds_its_original(spark):
+    columns = ", ".join(f"{name} string" for name in HIT_COLUMNS[1:])
+    rows = [
+        (time, *[page] * 11, file, None)
+        for time, page, file in [
+            (None, "a", "1.tsv"),
+            (None, "a", f"1{REDO_SUFFIX}"),
+            (None, "b", f"1{REDO_SUFFIX}"),
+            (5, "c", "1.tsv"),
+            (5, "c", f"1{REDO_SUFFIX}"),
+        ]
+    ]
+    kind = f"hit_time_gmt long, {columns}, feed_file string, received_at timestamp"
+    found = redelivered_hits(spark.createDataFrame(rows, kind)).collect()
+    assert {row.pagename: row.original_found for row in found} == {"a": True, "b": False, "c": True}
+
+
 def test_quoted_header_binds(spark):
     lines = feed_file(spark, [f'"{name}"' for name in HIT_COLUMNS], [f"v{k}" for k in range(12)])
     row = feed.scan_hits_tsv(lines).first()
