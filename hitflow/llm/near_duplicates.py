@@ -306,8 +306,17 @@ def jaccard_groups(
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that link, directly or over others, to a smaller doc_id.
 
-    Rows that share a doc_id count as one document, and all of them stay or go.
+    Rows that share a doc_id count as one document, and all of them stay or go. Of rows that share
+    both doc_id and text, one stays.
     """
     groups = jaccard_groups(docs, "doc_id", words, percent)
     others = saved(groups.where("component_id < doc_id").select("doc_id").distinct(), "copies")
-    return docs.join(small_side(others), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(small_side(others), "doc_id", "left_anti").select(docs.columns)
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("times"))
+    again = saved(ids.where("times > 1").select(F.col("doc_id").alias("again")), "repeated-ids")
+    if again.isEmpty():
+        return kept
+    # Only rows whose doc_id occurs again are compared, so other texts are not shuffled.
+    again, same = small_side(again), F.col("doc_id").eqNullSafe(F.col("again"))
+    once = kept.join(again, same, "left_anti")
+    return once.unionByName(kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from hitflow.llm.tables import saved
 
@@ -20,6 +22,18 @@ def test_stages_keep_clean_documents(spark, docs, workdir):
     assert tokens.count() == found.count() > 0
 
 
+def test_repeated_rows_keep_one_text(spark, docs, workdir):
+    found = docs.unionByName(docs.where("doc_id in (4, 13)"))
+    unnamed = docs.where("doc_id = 15").withColumn("doc_id", F.lit(None).cast("long"))
+    unnamed = unnamed.withColumn("text", F.lit(" ".join(map(str, range(500)))))
+    found = found.unionByName(unnamed).unionByName(unnamed)
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        found = saved(stage(spark, found, workdir), "stage")
+    texts = [(row.doc_id, row.text) for row in found.where("doc_id is null or doc_id in (4, 13)").collect()]
+    given = [(row.doc_id, row.text) for row in docs.where("doc_id in (4, 13)").collect()]
+    assert sorted(texts, key=str) == sorted([*given, (None, unnamed.first().text)], key=str)
+
+
 def test_run_writes_every_stage(spark, small_dir):
     tokens = corpus_pipeline.run(spark, small_dir)
     assert tokens.columns == ["doc_id", "n_tokens", "ids"] and tokens.count() > 0
