@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import os
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitflow.llm import quality, toxicity
 from hitflow.llm.bpe import encode_decode
+from hitflow.llm.decontamination import find_leaks
 from hitflow.llm.fingerprints import compare_with_edits
 from hitflow.llm.hashed_text import hash_remainder, labelled_texts
 from hitflow.llm.language_id import identify_languages
+from hitflow.llm.manifest import folded, merkle_proofs, row_digest, siblings
 from hitflow.llm.mixing import document_sizes, source_rates, with_copies
 from hitflow.llm.near_duplicates import jaccard_groups
 from hitflow.llm.nearest import nearest_vectors
 from hitflow.llm.page_text import extract_text
 from hitflow.llm.quality import grade_documents
 from hitflow.llm.repeated_spans import cut_repeated_spans
+from hitflow.llm.token_alignment import align_tokens, with_pair_counts
 from hitflow.llm.toxicity import score_toxicity
 from hitflow.plans.tables import load_table
 
@@ -136,3 +142,68 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings found for every twentieth one, searched among all."""
     vectors = load_table(spark, data_dir, "embeddings")
     return nearest_vectors(vectors, F.col("vec_id") % 20 == 0, most=20)
+
+
+def token_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers cover each document, with corpus-wide pair counts."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(
+        load_table(spark, data_dir, "documents"),
+        os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"),
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_pair_counts(aligned.withColumn("groups", digest)).select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.col("groups").alias("groups_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that each document repeats ten words or more of."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_leaks(docs, load_table(spark, data_dir, "benchmark"), words=10)
+    return found.select(
+        "doc_id",
+        "leak.n_words",
+        "leak.n_hit",
+        F.size("leak.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("leak.items", ","), 256).alias("items_sha256"),
+        (F.col("leak.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's proof in the manifest of all, and whether its row still agrees with it.
+
+    For every fifth document, the row that is checked was tampered with: its text is in lower case.
+    """
+    docs = load_table(spark, data_dir, "documents")
+    tampered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    rows = docs.select(
+        "doc_id",
+        "source",
+        row_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+        F.when(
+            hash_remainder("doc_id", 5) == 0,
+            row_digest("doc_id", "source", "lang", "n_chars", tampered),
+        ).alias("tampered"),
+    )
+    found = merkle_proofs(rows).withColumn(
+        "folded_root", folded(F.coalesce("tampered", "leaf"), F.col("proof.path"))
+    )
+    return found.select(
+        "doc_id",
+        "leaf",
+        "proof.subroot",
+        "proof.root",
+        F.sha2(siblings(F.col("proof.path")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("proof.root")).alias("verified"),
+    )
