@@ -52,7 +52,8 @@ def siblings(path: Column) -> Column:
 def _positions(rows: DataFrame, order: list[str]) -> DataFrame:
     """Add ``position`` (from 0) and ``total`` in each ``tree``, without sorting a tree in one task."""
     index = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    rows = rows.withColumn("_row", F.monotonically_increasing_id())  # parts repeated rows
+    # Saved before the ranges are sampled, so that leaves are hashed once. _row parts repeated rows.
+    rows = saved(rows.withColumn("_row", F.monotonically_increasing_id()), "nodes")
     rows = rows.repartitionByRange("tree", *order, "_row").sortWithinPartitions("tree", *order, "_row")
     rows = saved(
         rows.drop("_row").withColumns({"_part": F.spark_partition_id(), "_index": index}), "ordered"
