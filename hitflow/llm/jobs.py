@@ -149,7 +149,7 @@ def token_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
     aligned = align_tokens(
         load_table(spark, data_dir, "documents"),
-        os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "byte_bpe_50k.tiktoken"),
         os.path.join(folder, "piece_bpe_32k.model"),
     )
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")

@@ -13,9 +13,10 @@ Texts are encoded once. What a document keeps for the corpus-wide counts is its
 
 from __future__ import annotations
 
-import os
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 
 from hitflow.llm.tables import saved, small_side, text_groups
 
+#: How a text is split before byte-level merges: the public pattern of that kind of vocabulary.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Steps of the merge in one piece.
 PIECE = 256
 _LAST = np.iinfo(np.int64).max
@@ -34,16 +37,6 @@ _ALIGNED = (
 )
 
 
-def _byte_characters() -> dict[str, int]:
-    """The characters that stand for bytes in byte-level vocabularies.
-
-    Visible Latin-1 characters stand for themselves; the other bytes, in order, for U+0100 onwards.
-    """
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = (b for b in range(256) if b not in visible)
-    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
-
-
 class Vocabulary:
     """The bytes of each token, and its id as text with the mark that follows it in a group."""
 
@@ -55,29 +48,26 @@ class Vocabulary:
     def ends(self, ids: np.ndarray) -> np.ndarray:
         return np.cumsum(self.sizes[ids])
 
-    def joined(self, ids: np.ndarray) -> memoryview:
+    def joined(self, ids: np.ndarray) -> bytes:
         """The bytes of all tokens in order."""
         data = self.tokens.take(pa.array(ids)).buffers()[2]
-        return memoryview(data or b"")[: int(self.sizes[ids].sum())]
+        return data.to_pybytes()[: int(self.sizes[ids].sum())] if data else b""
 
 
 @cache
 def byte_level(path: str):
-    """A byte-level tokenizer of the tokenizers library: its vocabulary, and a function that encodes."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    value = _byte_characters()
-    names = [tokenizer.id_to_token(k) or "" for k in range(tokenizer.get_vocab_size())]
-    tokens = [bytes(value.get(c, 0) for c in name) for name in names]
+    """A byte-level tokenizer from its file of token ranks: its vocabulary, and a function that encodes."""
+    import tiktoken
+
+    with open(path, "rb") as file:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    tokenizer = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
 
     def encode(texts: list[str]) -> list[list[int]]:
-        spaced = [" " + text for text in texts]
-        return [one.ids for one in tokenizer.encode_batch_fast(spaced, add_special_tokens=False)]
+        return [tokenizer.encode_ordinary(" " + text) for text in texts]
 
     return Vocabulary(tokens, ",", "|"), encode
 
@@ -150,7 +140,7 @@ def _encoded(texts: list[bytes], coder) -> tuple[np.ndarray, np.ndarray, np.ndar
     vocabulary, encode = coder
     found = encode([text.decode() for text in texts])
     counts = np.array([len(ids) for ids in found], dtype=np.int64)
-    ids = np.fromiter((k for one in found for k in one), dtype=np.int64, count=counts.sum())
+    ids = np.fromiter(chain.from_iterable(found), dtype=np.int64, count=counts.sum())
     joined, ends = vocabulary.joined(ids), np.append(0, vocabulary.ends(ids))
     last = np.cumsum(counts)
     spelled = zip(ends[last - counts].tolist(), ends[last].tolist(), texts, strict=True)
@@ -191,10 +181,11 @@ def _align_texts(texts: list[bytes], coder_a, coder_b) -> dict[str, pa.Array]:
     }
 
 
-def align_tokens(docs: DataFrame, byte_level_path: str, sentence_piece_path: str) -> DataFrame:
+def align_tokens(docs: DataFrame, ranks_path: str, sentence_piece_path: str) -> DataFrame:
     """The tokens of each text by a byte-level tokenizer (a) and a SentencePiece model (b), aligned.
 
-    docs: doc_id and text; other columns are ignored, repeated rows stay. Returned: doc_id; n_a and n_b,
+    docs: doc_id and text; other columns are ignored, repeated rows stay. ranks_path: a .tiktoken file of
+    base64 tokens and their ranks, which are the ids. Returned: doc_id; n_a and n_b,
     the tokens; n_groups; groups, as ids in text order (``1,2|3;4|5,6``: tokens 1 and 2 of a cover
     what token 3 of b does); and links, each distinct pair of tokens that end together with how often
     they do in this text. Special tokens are not used. A text that is null or empty, or that one
@@ -202,7 +193,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, sentence_piece_path: str
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coders = byte_level(byte_level_path), sentence_pieces(sentence_piece_path)
+        coders = byte_level(ranks_path), sentence_pieces(sentence_piece_path)
         for batch, texts in text_groups(batches):
             found = _align_texts(texts, *coders)
             yield pa.RecordBatch.from_arrays(

@@ -16,7 +16,7 @@ from hitflow.llm.token_alignment import align_tokens, common_ends, with_pair_cou
 
 def paths() -> tuple[str, str]:
     folder = os.environ["TOKENIZER_DIR"]
-    return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    return os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model")
 
 
 @pytest.mark.parametrize("piece", [1, 3, 64, 10_000])
@@ -32,17 +32,21 @@ def test_pieces_find_all_common_values(piece, sizes):
 
 def groups_by_hand(text: str) -> list[tuple[list[int], list[int]]]:
     """Ids of both tokenizers between the characters where both cut; for texts in ASCII."""
-    byte_level, pieces = Tokenizer.from_file(paths()[0]), SentencePieceProcessor(model_file=paths()[1])
+    same = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    byte_level, pieces = Tokenizer.from_file(same), SentencePieceProcessor(model_file=paths()[1])
     byte_level.encode_special_tokens = True
     found = byte_level.encode(" " + text, add_special_tokens=False)
     a = dict(zip((end for _, end in found.offsets), found.ids, strict=True))
     ids = pieces.encode(text)
     sizes = [1 if pieces.is_byte(k) else len(pieces.id_to_piece(k)) for k in ids]
     b = dict(zip(np.cumsum(sizes).tolist(), ids, strict=True))
-    groups, last = [], 0
-    for end in sorted(a.keys() & b.keys()):
-        groups.append(tuple([ids[k] for k in sorted(ids) if last < k <= end] for ids in (a, b)))
-        last = end
+    groups, open_group = [], ([], [])
+    for end in sorted(a.keys() | b.keys()):
+        for ids, known in zip(open_group, (a, b), strict=True):
+            ids += [known[end]] if end in known else []
+        if end in a and end in b:
+            groups.append(open_group)
+            open_group = ([], [])
     return groups
 
 
