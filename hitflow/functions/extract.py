@@ -103,5 +103,9 @@ def revenue_col(product_list: str | Column = "product_list") -> Column:
 
 
 def lower_key(c: str | Column) -> Column:
-    """Locale-independent lower-casing used for the grouping keys."""
-    return F.lower(_col(c))
+    """Lower-casing for the grouping keys, the same whatever the locale of the JVM.
+
+    Plain text is lower-cased by the JVM's locale, where Turkish turns I into a dotless i. Text with the
+    UNICODE collation follows the root locale.
+    """
+    return F.collate(F.lower(F.collate(_col(c), "UNICODE")), "UTF8_BINARY")

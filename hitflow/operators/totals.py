@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hitflow.functions.dates import utc_day_col
 from hitflow.functions.extract import (
+    amount_value,
     engine_col,
     keyword_col,
     lower_key,
@@ -24,6 +25,7 @@ from hitflow.functions.extract import (
     revenue_col,
 )
 from hitflow.operators.attribution import (
+    attributed_with_raw,
     classify_orders,
     outcome_col,
     with_order_fields,
@@ -212,6 +214,50 @@ def top_keywords_per_engine(
     )
 
 
+def search_product_revenue(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
+    """Items and revenue of attributed orders per engine, keyword and product name as written.
+
+    An order's item counts each time it is listed; amounts are not multiplied by the quantity.
+    """
+    orders = attributed_with_raw(hits, own_site=own_site)
+    items = orders.select(*KEYS, F.explode(F.split("product_list", ",")).alias("_item"))
+    fields = items.select(*KEYS, F.split("_item", ";").alias("_fields"))
+    return (
+        fields.groupBy(*KEYS, F.get("_fields", F.lit(1)).alias("product"))
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.sum(amount_value(F.get("_fields", F.lit(3)))).cast("bigint").alias("revenue"),
+        )
+    )
+
+
+def revised_reports(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
+    """Each UTC day's revenue per engine and keyword, as first published and with late hits.
+
+    The first report of a day holds the orders that arrived before the day was over:
+    ``published_revenue``, NULL for a pair that it lacks. ``late_orders`` came after it, and
+    ``revised_revenue`` counts all. Hits outside the years 1 to 9999 are left out.
+    """
+    day = utc_day_col("hit_time_gmt").alias("day")
+    day_end = (F.floor(F.col("hit_time_gmt") / 86400) + 1) * 86400
+    in_time = F.coalesce(F.unix_seconds("received_at") < day_end, F.lit(False))
+    return (
+        keyed_orders(hits, own_site=own_site)
+        .groupBy(day, *KEYS)
+        .agg(
+            F.sum(F.when(in_time, if_attributed(F.col("revenue")))).cast("bigint").alias("published_revenue"),
+            F.sum(if_attributed(F.col("revenue"))).cast("bigint").alias("revised_revenue"),
+            F.count_if(is_attributed() & ~in_time).alias("late_orders"),
+        )
+        .where(F.col("revised_revenue").isNotNull() & F.year("day").between(1, 9999))
+    )
+
+
+def late_report_revisions(reports: DataFrame) -> DataFrame:
+    """The lines of :func:`revised_reports` that late orders add or change."""
+    return reports.where(~F.col("published_revenue").eqNullSafe(F.col("revised_revenue")))
+
+
 def revenue_rollup(hits: DataFrame, own_site: str = OWN_SITE) -> DataFrame:
     """Keyword rows, a subtotal per engine and a grand total, labelled by level.
 

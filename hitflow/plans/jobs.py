@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from hitflow.functions.extract import engine_col, keyword_col, product_amounts_col, query_term_col
 from hitflow.functions.extract import revenue_col
-from hitflow.operators import attribution, quality, report, totals
+from hitflow.operators import attribution, quality, report, totals, visits
 from hitflow.plans import keyword_performance
-from hitflow.plans.tables import feed_lines, feed_objects, web_hits
+from hitflow.plans.tables import feed_lines, feed_objects, load_table, web_hits
 from hitflow.session import scratch_path
 from hitflow.sources import feed, report_files
 
@@ -162,6 +162,18 @@ def keyword_revenue_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFr
     return totals.keyword_revenue_by_arrival_day(web_hits(spark, data_dir))
 
 
+def search_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.search_product_revenue(web_hits(spark, data_dir))
+
+
+def last_search_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.last_search_revenue(web_hits(spark, data_dir))
+
+
+def search_visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.search_visit_funnel(web_hits(spark, data_dir))
+
+
 # Report --------------------------------------------------------------------------------------
 
 
@@ -209,6 +221,19 @@ def read_published_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_files.read_published_report(spark, path)
 
 
+def late_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the rerun of each day that late hits change; return the lines that differ."""
+    reports = scratch_path(spark, "revised_reports")
+    totals.revised_reports(web_hits(spark, data_dir)).write.parquet(reports)
+    reports = spark.read.parquet(reports)
+    revisions = totals.late_report_revisions(reports)
+    changed = reports.join(revisions.select("day").distinct(), "day", "left_semi")
+    report_files.publish_daily_reports(
+        changed.withColumn("revenue", F.col("revised_revenue")), scratch_path(spark, "published")
+    )
+    return revisions
+
+
 # Feed files ----------------------------------------------------------------------------------
 
 
@@ -237,6 +262,13 @@ def hits_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.ingested_hits(spark, table)
 
 
+def feed_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the list of lost lines to a new folder; return each file's counts."""
+    lines, landed = feed_lines(spark, data_dir), load_table(spark, data_dir, "landed_hits")
+    feed.lost_lines(lines, landed).write.parquet(scratch_path(spark, "lost_lines"))
+    return feed.reconcile_files(lines, landed)
+
+
 def union_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributed orders of every '.tsv' file, each read by its own header, all rows kept."""
     lines = feed_lines(spark, data_dir).where(feed.is_input_key("feed_file"))

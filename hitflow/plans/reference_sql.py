@@ -1,7 +1,7 @@
 """Reference SQL for DuckDB that states, apart from Spark, what the jobs return.
 
-Each constant is one statement over the views ``web_hits``, ``feed_lines`` and
-``feed_objects`` (the landed tables under their own names) and returns the columns of the job
+Each constant is one statement over the views ``web_hits``, ``feed_lines``, ``feed_objects`` and
+``landed_hits`` (the landed tables under their own names) and returns the columns of the job
 it is named after. Tests run the Spark job and the statement on the same small tables and
 compare the rows. The approximate jobs (distinct keywords, revenue quantiles) have no entry:
 their results are estimates, checked against exact values with a tolerance instead.
@@ -268,6 +268,102 @@ FROM attributed
 GROUP BY ALL
 """
 
+SEARCH_PRODUCT_REVENUE_SQL = f"""
+WITH {_ORDERS_CTE.strip()},
+items AS (
+    SELECT search_engine_domain, search_keyword,
+           string_split(unnest(string_split(product_list, ',')), ';') AS fields
+    FROM attributed
+)
+SELECT search_engine_domain, search_keyword, fields[2] AS product, count(*) AS items,
+       CAST(sum({_amount('fields[4]')}) AS BIGINT) AS revenue
+FROM items
+GROUP BY ALL
+"""
+
+# Hits with the search they come from (NULL unless an engine other than the shop and a keyword).
+_SEARCHES_CTE = f"""
+hits AS (
+    SELECT ip, user_agent, hit_time_gmt, event_list, pagename,
+           CASE WHEN pagename = 'Order Complete' THEN {_revenue('product_list')} END AS revenue,
+           CASE WHEN {_engine('referrer')} <> 'myshop' AND {_keyword('referrer')} IS NOT NULL
+                THEN {{'engine': {_lower(_engine('referrer'))}, 'keyword': {_lower(_keyword('referrer'))}}}
+           END AS search
+    FROM web_hits
+)"""
+
+LAST_SEARCH_REVENUE_SQL = f"""
+WITH {_SEARCHES_CTE.strip()},
+seconds AS (
+    SELECT ip, user_agent, hit_time_gmt, min(search) AS latest
+    FROM hits
+    WHERE search IS NOT NULL AND ip IS NOT NULL AND user_agent IS NOT NULL
+    GROUP BY ALL
+),
+credited AS (
+    SELECT coalesce(h.search, s.latest) AS search, h.revenue,
+           CASE WHEN h.search IS NOT NULL THEN h.revenue END AS direct
+    FROM (SELECT * FROM hits WHERE revenue IS NOT NULL) h
+    ASOF LEFT JOIN seconds s
+    ON h.ip = s.ip AND h.user_agent = s.user_agent AND h.hit_time_gmt >= s.hit_time_gmt
+)
+SELECT search.engine AS search_engine_domain, search.keyword AS search_keyword, count(*) AS orders,
+       CAST(sum(revenue) AS BIGINT) AS revenue, CAST(coalesce(sum(direct), 0) AS BIGINT) AS direct_revenue
+FROM credited
+WHERE search IS NOT NULL
+GROUP BY ALL
+"""
+
+SEARCH_VISIT_FUNNEL_SQL = f"""
+WITH {_SEARCHES_CTE.strip()},
+timed AS (
+    SELECT *, hit_time_gmt - lag(hit_time_gmt) OVER (PARTITION BY ip, user_agent ORDER BY hit_time_gmt)
+              AS pause
+    FROM hits
+    WHERE ip IS NOT NULL AND user_agent IS NOT NULL
+),
+numbered AS (
+    SELECT *, sum(CASE WHEN pause IS NULL OR pause > 1800 THEN 1 ELSE 0 END) OVER (
+        PARTITION BY ip, user_agent ORDER BY hit_time_gmt RANGE UNBOUNDED PRECEDING) AS visit
+    FROM timed
+),
+visits AS (
+    SELECT ip, user_agent, visit,
+           (SELECT min(search) FROM numbered f WHERE f.ip = n.ip AND f.user_agent = n.user_agent
+            AND f.visit = n.visit AND f.hit_time_gmt = min(n.hit_time_gmt)) AS search,
+           bool_or(list_contains(string_split(event_list, ','), '2')) AS product,
+           bool_or(list_contains(string_split(event_list, ','), '12')) AS cart,
+           bool_or(list_contains(string_split(event_list, ','), '11')) AS checkout,
+           bool_or(pagename = 'Order Complete') AS ordered
+    FROM numbered n
+    GROUP BY ip, user_agent, visit
+)
+SELECT search.engine AS search_engine_domain, search.keyword AS search_keyword, count(*) AS visits,
+       count(*) FILTER (WHERE product) AS product_visits, count(*) FILTER (WHERE cart) AS cart_visits,
+       count(*) FILTER (WHERE checkout) AS checkout_visits, count(*) FILTER (WHERE ordered) AS order_visits
+FROM visits
+WHERE search IS NOT NULL
+GROUP BY ALL
+"""
+
+LATE_REPORT_REVISIONS_SQL = f"""
+WITH {_ORDERS_CTE.strip()},
+timed AS (
+    SELECT *, {_utc_day('hit_time_gmt')} AS day,
+           epoch(received_at) < (floor(hit_time_gmt / 86400) + 1) * 86400 AS in_time
+    FROM attributed
+),
+reports AS (
+    SELECT day, search_engine_domain, search_keyword,
+           CAST(sum(revenue) FILTER (WHERE in_time) AS BIGINT) AS published_revenue,
+           CAST(sum(revenue) AS BIGINT) AS revised_revenue,
+           count(*) FILTER (WHERE NOT in_time) AS late_orders
+    FROM timed
+    GROUP BY ALL
+)
+SELECT * FROM reports WHERE published_revenue IS DISTINCT FROM revised_revenue
+"""
+
 KEYWORD_ORDERS_AND_REVENUE_SQL = f"""
 WITH {_ORDERS_CTE.strip()}
 SELECT search_engine_domain, search_keyword, count(*) AS orders,
@@ -495,6 +591,27 @@ FROM checked
 WHERE reason IS NULL
 """
 
+FEED_FILE_RECONCILIATION_SQL = f"""
+WITH {_BOUND_CTE.strip().replace("WHERE ends_with(feed_file, '.tsv')", "")},
+landed AS (SELECT feed_file, line_no, count(*) AS times FROM landed_hits GROUP BY ALL),
+lines AS (
+    SELECT feed_file, line_no, true AS data, reason IS NOT NULL AS bad FROM checked
+    UNION ALL SELECT feed_file, line_no, false, false FROM feed_lines WHERE line_no = 1
+),
+met AS (
+    SELECT feed_file, line_no, coalesce(data, false) AS data, coalesce(bad, false) AS bad,
+           coalesce(data AND NOT bad, false) AS good, coalesce(times, 0) AS times
+    FROM lines FULL JOIN landed USING (feed_file, line_no)
+)
+SELECT feed_file, count(*) FILTER (WHERE data) AS data_lines, count(*) FILTER (WHERE bad) AS bad_lines,
+       CAST(sum(times) AS BIGINT) AS landed_rows,
+       count(*) FILTER (WHERE good AND times = 0) AS lost_lines,
+       CAST(coalesce(sum(times - 1) FILTER (WHERE good AND times > 0), 0) AS BIGINT) AS repeated_rows,
+       CAST(coalesce(sum(times) FILTER (WHERE NOT good), 0) AS BIGINT) AS stray_rows
+FROM met
+GROUP BY feed_file
+"""
+
 FEED_FILE_SUMMARY_SQL = f"""
 WITH per_file AS (
     SELECT feed_file,

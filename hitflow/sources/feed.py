@@ -41,6 +41,10 @@ class NoInputError(RuntimeError):
     """No object at the feed location qualifies as hit input."""
 
 
+class HiddenInputError(RuntimeError):
+    """Files at the feed location are input by their suffix, but have names that readers skip."""
+
+
 def is_input_key(key: str | Column) -> Column:
     """Whether an object key names hit input: it ends in '.tsv', case-sensitive."""
     return (F.col(key) if isinstance(key, str) else key).endswith(INPUT_SUFFIX)
@@ -84,11 +88,30 @@ def list_feed_objects(spark: SparkSession, location: str) -> DataFrame:
 def key_under(location: str, path: Column) -> Column:
     """Object key of a file path relative to ``location`` (scheme and prefix removed)."""
     root = location.rstrip("/").split("://")[-1] + "/"
-    return F.substring_index(path, root, -1)
+    at = F.locate(root, path)  # the first one: a key may hold the location's path again
+    return F.when(at > 0, F.substr(path, at + len(root))).otherwise(path)
+
+
+def require_visible(spark: SparkSession, location: str, suffix: str = INPUT_SUFFIX) -> None:
+    """Raise :class:`HiddenInputError` if Spark's readers would pass over an input file.
+
+    They skip files and folders whose names start with ``_`` or ``.``, without a word.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    above = len(fs.makeQualified(root).toUri().getPath().rstrip("/"))
+    files, hidden = fs.listFiles(root, True), []
+    while files.hasNext():
+        key = files.next().getPath().toUri().getPath()[above:].lstrip("/")
+        if key.endswith(suffix) and any(name[:1] in ("_", ".") for name in key.split("/")):
+            hidden.append(key)
+    if hidden:
+        raise HiddenInputError(f"{len(hidden)} input files have hidden names: {sorted(hidden)[:10]}")
 
 
 def read_feed_location(spark: SparkSession, location: str) -> DataFrame:
     """Lines of every '.tsv' file under a feed location: feed_file (key under it), line_no, line."""
+    require_visible(spark, location)
     lines = read_text_lines(spark, location, glob=INPUT_GLOB)
     return lines.select(
         key_under(location, F.col("file_path")).alias("feed_file"), "line_no", "line"
@@ -285,3 +308,45 @@ def feed_file_summary(lines: DataFrame) -> DataFrame:
         "data_lines",
         "bad_lines",
     )
+
+
+def lost_lines(lines: DataFrame, landed: DataFrame) -> DataFrame:
+    """Good data lines of the delivered files that no landed row came from: feed_file, line_no, line."""
+    good = classify_lines(lines).where(F.col("reason").isNull())
+    return good.select("feed_file", "line_no", "line").join(
+        landed.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti"
+    )
+
+
+def reconcile_files(lines: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per feed_file of either table: its data lines against the rows that landed from them.
+
+    Both sides are counted by file and line number in one aggregation, so no file is one group.
+    ``stray_rows`` landed from no good data line: from a header, a bad line or an unknown one.
+    """
+    judged = classify_lines(lines).select(
+        "feed_file",
+        "line_no",
+        F.lit(1).alias("data"),
+        F.col("reason").isNotNull().cast("int").alias("bad"),
+        F.lit(0).alias("landed"),
+    )
+    none = [F.lit(0).alias("data"), F.lit(0).alias("bad")]
+    headers = lines.where(F.col("line_no") == 1).select("feed_file", "line_no", *none, F.lit(0).alias("landed"))
+    rows = landed.select("feed_file", "line_no", *none, F.lit(1).alias("landed"))
+    counted = judged.unionByName(headers).unionByName(rows).groupBy("feed_file", "line_no").agg(
+        F.max("data").alias("data"), F.max("bad").alias("bad"), F.sum("landed").alias("landed")
+    )
+    good = (F.col("data") == 1) & (F.col("bad") == 0)
+
+    def total(value: Column, name: str) -> Column:
+        return F.sum(value).cast("bigint").alias(name)
+
+    return counted.groupBy("feed_file").agg(
+        total(F.col("data"), "data_lines"),
+        total(F.col("bad"), "bad_lines"),
+        total(F.col("landed"), "landed_rows"),
+        F.count_if(good & (F.col("landed") == 0)).alias("lost_lines"),
+        total(F.when(good & (F.col("landed") > 1), F.col("landed") - 1).otherwise(0), "repeated_rows"),
+        total(F.when(good, 0).otherwise(F.col("landed")), "stray_rows"),
+    )

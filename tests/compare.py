@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-VIEWS = ("web_hits", "feed_lines", "feed_objects")
+VIEWS = ("web_hits", "feed_lines", "feed_objects", "landed_hits")
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -56,6 +56,11 @@ CASES = [
     (jobs.hits_ingest, ref.HITS_INGEST_SQL),
     (jobs.union_inputs, ref.UNION_INPUTS_SQL),
     (jobs.search_keyword_performance, ref.SEARCH_KEYWORD_PERFORMANCE_SQL),
+    (jobs.search_product_revenue, ref.SEARCH_PRODUCT_REVENUE_SQL),
+    (jobs.last_search_revenue, ref.LAST_SEARCH_REVENUE_SQL),
+    (jobs.search_visit_funnel, ref.SEARCH_VISIT_FUNNEL_SQL),
+    (jobs.late_report_revisions, ref.LATE_REPORT_REVISIONS_SQL),
+    (jobs.feed_file_reconciliation, ref.FEED_FILE_RECONCILIATION_SQL),
     (jobs.keyword_revenue_upsert, ref.KEYWORD_REVENUE_UPSERT_SQL),
 ]
 
