@@ -1,29 +1,30 @@
 """Exact Jaccard join of documents on word shingles, and the groups its links form.
 
-Every pair of documents at or over the threshold is found, in three steps.
-
-1. *Signatures.* Two sets of at most ``top`` shingles that reach the threshold differ in at most
-   ``d`` shingles. So if the hash range is cut into more than d parts, a linked pair agrees in
-   whole parts. A document that shares fewer of its parts with others than a link takes is done. The
-   others are joined to the smallest document of each part they share, which keeps the edges
-   as many as the rows.
-2. *Neighbourhoods.* The connected components of these edges hold all links. Large ones are cut into
-   cells by size and hash, and cells that may hold linked documents meet in a task of their
-   own, so no neighbourhood has to fit one task.
-3. *T-occurrence search* in each task (DivideSkip): a query needs T of its shingles in a partner.
+Every pair of documents at or over the threshold is found, in four steps.
+
+1. *Copies.* Of documents with the same shingle set, one goes on and the others link to it.
+2. *Prefixes.* A set that links to one of n shingles has percent of them in common with it. So, in any
+   order that all sets share, a little more than the rest of each set must meet too: two linked sets
+   share a known number of the shingles with the least hashes. Only this prefix of each set is
+   shuffled, and a document that shares fewer of its prefix with others than a link takes is done.
+   The others are joined to the smallest document of each shingle they share, which keeps the
+   edges as many as the rows. The connected components of these edges hold all links.
+3. *Meetings.* Large components are cut into cells by size and hash, and cells that may hold linked
+   documents meet in a task of their own, so no component has to fit one task.
+4. *T-occurrence search* in each task (DivideSkip): a query needs T of its shingles in a partner.
    Its longest inverted lists are set aside, the short ones are merged by counting, and what
    reaches the lower count is probed in the long lists by binary search. A candidate that
    is connected to the query already is not probed again.
 
-Work grows with the signatures, and within one neighbourhood of m documents with m squared over
+Work grows with the prefixes, and within one neighbourhood of m documents with m squared over
 CHUNK in the worst case, where most of its documents share text but do not link.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,71 +32,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitflow.llm.components import connected_components
-from hitflow.llm.polyhash import mix
 from hitflow.llm.shingles import shingle_sets
 from hitflow.llm.tables import saved, small_side, text_groups
 
+#: About how many documents are compared in one task.
 CHUNK = 1024
-#: Sets of up to this many shingles are compared by single shingles, larger ones by parts.
-SINGLE = 256
-_SIZES = [1]
-while _SIZES[-1] < 1 << 40:
-    _SIZES.append(max(_SIZES[-1] + 1, _SIZES[-1] * 8 // 5))
 
 
-def part_signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
-    """For each band of sizes that holds partners of this set: T, and the hashes of its parts.
+def prefix_size(size: int, percent: int) -> tuple[int, int]:
+    """How many of a set's least shingles it is known by, and how many of them any linked set has too.
 
-    T is how many of its filled parts a set of Jaccard percent or more has too. Small sets, and
-    all sets where percent is low, have each shingle as a part, so T is at least 1. In larger sets
-    the filled parts outnumber the shingles that may differ by far.
+    A linked set misses at most size - ceil(percent * size) of the shingles. A prefix longer than that by
+    k holds k shared ones at least; for two sets, the smaller k counts. A larger k makes longer
+    prefixes, but tells sets apart that share a passage only.
     """
-    size = len(shingles)
-    if not size:
-        return [(0, np.zeros(0, dtype=np.uint64))]
-    sums = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum(mix(shingles), out=sums[1:])
-    found = []
-    band = bisect_right(_SIZES, size) - 1
-    while size * 100 >= percent * _SIZES[band]:  # the partner may be the larger of the two
-        top = _SIZES[band + 1] - 1
-        if top <= SINGLE or percent < 75:
-            salt = mix(np.full(1, band << 40, dtype=np.uint64))
-            found.append((-(-percent * size // 100), mix(shingles ^ salt)))
-        else:
-            partner = min(top, size * 100 // percent)
-            differing = (size + partner) * (100 - percent) // (100 + percent)
-            parts = top * 8 * (100 - percent) // (5 * percent) + 1
-            width = ((1 << 64) - 1) // parts
-            cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64(width)
-            at = np.concatenate(([0], np.searchsorted(shingles, cuts), [size]))
-            filled = np.flatnonzero(at[1:] > at[:-1])
-            salt = filled.astype(np.uint64) + np.uint64(band << 40)
-            hashes = mix((sums[at[filled + 1]] - sums[at[filled]]) ^ mix(salt))
-            found.append((len(filled) - differing, hashes))
-        band += 1
-    return found
+
+    def surplus(count: int) -> int:
+        return 1 + count * (100 - percent) // 200
+
+    smallest = -(-percent * size // 100)  # the least size of a linked set, and of what both share
+    return min(size, size - smallest + surplus(size)), min(surplus(smallest), smallest)
 
 
 def _signature_rows(words: int, percent: int):
-    """Rows of a document and a band; ``band`` is 0 for the first of each document."""
+    """Rows of a document: the size and a digest of its shingle set, and its prefix."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_groups(batches):
             sets = shingle_sets(texts, words)
-            found = [part_signatures(one, percent) for one in sets]
-            text = np.repeat(np.arange(len(sets)), [len(bands) for bands in found])
-            parts = [hashes.view(np.int64) for bands in found for _, hashes in bands]
-            ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+            sizes = [prefix_size(len(one), percent) for one in sets]
+            ends = np.cumsum([0, *(size for size, _ in sizes)]).astype(np.int32)
+            prefixes = np.concatenate([one[:size] for one, (size, _) in zip(sets, sizes, strict=True)])
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("node").take(pa.array(text)),
-                    pa.array([len(sets[k]) for k in text], pa.int64()),
-                    pa.array([k for bands in found for k in range(len(bands))], pa.int32()),
-                    pa.array([needed for bands in found for needed, _ in bands], pa.int32()),
-                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts))),
+                    batch.column("node"),
+                    pa.array([len(one) for one in sets], pa.int64()),
+                    pa.array([blake2b(one, digest_size=16).digest() for one in sets], pa.binary()),
+                    pa.array([needed for _, needed in sizes], pa.int32()),
+                    pa.ListArray.from_arrays(ends, pa.array(prefixes.view(np.int64))),
                 ],
-                ["node", "n_shingles", "band", "needed", "signatures"],
+                ["node", "n_shingles", "digest", "needed", "prefix"],
             )
 
     return rows
@@ -206,47 +182,62 @@ def _link_cells(percent: int):
     return link
 
 
-def _shared_parts(signed: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` between documents that share parts, if both share enough with others.
+def _copies(signed: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` from each document to the smallest one with the same shingle set."""
+    known = signed.where("node is not null and n_shingles > 0").select("node", "digest")
+    firsts = known.groupBy("digest").agg(F.min("node").alias("b"), F.count("*").alias("times"))
+    firsts = saved(firsts.where("times > 1").drop("times"), "repeated-sets")
+    return saved(
+        known.join(small_side(firsts), "digest").where("node <> b").select(F.col("node").alias("a"), "b", "digest"),
+        "copies",
+    )
+
+
+def _shared_prefixes(signed: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` between documents that share parts of their prefixes, if both share enough.
 
-    A document has one row for each of its many parts, so even a part that all documents share is a
+    A document has a row for each of its many prefix shingles, so even one that all documents share is a
     small portion of the rows, and the running windows hold none of them back.
     """
     order = Window.partitionBy("part").orderBy("node")
     first = F.first("node").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("first")
     following = F.lead("node").over(order).alias("following")
-    rows = signed.where("node is not null").select(
-        "node", "needed", F.explode("signatures").alias("part")
-    )
+    rows = signed.where("node is not null").select("node", "needed", F.explode("prefix").alias("part"))
     shared = saved(
         rows.select("*", first, following)
         .where("first <> node or following is not null")
-        .select("node", "needed", "part"),
-        "shared-parts",
+        .select("node", "needed", "first"),
+        "shared-prefixes",
     )
-    # T tells the bands of a document apart. Bands with one T count together, which keeps more.
     enough = shared.groupBy("node", "needed").agg(F.count("*").alias("times"))
-    enough = enough.where("times >= needed").drop("times")
-    return shared.join(enough, ["node", "needed"]).select(
-        F.col("node").alias("a"), first.alias("b")
+    enough = saved(enough.where("times >= needed").select("node"), "sharing")
+    return (
+        shared.join(small_side(enough), "node")
+        .where("first <> node")
+        .select(F.col("node").alias("a"), F.col("first").alias("b"))
+        .distinct()
     )
 
 
 def _meetings(near: DataFrame, percent: int) -> DataFrame:
     """``node``, its ``cell``, and the ``meetings`` of cells in which its set is compared.
 
-    near: node, component and n_shingles. A neighbourhood of up to CHUNK documents is one cell. A larger
+    near: node, component and n_shingles. A component of up to CHUNK documents is one cell. A larger
     one is cut by size, so that only neighbouring sizes can link, and by hash into cells of about CHUNK
-    documents; every two cells that may hold linked documents meet.
+    documents; every two cells that may hold linked documents meet. The tables of large components and
+    of their cells have a row for many documents each, so they go to the documents.
     """
     everyone = near.groupBy("component").agg(F.count("*").alias("members"))
+    large = small_side(saved(everyone.where(F.col("members") > CHUNK), "large-components"))
+    whole = near.join(large, "component", "left_anti").select(
+        "node", F.lit("").alias("cell"), F.array(F.col("component").cast("string")).alias("meetings")
+    )
     # A little wider than the threshold, so that rounding can't part linked sizes by two steps.
     step = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent))).cast("int")
-    sized = near.join(everyone, "component").withColumn(
-        "size", F.when(F.col("members") <= CHUNK, 0).otherwise(step)
-    )
-    cells = sized.groupBy("component", "size").agg(
-        F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")
+    sized = near.join(large, "component", "left_semi").withColumn("size", step)
+    cells = saved(
+        sized.groupBy("component", "size").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")),
+        "cells",
     )
     each = cells.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     each = each.select("component", "size", "chunk")
@@ -263,11 +254,14 @@ def _meetings(near: DataFrame, percent: int) -> DataFrame:
     both = both.groupBy("component", "size", "chunk").agg(
         F.collect_list("meeting").alias("meetings")
     )
-    dealt = sized.join(cells, ["component", "size"]).withColumn(
+    dealt = sized.join(small_side(cells), ["component", "size"]).withColumn(
         "chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int")
     )
-    return dealt.join(both, ["component", "size", "chunk"]).select(
-        "node", F.concat_ws("/", "size", "chunk").alias("cell"), "meetings"
+    both = small_side(saved(both, "cell-meetings"), "size(meetings)")
+    return whole.unionByName(
+        dealt.join(both, ["component", "size", "chunk"]).select(
+            "node", F.concat_ws("/", "size", "chunk").alias("cell"), "meetings"
+        )
     )
 
 
@@ -283,11 +277,14 @@ def jaccard_groups(
     with a null key is returned with a null component. An empty table gives an empty result.
     """
     texts = docs.select(F.col(key).cast("long").alias("node"), "text")
-    kind = "node long, n_shingles long, band int, needed int, signatures array<long>"
+    kind = "node long, n_shingles long, digest binary, needed int, prefix array<long>"
     signed = saved(texts.mapInArrow(_signature_rows(words, percent), kind), "signatures")
-    sizes = signed.where("band = 0").select("node", "n_shingles")
-    near = saved(connected_components(_shared_parts(signed)), "neighbourhoods")
-    members = saved(_meetings(near.join(sizes.distinct(), "node"), percent), "meetings")
+    copies = _copies(signed)
+    again = small_side(copies).select(F.col("a").alias("node"), "digest")
+    sizes = signed.select("node", "n_shingles")
+    near = connected_components(_shared_prefixes(signed.join(again, ["node", "digest"], "left_anti")))
+    near = saved(near.join(sizes.distinct(), "node"), "neighbourhoods")
+    members = saved(_meetings(near, percent), "meetings")
     sets = texts.join(small_side(members, "size(meetings)"), "node").mapInArrow(
         _set_rows(words),
         "node long, cell string, meetings array<string>, shingles binary",
@@ -297,6 +294,7 @@ def jaccard_groups(
         .groupBy("meeting")
         .applyInArrow(_link_cells(percent), "a long, b long")
     )
+    links = links.unionByName(copies.select("a", "b"))
     found = connected_components(links).select("node", F.col("component").alias("linked"))
     return sizes.join(found, "node", "left").select(
         F.col("node").alias(key), "n_shingles", F.coalesce("linked", "node").alias("component_id")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitflow.llm.polyhash import PrefixHash
-from hitflow.llm.tables import free_name, saved, small_side, text_groups
+from hitflow.llm.tables import free_name, saved, small_side, text_groups, with_row_key
 
 STEP = 16
 _PLACE = np.uint64((1 << 32) - 1)
@@ -267,12 +267,17 @@ def cut_repeated_spans(
     """``docs`` and a new column ``into``: the repeated spans (null if none), and what is left without them.
 
     kept has the bytes outside the spans, text the whole characters among them: a character of
-    which a part is repeated goes. docs must be as in :func:`repeated_spans`; other columns are kept.
+    which a part is repeated goes. docs: ``key`` and ``text``; other columns are kept. Each row is a text of
+    its own, also where the key is null or repeated.
     """
+    columns = docs.columns
+    docs, key = with_row_key(docs, key)
     spans = saved(repeated_spans(docs, key, length), "spans")
     of = free_name(docs, "of")
     spans = small_side(spans.toDF(of, into), f"size({into})")
     joined = docs.join(spans, F.col(key) == F.col(of), "left").drop(of)
+    joined = joined.select(*columns, into)
+    docs = docs.select(columns)
     kind = f"{into} struct<spans: array<struct<start: int, end: int>>, kept: binary, text: string>"
     return joined.mapInArrow(
         _cut, StructType([*docs.schema.fields, *StructType.fromDDL(kind).fields])

@@ -38,6 +38,19 @@ def small_side(df: DataFrame, items: str = "1", bound: int = BROADCAST_ROWS) ->
     return F.broadcast(df) if held <= bound else df
 
 
+def with_row_key(df: DataFrame, key: str) -> tuple[DataFrame, str]:
+    """``df`` and a column that tells its rows apart: ``key``, or row numbers if it repeats or has nulls.
+
+    With row numbers, the rows are saved first, so that each keeps its number. The column is then an
+    additional one.
+    """
+    times = df.groupBy(key).agg(F.count("*").alias("times"))
+    if times.where((F.col("times") > 1) | F.col(key).isNull()).isEmpty():
+        return df, key
+    row = free_name(df, "row")
+    return saved(df.withColumn(row, F.monotonically_increasing_id()), "numbered-rows"), row
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with as many underscores after it as it takes to be no column of ``df``."""
     while name.lower() in map(str.lower, df.columns):

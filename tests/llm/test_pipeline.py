@@ -34,6 +34,15 @@ def test_repeated_rows_keep_one_text(spark, docs, workdir):
     assert sorted(texts, key=str) == sorted([*given, (None, unnamed.first().text)], key=str)
 
 
+def test_one_id_with_different_texts(spark, docs, workdir):
+    other = " ".join(map(str, range(3000, 3600)))
+    found = docs.unionByName(docs.where("doc_id = 13").withColumn("text", F.lit(other)))
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        found = saved(stage(spark, found, workdir), "stage")
+    texts = {row.text for row in found.where("doc_id = 13").collect()}
+    assert texts <= {other, docs.where("doc_id = 13").first().text} and texts
+
+
 def test_run_writes_every_stage(spark, small_dir):
     tokens = corpus_pipeline.run(spark, small_dir)
     assert tokens.columns == ["doc_id", "n_tokens", "ids"] and tokens.count() > 0
