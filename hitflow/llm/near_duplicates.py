@@ -3,12 +3,12 @@
 Every pair of documents at or over the threshold is found, in four steps.
 
 1. *Copies.* Of documents with the same shingle set, one goes on and the others link to it.
-2. *Prefixes.* A set that links to one of n shingles has percent of them in common with it. So, in any
-   order that all sets share, a little more than the rest of each set must meet too: two linked sets
-   share a known number of the shingles with the least hashes. Only this prefix of each set is
-   shuffled, and a document that shares fewer of its prefix with others than a link takes is done.
-   The others are joined to the smallest document of each shingle they share, which keeps the
-   edges as many as the rows. The connected components of these edges hold all links.
+2. *Prefixes.* A set is known by its PREFIX shingles with the least hashes, or all if it has no more. Two
+   linked sets share percent of the least hashes of their union, but for chance, and these are in
+   both prefixes. Only prefixes are shuffled, and a document of whose prefix less than ``needed``
+   shingles occur elsewhere is done. The others are joined to the smallest document of each shingle
+   they share, which keeps the edges as many as the rows. The connected components of these edges
+   hold all links: the chance to miss one is below MISS, as small as that of equal hashes.
 3. *Meetings.* Large components are cut into cells by size and hash, and cells that may hold linked
    documents meet in a task of their own, so no component has to fit one task.
 4. *T-occurrence search* in each task (DivideSkip): a query needs T of its shingles in a partner.
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 
 import numpy as np
@@ -35,23 +36,34 @@ from hitflow.llm.components import connected_components
 from hitflow.llm.shingles import shingle_sets
 from hitflow.llm.tables import saved, small_side, text_groups
 
+PREFIX = 128
+MISS = 1e-12
 #: About how many documents are compared in one task.
 CHUNK = 1024
 
 
-def prefix_size(size: int, percent: int) -> tuple[int, int]:
-    """How many of a set's least shingles it is known by, and how many of them any linked set has too.
+@cache
+def least_shared(percent: int) -> int:
+    """How many shingles of a full prefix any linked set has too, but for a chance of MISS.
 
-    A linked set misses at most size - ceil(percent * size) of the shingles. A prefix longer than that by
-    k holds k shared ones at least; for two sets, the smaller k counts. A larger k makes longer
-    prefixes, but tells sets apart that share a passage only.
+    By Chernoff's bound, of PREFIX draws with a chance of percent each, fewer than this many succeed
+    with a probability below MISS.
     """
+    chance = min(percent, 99.9) / 100
+
+    def bound(share: float) -> float:
+        rest = 1 - share
+        return math.exp(-PREFIX * (share * math.log(share / chance) + rest * math.log(rest / (1 - chance))))
 
-    def surplus(count: int) -> int:
-        return 1 + count * (100 - percent) // 200
+    fitting = (count for count in range(1, int(PREFIX * chance)) if bound(count / PREFIX) < MISS)
+    return max(fitting, default=1)
 
-    smallest = -(-percent * size // 100)  # the least size of a linked set, and of what both share
-    return min(size, size - smallest + surplus(size)), min(surplus(smallest), smallest)
+
+def prefix_size(size: int, percent: int) -> tuple[int, int]:
+    """How many of a set's least shingles it is known by, and how many of them any linked set has too."""
+    if size * 100 <= percent * PREFIX:  # linked sets are known by all their shingles as well
+        return size, -(-percent * size // 100)
+    return min(size, PREFIX), least_shared(percent)
 
 
 def _signature_rows(words: int, percent: int):
@@ -193,30 +205,35 @@ def _copies(signed: DataFrame) -> DataFrame:
     )
 
 
-def _shared_prefixes(signed: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` between documents that share parts of their prefixes, if both share enough.
+def _sharing(rows: DataFrame) -> DataFrame:
+    """Of ``node``, ``needed`` and ``part``: the parts of several nodes, of nodes with enough of them.
 
     A document has a row for each of its many prefix shingles, so even one that all documents share is a
-    small portion of the rows, and the running windows hold none of them back.
+    small portion of the rows, and the running windows hold none of them back. ``first`` is the
+    smallest node of the part.
     """
     order = Window.partitionBy("part").orderBy("node")
     first = F.first("node").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("first")
     following = F.lead("node").over(order).alias("following")
-    rows = signed.where("node is not null").select("node", "needed", F.explode("prefix").alias("part"))
     shared = saved(
-        rows.select("*", first, following)
+        rows.select("node", "needed", "part", first, following)
         .where("first <> node or following is not null")
-        .select("node", "needed", "first"),
+        .drop("following"),
         "shared-prefixes",
     )
     enough = shared.groupBy("node", "needed").agg(F.count("*").alias("times"))
-    enough = saved(enough.where("times >= needed").select("node"), "sharing")
-    return (
-        shared.join(small_side(enough), "node")
-        .where("first <> node")
-        .select(F.col("node").alias("a"), F.col("first").alias("b"))
-        .distinct()
-    )
+    enough = saved(enough.where("times >= needed").select("node").distinct(), "sharing")
+    return shared.join(small_side(enough), "node")
+
+
+def _shared_prefixes(signed: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` between documents that share parts of their prefixes, if both share enough.
+
+    The second look counts only what is shared with documents that the first one kept.
+    """
+    rows = signed.where("node is not null").select("node", "needed", F.explode("prefix").alias("part"))
+    edges = _sharing(_sharing(rows)).where("first <> node")
+    return edges.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
 
 
 def _meetings(near: DataFrame, percent: int) -> DataFrame:

@@ -126,3 +126,20 @@ def test_common_extension():
     assert common_extension(one.hashed, 2, other.hashed, 0) == 6
     assert common_extension(one.hashed, 0, other.hashed, 0) == 0
     assert likeness(Fingerprint(""), Fingerprint("")) == 1 and likeness(one, Fingerprint("")) == 0
+
+
+def test_links_of_long_texts_are_found(spark):
+    """Pairs at and below the threshold, of sets far larger than what is shuffled of them."""
+    random = np.random.default_rng(2)
+    texts = {}
+    for k in range(0, 120, 2):
+        words = random.integers(0, 10**9, 1500 + k).astype(str)
+        texts[k] = " ".join(words)
+        # Replacing a word changes five shingles.
+        other = words.copy()
+        other[random.choice(300, 20 + k % 60, replace=False) * 5] = "x"
+        texts[k + 1] = " ".join(other)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_groups(docs, percent=80).collect()}
+    assert found == groups_by_hand(texts, 5, 80)
+    assert len({group for _, group in found.values()}) in range(61, 120)
