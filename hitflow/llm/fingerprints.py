@@ -22,14 +22,16 @@ from hitflow.session import ensure_checkpoint_dir
 
 SPAN = 24
 KEPT = 64
+#: Both hash functions over one text.
+Hashes = tuple[PrefixHash, PrefixHash]
 
 
-def common_extension(one: PrefixHash, i: int, other: PrefixHash, j: int) -> int:
+def common_extension(one: Hashes, i: int, other: Hashes, j: int) -> int:
     """How far the texts agree from position i of one and j of the other, in bytes."""
-    low, high = 0, min(len(one.prefix) - i, len(other.prefix) - j) - 1
+    low, high = 0, min(len(one[0].prefix) - i, len(other[0].prefix) - j) - 1
     while low < high:
         middle = (low + high + 1) // 2
-        if one.span(i, i + middle) == other.span(j, j + middle):
+        if all(a.span(i, i + middle) == b.span(j, j + middle) for a, b in zip(one, other, strict=True)):
             low = middle
         else:
             high = middle - 1
@@ -43,9 +45,10 @@ class Fingerprint:
     """
 
     def __init__(self, text: str):
-        self.hashed = PrefixHash(np.frombuffer(text.encode(), dtype=np.uint8))
-        size = len(self.hashed.prefix) - 1
-        hashes = self.hashed.windows(min(SPAN, size)) if size else np.zeros(0, dtype=np.uint64)
+        codes = np.frombuffer(text.encode(), dtype=np.uint8)
+        self.hashed = PrefixHash(codes), PrefixHash(codes, 1)
+        size = len(codes)
+        hashes = self.hashed[0].windows(min(SPAN, size)) if size else np.zeros(0, dtype=np.uint64)
         few = hashes
         if len(hashes) > 4 * KEPT:  # enough of them lie under this bound, unless much is repeated
             few = hashes[hashes < np.uint64(((1 << 64) - 1) // len(hashes) * 3 * KEPT)]
@@ -53,7 +56,8 @@ class Fingerprint:
         if len(least) < KEPT and len(few) < len(hashes):
             least = np.unique(hashes)[:KEPT]
         self.least = np.unique(least >> np.uint64(32)).astype(">u4")
-        self.text = f"{self.hashed.span(0, size) ^ size:016x}{self.least.tobytes().hex()}"
+        first, second = (one.span(0, size) for one in self.hashed)
+        self.text = f"{first ^ size:016x}{second:08x}{self.least.tobytes().hex()}"
 
 
 def likeness(one: Fingerprint, other: Fingerprint) -> float:

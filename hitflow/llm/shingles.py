@@ -32,7 +32,8 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     fewer words has one shingle, its whole sequence; one without words has none.
     """
     buffer, starts, ends, bounds = word_edges(texts)
-    hashes = PrefixHash(_LOWER[buffer]).spans(starts, ends)
+    lower = _LOWER[buffer]
+    hashes = PrefixHash(lower).spans(starts, ends) ^ PrefixHash(lower, 1).spans(starts, ends)
     joined = np.zeros(max(0, len(hashes) - words + 1), dtype=np.uint64)
     for k in range(words):
         joined = mix(joined * np.uint64(31) + hashes[k : k + len(joined)])

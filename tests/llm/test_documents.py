@@ -128,6 +128,23 @@ def test_common_extension():
     assert likeness(Fingerprint(""), Fingerprint("")) == 1 and likeness(one, Fingerprint("")) == 0
 
 
+def test_texts_built_to_collide(spark):
+    """Thue-Morse strings and their complements have equal polynomial hashes modulo a power of two."""
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate(str.maketrans("ab", "ba"))
+    texts = {1: word, 2: word.translate(str.maketrans("ab", "ba"))}
+    one, other = map(Fingerprint, texts.values())
+    assert one.text != other.text and common_extension(one.hashed, 0, other.hashed, 0) == 0
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {row.component_id for row in jaccard_groups(docs, words=3).collect()} == {1, 2}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Each text comes twice, so that its word is in the table of repeated ones.
+    for row in encode_decode(docs.unionAll(docs)).collect():
+        ids = tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids
+        assert list(np.frombuffer(row.ids, "<u4")) == ids
+
+
 def test_links_of_long_texts_are_found(spark):
     """Pairs at and below the threshold, of sets far larger than what is shuffled of them."""
     random = np.random.default_rng(2)
