@@ -27,8 +27,7 @@ _TOKEN = re.compile(
     r"""|<[!?/][^>]*>|<[!?/a-zA-Z][^>]*\Z""",
     re.S,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
 
 #: Text is fixed only if this many pages have it.
@@ -63,6 +62,13 @@ TEXT_BLOCKS = frozenset(
     "figure figcaption address details summary".split()
 )
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+#: Text in these belongs to the article's order, even if all pages of a host have it: "Ingredients".
+ORDERED = frozenset({*HEADINGS, *"li dt dd td th caption figcaption".split()})
+#: Words that go with those above in the names of other parts: related-articles, leave-a-reply.
+COMMON = frozenset(
+    "a all and article articles at box by form from in latest leave leaving link links list media more "
+    "of on our post posts section stories story the this to top us with you your".split()
+)
 #: Before one of the words above, these tell of a page's layout or state: no-sidebar, has-comments.
 STATES = frozenset("no not non with without has have hide show".split())
 #: These hold a title inside an article and a site's name outside.
@@ -73,28 +79,45 @@ class _Element:
     """An element of a page: its path, and whether its text belongs to something other than the article.
 
     named: only its name says that it is something other, which doesn't hold for one with most text.
+    anchor: the letters of its id, if only that says so and may instead repeat a heading of the article.
     held: the letters in it, without those of elements that are no article by their kind.
+    ordered: whether it is, or lies in, one of ORDERED.
     """
 
-    __slots__ = ("tag", "path", "parent", "other", "named", "article", "held", "titled")
+    __slots__ = ("tag", "path", "parent", "other", "named", "anchor", "article", "held", "titled", "ordered")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
-        names = " ".join(one or two or three for one, two, three in _NAMES.findall(attributes))
+        # Of repeated attributes the first counts.
+        found = reversed(_ATTRIBUTE.findall(attributes))
+        values = {name.lower(): one or two or three for name, one, two, three in found}
+        own = values.get("id", "")
+        kinds = f"{values.get('class', '')} {values.get('role', '')}"
+        names = f"{kinds} {own}"
         words = [word.lower() for word in _WORD.findall(names)]
         self.tag = tag
         self.parent = parent
         self.article = tag in ("article", "main") or bool(parent and parent.article)
-        self.other = tag in OTHER_ELEMENTS or bool(_HIDDEN.search(attributes))
-        self.named = tag not in ("html", "body", "main", "article") and (
+        self.ordered = tag in ORDERED or bool(parent and parent.ordered)
+        style = "".join(values.get("style", "").lower().split())
+        self.other = tag in OTHER_ELEMENTS or "hidden" in values or "display:none" in style
+        self.named = tag not in ("html", "body", "main", "article", *HEADINGS) and (
             _names_other(names, words, OTHER_NAMES)
             or (not self.article and (tag in HEADERS or _names_other(names, words, HEADERS)))
         )
+        self.anchor = ""
+        if self.named and own and not _names_other(kinds, words, OTHER_NAMES):
+            if not {word.lower() for word in _WORD.findall(own)} <= OTHER_NAMES | COMMON:
+                self.anchor = _letters(own)
         self.held = 0
         self.titled = False
         step = ".".join([tag, *words])
         self.path = f"{parent.path}/{step}" if parent else step
 
 
+def _letters(text: str) -> str:
+    return "".join(filter(str.isalnum, text.lower()))
+
+
 def _names_other(names: str, words: list[str], listed: frozenset[str]) -> bool:
     """Whether a name has a listed word that doesn't just tell of a state."""
     if listed.isdisjoint(words):
@@ -129,6 +152,18 @@ def _settle(elements: list[_Element]) -> None:
             one.other = True
 
 
+def _keep_anchored(found: list[tuple[_Element, list[tuple[_Element, str]]]]) -> None:
+    """An id that repeats a heading in its element is an anchor, not the name of something other."""
+    for inner, pieces in found:
+        if inner.tag in HEADINGS:
+            heading = _letters(html.unescape("".join(text for _, text in pieces)))
+            one = inner.parent
+            while one:
+                if one.anchor and one.anchor == heading:
+                    one.named = False
+                one = one.parent
+
+
 def blocks(page: str) -> Iterator[tuple[_Element, str]]:
     """The blocks of text in page order, each with the element that holds it.
 
@@ -183,6 +218,8 @@ def blocks(page: str) -> Iterator[tuple[_Element, str]]:
                 stack.append(_Element(tag, token[3], stack[-1]))
                 elements.append(stack[-1])
     flush()
+    if any(one.anchor for one in elements):
+        _keep_anchored(found)
     _settle(elements)
     for inner, pieces in found:
         # Inside a line, something other is left out of the block around it.
@@ -318,7 +355,9 @@ def _root_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def main_text(page: str, root: str | None, fixed: frozenset[int] = frozenset()) -> str:
     """The article's blocks, one on each line. A page that lacks ``root`` is its own wrapper.
 
-    ``fixed`` text is left out, unless it is half of the article or more: then the pages are copies.
+    ``fixed`` text before the first or after the last paragraph of the page's own is left out, but
+    for headings, list items and table cells. If it is half of the article or more, all of it stays:
+    then the pages are copies.
     """
     found = [(one, text) for one, text in blocks(page) if not one.other]
     chosen = [(one, text) for one, text in found if root and f"{one.path}/".startswith(f"{root}/")]
@@ -332,9 +371,14 @@ def main_text(page: str, root: str | None, fixed: frozenset[int] = frozenset())
         chosen = [(one, text) for one, text in found if f"{one.path}/".startswith(f"{own}/")]
     texts = [text for _, text in chosen]
     if fixed:
-        slots = [text for one, text in chosen if _text_key(one.path, text) not in fixed]
-        if 2 * sum(map(len, slots)) > sum(map(len, texts)):
-            texts = slots
+        slots = [_text_key(one.path, text) not in fixed for one, text in chosen]
+        own = [k for k, (one, _) in enumerate(chosen) if slots[k] and not one.ordered]
+        if own and 2 * sum(len(text) for text, slot in zip(texts, slots) if slot) > sum(map(len, texts)):
+            texts = [
+                text
+                for k, (one, text) in enumerate(chosen)
+                if slots[k] or one.ordered or own[0] < k < own[-1]
+            ]
     return "\n".join(texts)
 
 
@@ -352,8 +396,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of each page; other columns are ignored.
 
     The text is that of the article: character references decoded, white space within a
-    block as one space, one block on each line. Text that the pages of a host share in one place is left
-    out. It is empty for a null or empty page and for one without such text. Pages without a
+    block as one space, one block on each line. Paragraphs that the pages of a host share before or
+    after their own ones are left out. It is empty for a null or empty page and for one without such text. Pages without a
     url, or with one that names no host, share one wrapper.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
