@@ -43,11 +43,23 @@ def hash_remainder(key: str, divisor: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, label: str, most: int) -> DataFrame:
-    """At most ``most`` rows of each non-null label, the first in the order of a hash of doc_id."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where(F.col(label).isNotNull()).select("doc_id", label)
-    chosen = chosen.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most)
-    return saved(chosen.drop("_rank"), "labelled-sample")
+    """At most ``most`` rows of each non-null label, the first in the order of a hash of doc_id.
+
+    Counts by the hash's highest bits tell how far to read, so no task sorts all rows of a label.
+    """
+    key = F.xxhash64("doc_id")
+    chosen = docs.where(F.col(label).isNotNull()).select("doc_id", label, F.shiftright(key, 48).alias("_part"))
+    before = Window.partitionBy(label).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        chosen.groupBy(label, "_part")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+        .where(F.col("_before") < most)
+        .select(label, "_part")
+    )
+    order = Window.partitionBy(label).orderBy(key, "doc_id")
+    few = chosen.join(F.broadcast(parts), [label, "_part"]).withColumn("_rank", F.row_number().over(order))
+    return saved(few.where(F.col("_rank") <= most).select("doc_id", label), "labelled-sample")
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:

@@ -114,12 +114,12 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected grade of each document and whether it is selected for training.
 
-    The labels give two points: one for good prose and one for civil language. A document is
-    selected if it probably has both.
+    The grades are 0 for toxic texts, 1 for poor and 2 for good prose. A document is selected if good
+    prose is at least as likely as one of three grades by chance.
     """
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = load_table(spark, data_dir, "labels")
-    grade = (F.col("quality") + 1 - F.col("toxic")).cast("int")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, F.col("quality") + 1).cast("int")
     held_out = hash_remainder("doc_id", 5) == 0
     grades = labels.where(~held_out).select("doc_id", grade.alias("grade"))
     rated = labelled_texts(docs, grades, "grade", quality.SAMPLE)

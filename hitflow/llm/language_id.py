@@ -68,13 +68,16 @@ def identify_languages(
     unsure: float = 0.5,
     into: str = "language",
 ) -> DataFrame:
-    """``docs`` and a new column ``into``: predicted, score (0 to 1) and ambiguous.
+    """``docs`` and a column ``into``: predicted, score (0 to 1) and ambiguous.
+
+    A column of that name in ``docs`` is replaced.
 
     labelled: doc_id, text and lang to learn from, at most ``most`` documents of each language.
     docs: any table with a ``text``; the whole text counts. The score weighs the codewords by
     their loss; below ``unsure`` the language is flagged as ambiguous. A null text, or one
     without a letter, is UNDETERMINED with score 0, and so is every text if nothing is labelled.
     """
+    docs = docs.drop(into)
     languages, code, weights = fit_languages(labelled, most)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

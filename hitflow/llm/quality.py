@@ -55,12 +55,15 @@ def fit_grades(rated: DataFrame, most: int = SAMPLE) -> tuple[list[int], np.ndar
 def grade_documents(
     docs: DataFrame, rated: DataFrame, good: int, most: int = SAMPLE, into: str = "quality"
 ) -> DataFrame:
-    """``docs`` and a new column ``into``: expected (grade) and good, P(grade >= ``good``).
+    """``docs`` and a column ``into``: expected (grade) and good, P(grade >= ``good``).
+
+    A column of that name in ``docs`` is replaced.
 
     rated: doc_id, text and an integer grade (null: left out), of which at most ``most``
     documents of each grade are used. The whole text counts; a null text is read as empty. With
     ratings of one grade only, every text has that grade; without ratings, both values are null.
     """
+    docs = docs.drop(into)
     grades, weights, thresholds = fit_grades(rated, most)
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -267,12 +267,15 @@ def _inputs(hits: np.ndarray) -> np.ndarray:
 def score_toxicity(
     docs: DataFrame, labelled: DataFrame, most: int = SAMPLE, into: str = "toxicity"
 ) -> DataFrame:
-    """``docs`` and a new column ``into``: score (0 to 1), and its terms by kind.
+    """``docs`` and a column ``into``: score (0 to 1), and its terms by kind.
+
+    A column of that name in ``docs`` is replaced.
 
     labelled: doc_id, text and toxic (0 or 1; null: left out) to learn from, at most ``most``
     documents of each class. The whole text counts. A null or empty text has no hits and the
     lowest score. Without labels of both classes the lexicon is empty.
     """
+    docs = docs.drop(into)
     lexicon, weights = fit_toxicity(labelled, most)
     names = ["score", "plain", "misspelled", "weak", "quoted"]
 

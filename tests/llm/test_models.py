@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitflow.llm import jobs
+from hitflow.llm.hashed_text import labelled_sample
 from hitflow.llm.language_id import codewords, identify_languages
 from hitflow.llm.nearest import nearest_vectors
 from hitflow.llm.page_text import extract_text, main_text
@@ -82,6 +83,23 @@ def test_quality_held_out(spark, medium_dir):
     good = [row.selected for row in rows if row.quality and not row.toxic]
     bad = [row.selected for row in rows if not row.quality]
     assert np.mean(good) > 0.9 and np.mean(bad) < 0.4
+    assert np.mean([row.selected for row in rows if row.toxic]) < 0.2
+
+
+def test_columns_of_the_same_name_are_replaced(docs):
+    docs = docs.withColumns({name: F.lit("old") for name in ("language", "toxicity", "quality")})
+    labelled = docs.withColumn("toxic", (F.col("doc_id") % 2).cast("int")).withColumn("grade", F.lit(1))
+    found = grade_documents(score_toxicity(identify_languages(docs, docs), labelled), labelled, good=1)
+    assert sorted(found.columns) == sorted(docs.columns)
+    assert found.where("language.score >= 0 and toxicity.score >= 0 and quality.good = 1").count() == docs.count()
+
+
+def test_labelled_sample_takes_the_least_hashes(spark):
+    labels = spark.range(5000).selectExpr("id as doc_id", "if(id % 50 = 0, 'few', if(id % 7 = 0, null, 'many')) as label")
+    found = {row.doc_id for row in labelled_sample(labels, "label", 300).collect()}
+    rows = labels.withColumn("hash", F.xxhash64("doc_id")).where("label is not null").orderBy("hash").collect()
+    many = [row.doc_id for row in rows if row.label == "many"]
+    assert found == {row.doc_id for row in rows if row.label == "few"} | set(many[:300])
 
 
 def test_models_on_odd_documents(docs, no_docs):
@@ -158,6 +176,35 @@ def test_fixed_text_of_a_host(spark):
     assert all(len(found[k]) == 4 for k in range(4, 8))
 
 
+def test_headings_and_items_that_all_pages_share(spark):
+    page = (
+        "<article><h1>Soup {0}</h1><p>Soup {0} is good.<h2>Ingredients</h2><ul><li>Flour<li>{0} eggs</ul>"
+        "<h2>Method</h2><p>Mix {0} times.<p>Serve hot.<p>Keep {0} bowls.<p>Write to us.</article>"
+    )
+    rows = [(k, f"http://a.example/{k}", page.format(k)) for k in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for row in extract_text(pages).collect():
+        text = "Soup {0}|Soup {0} is good.|Ingredients|Flour|{0} eggs|Method|Mix {0} times.|Serve hot.|Keep {0} bowls."
+        assert row.text.split("\n") == text.format(row.page_id).split("|")
+
+
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<h2 id="the-search-for-water">Water</h2>', "Water"),
+        ('<section id="social-policy"><h2>Social policy</h2><p>Text</section>', "Social policy\nText"),
+        ('<p title="a hidden gem">Gem</p>', "Gem"),
+        ('<p data-id="menu">Soup</p>', "Soup"),
+        ('<p hidden>No</p><p style="Display : none">No</p><p class=menu>No</p>', ""),
+        ('<section id="related-articles"><h2>Related articles</h2><p>No</section>', ""),
+        ('<section id="comments"><h2>Comments</h2><p>No</section>', ""),
+    ],
+)
+def test_attributes_that_mark_other_parts(part, text):
+    page = f"<article><h1>Title</h1><p>{LONG}{part}</article>"
+    assert main_text(page, None) == f"Title\n{LONG.strip()}\n{text}".strip()
+
+
 def test_repeated_containers_are_no_root():
     page = "<div class=post><div class=part>{0}</div><ul><li>Item</ul><div class=part>{0}</div></div>"
     assert main_text(page.format(LONG), None).split("\n") == [LONG.strip(), "Item", LONG.strip()]
