@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hitflow.llm.mixing import WORD
 from hitflow.llm.polyhash import PrefixHash
 from hitflow.llm.shingles import word_edges
-from hitflow.llm.tables import saved, text_groups
+from hitflow.llm.tables import bound_batches, saved, text_groups
 
 #: The most words of the table that every task shares: about 30 MB.
 TABLE_WORDS = 500_000
@@ -177,6 +177,7 @@ def encode_decode(
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         model = file.read()
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     table = WordTable(word_table(docs, model, table_words).toArrow(), model)
     held = docs.sparkSession.sparkContext.broadcast(table)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitflow.llm.hashed_text import LETTERS, features, minimise, sample_features, sigmoid
-from hitflow.llm.tables import text_groups
+from hitflow.llm.tables import bound_batches, text_groups
 
 UNDETERMINED = "und"
 #: Labelled documents of each language that the classifiers learn from, at most.
@@ -77,6 +77,7 @@ def identify_languages(
     their loss; below ``unsure`` the language is flagged as ambiguous. A null text, or one
     without a letter, is UNDETERMINED with score 0, and so is every text if nothing is labelled.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop(into)
     languages, code, weights = fit_languages(labelled, most)
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from hitflow.llm.components import connected_components
 from hitflow.llm.shingles import shingle_sets
-from hitflow.llm.tables import saved, small_side, text_groups
+from hitflow.llm.tables import bound_batches, saved, small_side, text_groups
 
 PREFIX = 128
 MISS = 1e-12
@@ -293,6 +293,7 @@ def jaccard_groups(
     nothing; a text shorter than a shingle has its whole word sequence as its one shingle. A row
     with a null key is returned with a null component. An empty table gives an empty result.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("node"), "text")
     kind = "node long, n_shingles long, digest binary, needed int, prefix array<long>"
     signed = saved(texts.mapInArrow(_signature_rows(words, percent), kind), "signatures")

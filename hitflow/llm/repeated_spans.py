@@ -29,7 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitflow.llm.polyhash import PrefixHash
-from hitflow.llm.tables import free_name, saved, small_side, text_groups, with_row_key
+from hitflow.llm.tables import (
+    bound_batches,
+    free_name,
+    saved,
+    small_side,
+    text_groups,
+    with_row_key,
+)
 
 STEP = 16
 _PLACE = np.uint64((1 << 32) - 1)
@@ -169,6 +176,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", length: int = 400) -> D
     docs: an integer ``key`` without repeats or nulls, and ``text``. Spans are sorted, maximal
     and half-open. Null, empty and short texts have none.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("node"), "text")
     blocks = saved(texts.mapInArrow(_block_rows(length), _BLOCKS), "blocks")
     both = F.struct("block", "block_check")

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitflow.session import scratch_path
@@ -17,6 +17,9 @@ BROADCAST_ROWS = 1_000_000
 #: Texts are handled in groups of about this many bytes, so arrays over them stay small.
 GROUP_BYTES = 1 << 19
 GROUP_ROWS = 1024
+#: Spark's limit for the bytes of one batch that a Python worker gets, and its value here.
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "8m"
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
@@ -58,6 +61,15 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Python workers get texts in batches of BATCH_BYTES, unless the session has its own limit.
+
+    Each running task holds its batch outside the heap, once in the JVM and once in Python.
+    """
+    if BATCH_LIMIT not in spark.conf.getAll:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def text_groups(
     batches: Iterator[pa.RecordBatch], column: str = "text"
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -75,3 +87,4 @@ def text_groups(
             count = end - start
             yield batch.slice(start, count), [t or b"" for t in texts.slice(start, count).to_pylist()]
             start, done = end, int(ends[end - 1])
+    pa.default_memory_pool().release_unused()  # workers are kept for later tasks
