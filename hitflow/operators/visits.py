@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitflow.functions.dates import utc_day_col
 from hitflow.functions.extract import engine_col, keyword_col, lower_key, revenue_col
 from hitflow.operators.totals import KEYS
 from hitflow.schema import ORDER_PAGE, OWN_SITE
 
 # Seconds of one visitor's hits that are handled in one task.
 STRETCH = 3600
+WEEK = 604_800
 # A hit more than this many seconds after the one before it starts a new visit.
 VISIT_GAP = 1800
 
@@ -32,7 +34,7 @@ def visitor_col() -> Column:
     return F.unhex(F.sha2(F.concat(size, F.lit(":"), F.col("ip"), F.col("user_agent")), 256))
 
 
-def _search_fields(own_site: str, *others: Column) -> Column:
+def search_fields(own_site: str, *others: Column) -> Column:
     """Inlined: lower-cased engine and keyword (NULL unless the hit is a search), and ``others``."""
     engine, keyword = engine_col("referrer"), keyword_col("referrer")
     raw = F.array(F.struct(engine.alias("engine"), keyword.alias("keyword"), *others))
@@ -60,7 +62,7 @@ def last_search_revenue(
     revenue = F.when(F.col("pagename") == order_page, revenue_col("product_list")).alias("revenue")
     is_search = F.col(KEYS[0]).isNotNull()
     events = (
-        hits.select("hit_time_gmt", "ip", "user_agent", _search_fields(own_site, revenue))
+        hits.select("hit_time_gmt", "ip", "user_agent", search_fields(own_site, revenue))
         .where(is_search | F.col("revenue").isNotNull())
         .select(
             visitor_col().alias("visitor"),
@@ -140,7 +142,7 @@ def search_visit_funnel(
         F.floor(F.col("hit_time_gmt") / STRETCH).alias("stretch"),
         F.col("hit_time_gmt").alias("time"),
         *(F.coalesce(step, F.lit(False)).cast("int").alias(name) for name, step in steps.items()),
-        _search_fields(own_site),
+        search_fields(own_site),
     ).where("visitor is not null and time is not null")
     search = F.when(F.col(KEYS[0]).isNotNull(), F.struct(*KEYS))
     events = events.withColumn("search", search).drop(*KEYS)
@@ -175,3 +177,47 @@ def search_visit_funnel(
         F.count("*").alias("visits"),
         *(F.sum(name).cast("bigint").alias(f"{name}_visits") for name in steps),
     )
+
+
+def returning_buyers_by_search(
+    hits: DataFrame, order_page: str = ORDER_PAGE, own_site: str = OWN_SITE
+) -> DataFrame:
+    """Buyers and revenue per week since the first order, by its week and the engine credited with it.
+
+    Orders are credited as in :func:`last_search_revenue`. ``week`` counts full weeks from the buyer's
+    first order, and ``first_week`` is the Monday before or on its UTC day. Buyers whose first order
+    has no search are left out, and so are hits outside the years 1 to 9999.
+    """
+    revenue = F.when(F.col("pagename") == order_page, revenue_col("product_list")).alias("revenue")
+    is_order = F.col("revenue").isNotNull()
+    events = (
+        hits.where(F.year(utc_day_col("hit_time_gmt")).between(1, 9999))
+        .select(
+            visitor_col().alias("visitor"), F.col("hit_time_gmt").alias("time"), search_fields(own_site, revenue)
+        )
+        .where(F.col("visitor").isNotNull() & (is_order | F.col(KEYS[0]).isNotNull()))
+        .withColumn("search", F.when(F.col(KEYS[0]).isNotNull(), F.struct(*KEYS)))
+    )
+    first = events.where(is_order).groupBy("visitor").agg(F.min("time").alias("first"))
+    # One row for each buyer and week with an order, and one for the searches before the first order.
+    at_first = is_order & (F.col("time") == F.col("first"))
+    before = F.col("search").isNotNull() & (F.col("time") <= F.col("first"))
+    weeks = (
+        events.join(first, "visitor")
+        .where(is_order | before)
+        .groupBy("visitor", "first", F.when(is_order, F.floor((F.col("time") - F.col("first")) / WEEK)).alias("week"))
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.min(F.when(before, F.struct((-F.col("time")).alias("ago"), "search"))).alias("latest"),
+            F.min(F.when(at_first, F.col(KEYS[0]))).alias("own"),
+            F.max(at_first & F.col("search").isNull()).alias("without"),
+        )
+    )
+    buyer = Window.partitionBy("visitor")
+    latest = F.when(F.max("without").over(buyer), F.min("latest").over(buyer).search[KEYS[0]])
+    return (
+        weeks.withColumn(KEYS[0], F.least(F.min("own").over(buyer), latest))
+        .where(F.col("week").isNotNull() & F.col(KEYS[0]).isNotNull())
+        .groupBy(F.trunc(utc_day_col("first"), "week").alias("first_week"), KEYS[0], "week")
+        .agg(F.count("*").alias("buyers"), F.sum("revenue").cast("bigint").alias("revenue"))
+    )

@@ -6,12 +6,14 @@ write files put them in a new folder under the session's ``spark.checkpoint.dir`
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitflow.functions.extract import engine_col, keyword_col, product_amounts_col, query_term_col
 from hitflow.functions.extract import revenue_col
-from hitflow.operators import attribution, quality, report, totals, visits
+from hitflow.operators import attribution, baskets, privacy, quality, report, totals, visits
 from hitflow.plans import keyword_performance
 from hitflow.plans.tables import feed_lines, feed_objects, load_table, web_hits
 from hitflow.session import scratch_path
@@ -174,6 +176,19 @@ def search_visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.search_visit_funnel(web_hits(spark, data_dir))
 
 
+def returning_buyers_by_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.returning_buyers_by_search(web_hits(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(web_hits(spark, data_dir))
+
+
+def pseudonymous_hits(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """The hit log under pseudonyms. Without a secret, each run draws a new one that nobody keeps."""
+    return privacy.pseudonymous_hits(web_hits(spark, data_dir), secret or secrets.token_hex())
+
+
 # Report --------------------------------------------------------------------------------------
 
 

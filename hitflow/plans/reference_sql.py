@@ -346,6 +346,58 @@ WHERE search IS NOT NULL
 GROUP BY ALL
 """
 
+RETURNING_BUYERS_BY_SEARCH_SQL = f"""
+WITH {_SEARCHES_CTE.strip()},
+timed AS (
+    SELECT * FROM hits
+    WHERE ip IS NOT NULL AND user_agent IS NOT NULL AND hit_time_gmt BETWEEN -62135596800 AND 253402300799
+),
+seconds AS (
+    SELECT ip, user_agent, hit_time_gmt, min(search) AS latest
+    FROM timed
+    WHERE search IS NOT NULL
+    GROUP BY ALL
+),
+credited AS (
+    SELECT o.ip, o.user_agent, o.hit_time_gmt, o.revenue, coalesce(o.search, s.latest).engine AS engine
+    FROM (SELECT * FROM timed WHERE revenue IS NOT NULL) o
+    ASOF LEFT JOIN seconds s
+    ON o.ip = s.ip AND o.user_agent = s.user_agent AND o.hit_time_gmt >= s.hit_time_gmt
+),
+buyers AS (
+    SELECT ip, user_agent, hit_time_gmt AS first, min(engine) AS engine
+    FROM credited
+    GROUP BY ip, user_agent, hit_time_gmt
+    QUALIFY row_number() OVER (PARTITION BY ip, user_agent ORDER BY hit_time_gmt) = 1
+)
+SELECT CAST(date_trunc('week', {_utc_day('first')}) AS DATE) AS first_week,
+       b.engine AS search_engine_domain, (hit_time_gmt - first) // 604800 AS week,
+       count(DISTINCT (ip, user_agent)) AS buyers, CAST(sum(revenue) AS BIGINT) AS revenue
+FROM credited c JOIN buyers b USING (ip, user_agent)
+WHERE b.engine IS NOT NULL
+GROUP BY ALL
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH orders AS (
+    SELECT list_distinct(list_transform(string_split(product_list, ','), lambda p: string_split(p, ';')[2]))
+           AS products
+    FROM web_hits
+    WHERE pagename = 'Order Complete' AND {_revenue('product_list')} IS NOT NULL
+),
+sold AS (SELECT product, count(*) AS orders FROM (SELECT unnest(products) AS product FROM orders) GROUP BY ALL),
+pairs AS (
+    SELECT product_a, product_b, count(*) AS orders
+    FROM (SELECT product_a, unnest(products) AS product_b
+          FROM (SELECT products, unnest(products) AS product_a FROM orders))
+    WHERE product_a < product_b
+    GROUP BY ALL
+)
+SELECT product_a, product_b, p.orders, a.orders AS orders_a, b.orders AS orders_b,
+       p.orders * (SELECT count(*) FROM orders)::DOUBLE / (a.orders::DOUBLE * b.orders) AS lift
+FROM pairs p JOIN sold a ON a.product = product_a JOIN sold b ON b.product = product_b
+"""
+
 LATE_REPORT_REVISIONS_SQL = f"""
 WITH {_ORDERS_CTE.strip()},
 timed AS (

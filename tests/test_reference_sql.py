@@ -59,6 +59,8 @@ CASES = [
     (jobs.search_product_revenue, ref.SEARCH_PRODUCT_REVENUE_SQL),
     (jobs.last_search_revenue, ref.LAST_SEARCH_REVENUE_SQL),
     (jobs.search_visit_funnel, ref.SEARCH_VISIT_FUNNEL_SQL),
+    (jobs.returning_buyers_by_search, ref.RETURNING_BUYERS_BY_SEARCH_SQL),
+    (jobs.products_bought_together, ref.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (jobs.late_report_revisions, ref.LATE_REPORT_REVISIONS_SQL),
     (jobs.feed_file_reconciliation, ref.FEED_FILE_RECONCILIATION_SQL),
     (jobs.keyword_revenue_upsert, ref.KEYWORD_REVENUE_UPSERT_SQL),
