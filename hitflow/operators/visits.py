@@ -197,13 +197,21 @@ def returning_buyers_by_search(
         )
         .where(F.col("visitor").isNotNull() & (is_order | F.col(KEYS[0]).isNotNull()))
         .withColumn("search", F.when(F.col(KEYS[0]).isNotNull(), F.struct(*KEYS)))
+        .withColumn("stretch", F.floor(F.col("time") / STRETCH))
+    )
+    buyer = Window.partitionBy("visitor")
+    # Each stretch learns the first order on its own, so a busy visitor's hits don't meet in one task.
+    first = (
+        events.groupBy("visitor", "stretch")
+        .agg(F.min(F.when(is_order, F.col("time"))).alias("first"))
+        .withColumn("first", F.min("first").over(buyer))
+        .where(F.col("first").isNotNull())
     )
-    first = events.where(is_order).groupBy("visitor").agg(F.min("time").alias("first"))
     # One row for each buyer and week with an order, and one for the searches before the first order.
     at_first = is_order & (F.col("time") == F.col("first"))
     before = F.col("search").isNotNull() & (F.col("time") <= F.col("first"))
     weeks = (
-        events.join(first, "visitor")
+        events.join(first, ["visitor", "stretch"])
         .where(is_order | before)
         .groupBy("visitor", "first", F.when(is_order, F.floor((F.col("time") - F.col("first")) / WEEK)).alias("week"))
         .agg(
@@ -213,7 +221,6 @@ def returning_buyers_by_search(
             F.max(at_first & F.col("search").isNull()).alias("without"),
         )
     )
-    buyer = Window.partitionBy("visitor")
     latest = F.when(F.max("without").over(buyer), F.min("latest").over(buyer).search[KEYS[0]])
     return (
         weeks.withColumn(KEYS[0], F.least(F.min("own").over(buyer), latest))
