@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from hitflow.operators.totals import revenue_by_engine_keyword
-from hitflow.operators.visits import last_search_revenue, search_visit_funnel
+from hitflow.operators.visits import (
+    last_search_revenue,
+    returning_buyers_by_search,
+    search_visit_funnel,
+)
 
 COLUMNS = (
     "hit_time_gmt long, ip string, user_agent string, event_list string, pagename string, "
@@ -99,3 +104,27 @@ def test_visit_funnel(spark, rows):
     }
     once = search_visit_funnel(spark.createDataFrame(sorted(set(rows), key=str), COLUMNS)).collect()
     assert sorted(once) == sorted(found)
+
+
+def test_returning_buyers(spark, rows):
+    expected = defaultdict(lambda: [set(), 0])
+    for who, hits in by_visitor(rows).items():
+        orders = [hit for hit in hits if hit[4] == "Order Complete" and hit[5].split(";")[3] != "free"]
+        if not orders:
+            continue
+        start = orders[0][0]
+        searches = [(-hit[0], search_of(hit[6])) for hit in hits if hit[0] <= start and search_of(hit[6])]
+        latest = min(searches, default=(0, (None,)))[1]
+        engines = [(search_of(hit[6]) or latest)[0] for hit in orders if hit[0] == start]
+        if engines[0] is None:
+            continue
+        day = dt.date(1970, 1, 1) + dt.timedelta(days=start // 86400)
+        monday = day - dt.timedelta(days=day.weekday())
+        for hit in orders:
+            sums = expected[monday, min(engines), (hit[0] - start) // 604_800]
+            sums[0].add(who)
+            sums[1] += int(hit[5].split(";")[3])
+    # A year that no date can hold is left out.
+    hits = spark.createDataFrame([*rows, (10**12, *rows[0][1:])], COLUMNS)
+    found = {tuple(row[:3]): (row.buyers, row.revenue) for row in returning_buyers_by_search(hits).collect()}
+    assert found == {key: (len(who), revenue) for key, (who, revenue) in expected.items()}
