@@ -48,6 +48,26 @@ def test_large_neighbourhoods_meet_in_cells(docs, texts, monkeypatch):
     assert found == {k: group for k, (_, group) in groups_by_hand(texts, 3, 60).items()}
 
 
+def test_common_passages_do_not_chain_documents(spark, monkeypatch):
+    """Every two texts share a passage or none, and each passage is in seven of them."""
+    passage = {(x, y): " ".join(f"p{x}{y}w{k}" for k in range(20)) for x in range(7) for y in range(7)}
+    rows = [
+        (7 * m + b, " ".join(passage[x, (m * x + b) % 7] for x in range(7))) for m in range(7) for b in range(7)
+    ]
+    rows += [(100, " ".join(f"v{k}" for k in range(150))), (101, " ".join(f"v{k}" for k in range(148)))]
+    compared = []
+    meetings = near_duplicates._meetings
+
+    def watched(near, percent):
+        compared.extend(row.node for row in near.collect())
+        return meetings(near, percent)
+
+    monkeypatch.setattr(near_duplicates, "_meetings", watched)
+    found = jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: min(k, 100) for k, _ in rows}
+    assert sorted(compared) == [100, 101]
+
+
 def test_one_of_each_group_stays(docs, no_docs):
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
