@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from hitflow.operators.totals import KEYS
 from hitflow.operators.visits import search_fields, visitor_col
 from hitflow.schema import OWN_SITE
+from hitflow.session import scratch_path
 
+# Common engines or keywords go to every task up to this size, and are joined by shuffle beyond.
+COMMON_BROADCAST_BYTES = 64 << 20
 KEPT = ("geo_country", "event_list", "pagename", "product_list")
 
 
@@ -23,12 +26,22 @@ def keyed_digest(message: Column, secret: str) -> Column:
 
 
 def _withhold_rare(hits: DataFrame, name: str, common: DataFrame) -> DataFrame:
-    """``hits`` with NULL for each value of column ``name`` that ``common`` lacks."""
-    kept = common.where(F.col("name") == name).select(F.col("value").alias("kept"))
-    # Most hits have no value. They match nothing, so they get different keys and spread over all tasks.
-    spread = F.concat(F.lit("?"), F.pmod(F.xxhash64("hit_time_gmt", "visitor"), F.lit(4096)).cast("string"))
-    joined = hits.withColumn("key", F.coalesce(name, spread)).join(kept, F.col("key") == F.col("kept"), "left")
-    return joined.withColumn(name, F.when(F.col(name).isNotNull(), F.col("kept"))).drop("key", "kept")
+    """``hits`` with NULL for each value of column ``name`` that ``common`` lacks.
+
+    common: a saved table of ``name``, ``value`` and the value's ``bytes``. If its values fit the bound, they
+    go to the hits. Otherwise hits with a value are shuffled to them, and the others stay where they are.
+    """
+    kept = common.where(F.col("name") == name)
+    size = kept.select(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    kept = kept.select(F.col("value").alias("kept"))
+
+    def known(rows: DataFrame, values: DataFrame) -> DataFrame:
+        joined = rows.join(values, F.col(name) == F.col("kept"), "left")
+        return joined.withColumn(name, F.col("kept")).drop("kept")
+
+    if size <= COMMON_BROADCAST_BYTES:
+        return known(hits, F.broadcast(kept))
+    return known(hits.where(F.col(name).isNotNull()), kept).unionByName(hits.where(F.col(name).isNull()))
 
 
 def pseudonymous_hits(
@@ -47,12 +60,17 @@ def pseudonymous_hits(
     values = F.array(*(F.struct(F.lit(key).alias("name"), F.col(key).alias("value")) for key in KEYS))
     common = (
         found.where(F.col(KEYS[0]).isNotNull() & F.col("visitor").isNotNull())
-        .select("visitor", F.inline(values))
+        .select(F.unhex("visitor").alias("visitor"), F.inline(values))
         .distinct()
         .groupBy("name", "value")
         .agg(F.count("*").alias("visitors"))
         .where(F.col("visitors") >= min_visitors)
+        .select("name", "value", (F.octet_length("value") + 32).alias("bytes"))
     )
+    # Saved, so that it is counted once, and measured before the hits are joined to it.
+    path = scratch_path(hits.sparkSession, "common_searches")
+    common.write.parquet(path)
+    common = hits.sparkSession.read.schema(common.schema).parquet(path)
     for key in KEYS:
         found = _withhold_rare(found, key, common)
     return found.select("hit_time_gmt", "visitor", *KEPT, *KEYS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 
+from hitflow.operators import privacy
 from hitflow.operators.privacy import pseudonymous_hits
 
 COLUMNS = (
@@ -44,3 +45,14 @@ def test_pseudonyms_and_rare_searches(spark):
 
 def test_no_hits(spark):
     assert pseudonymous_hits(spark.createDataFrame([], COLUMNS), "any").isEmpty()
+
+
+def test_hits_stay_in_place_unless_many_searches_are_common(spark, monkeypatch):
+    rows = [hit(f"1.1.1.{k % 9}", "a", "seekly", f"word{k % 3}") for k in range(90)]
+    rows += [hit("1.1.1.1", "a", "findr", "sofa"), (8, "1.1", "1a", None, None, None, None, None)]
+    hits = spark.createDataFrame(rows, COLUMNS)
+    found = pseudonymous_hits(hits, "any", min_visitors=3)
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(privacy, "COMMON_BROADCAST_BYTES", 0)
+    shuffled = pseudonymous_hits(hits, "any", min_visitors=3)
+    assert sorted(map(tuple, shuffled.collect()), key=repr) == sorted(map(tuple, found.collect()), key=repr)
