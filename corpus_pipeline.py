@@ -16,6 +16,9 @@ from hitflow.llm.repeated_spans import cut_repeated_spans
 from hitflow.llm.tables import free_name, saved
 from hitflow.plans.tables import load_table
 
+#: Passages of 50 words are nearly always longer than this.
+PASSAGE = 200
+
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; those without letters or between languages go."""
@@ -31,9 +34,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without the passages of 400 bytes or more that occur again in the corpus."""
+    """Texts without the passages of PASSAGE bytes or more that occur again in the corpus."""
     name = free_name(docs, "cut")
-    clean = cut_repeated_spans(docs, into=name).withColumn("text", F.col(f"{name}.text"))
+    clean = cut_repeated_spans(docs, length=PASSAGE, into=name).withColumn("text", F.col(f"{name}.text"))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

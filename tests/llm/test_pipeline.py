@@ -43,6 +43,16 @@ def test_one_id_with_different_texts(spark, docs, workdir):
     assert texts <= {other, docs.where("doc_id = 13").first().text} and texts
 
 
+def test_passages_of_fifty_words_are_cut(spark):
+    passage = " ".join(f"w{k % 10}x{k}" for k in range(55))
+    assert len(passage) < 400
+    rows = [(k, " ".join(f"n{n}d{k}" for n in range(80)) + f"\n{passage}\n{k}end", 1) for k in (1, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    texts = [row.text for row in corpus_pipeline.no_repeated_passages(spark, docs, "").collect()]
+    assert len(texts) == 2 and not any("w5x25" in text for text in texts)
+    assert all("n79d" in text and text.endswith("end") for text in texts)
+
+
 def test_run_writes_every_stage(spark, small_dir):
     tokens = corpus_pipeline.run(spark, small_dir)
     assert tokens.columns == ["doc_id", "n_tokens", "ids"] and tokens.count() > 0
