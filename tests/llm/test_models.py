@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +70,19 @@ def test_every_single_edit_is_found(term):
     assert [form for form, found in zip(forms, hits[:, MISSPELLED], strict=True) if found != 1] == []
 
 
+def test_work_to_match_a_word_is_bounded():
+    terms = [a + b + "nsul" + c for a in "abcdefgh" for b in "aeiou" for c in "tk"]
+    lexicon = Lexicon(terms)
+    calls = Counter()
+    sys.setprofile(lambda frame, event, function: calls.update([event]))
+    try:
+        found = [lexicon.match(word) for word in ("gansultation", "consulate", "hensvlt", "bonsultt")]
+    finally:
+        sys.setprofile(None)
+    assert found == [0, 0, MISSPELLED, MISSPELLED]
+    assert calls["call"] + calls["c_call"] < 300 * len(found)
+
+
 def test_misspelled_forms_of_a_learned_stem(spark):
     # Made up for the test: the insults only serve to learn a stem from its forms.
     words = ["idiot", "idiots", "idiotic"]
