@@ -48,7 +48,8 @@ def ingest_batch(
     lines = numbered.select(
         key_under(location, F.col("file_path")).alias("feed_file"), "line_no", "line"
     )
-    classified = classify_lines(lines).persist()
+    # Both writes read this, and neither needs the split fields or the header.
+    classified = classify_lines(lines).drop("_fields", "_header").persist()
     try:
         hits = typed_hits(classified).withColumns(
             {"hit_date": hit_date_col(), "batch_id": F.lit(batch_id)}
