@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 from hitflow.llm import near_duplicates
 from hitflow.llm.bpe import encode_decode
 from hitflow.llm.fingerprints import Fingerprint, common_extension, compare_with_edits, likeness
+from hitflow.llm.jobs import repeated_bytes
 from hitflow.llm.mixing import document_sizes, mixed, source_rates, with_copies
 from hitflow.llm.near_duplicates import jaccard_groups, without_near_duplicates
 from hitflow.llm.repeated_spans import cut_repeated_spans
@@ -91,6 +93,17 @@ def test_repeated_bytes(docs, texts, length):
         assert row.cut.text.isascii() or len(row.cut.text.encode()) <= len(row.cut.kept)
 
 
+def test_what_is_left_can_be_read(spark, tmp_path):
+    passage = " ".join(f"w{k}" for k in range(120))
+    rows = [(1, f"One {passage} end"), (2, f"Two {passage} end"), (3, passage[:399]), (4, None)]
+    rows += [(5, "é" + "ab" * 250), (6, "è" + "ab" * 250)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {row.doc_id: row for row in repeated_bytes(spark, str(tmp_path)).collect()}
+    left = {1: "One", 2: "Two", 3: passage[:399], 4: "", 5: "é", 6: "è"}
+    assert {k: row.text for k, row in found.items()} == left
+    assert all(row.kept_sha256 == sha256(row.text.encode()).hexdigest() for row in found.values())
+
+
 def test_ids_and_text_are_the_tokenizers_own(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
