@@ -48,6 +48,8 @@ def ingest_batch(
     lines = numbered.select(
         key_under(location, F.col("file_path")).alias("feed_file"), "line_no", "line"
     )
+    # Binding the columns first measures the header rows and then joins them; kept, they are looked for once.
+    headers = lines.where(F.col("line_no") == 1).persist()
     # Both writes read this, and neither needs the split fields or the header.
     classified = classify_lines(lines).drop("_fields", "_header").persist()
     try:
@@ -72,6 +74,7 @@ def ingest_batch(
         )
     finally:
         classified.unpersist()
+        headers.unpersist()
 
 
 def start_feed_ingest(

@@ -145,6 +145,28 @@ def test_feed_ingest_stopped_within_a_batch(spark, workdir, monkeypatch):
     assert {r.feed_file: r["count"] for r in rows} == {"a b+c.tsv": 20, "old.tsv": 10}
 
 
+def test_feed_ingest_looks_for_headers_once(spark, workdir, monkeypatch):
+    """A batch scans its lines for the headers once, and keeps nothing when it is done."""
+    write_tsv(f"{workdir}/landing/a.tsv", shop_hits()[:20])
+    write_tsv(f"{workdir}/landing/b.tsv", shop_hits()[20:30], columns=HIT_COLUMNS[::-1])
+    open(f"{workdir}/landing/empty.tsv", "w").close()
+    plans, classify = [], feed_ingest.classify_lines
+
+    def noted(lines):
+        classified = classify(lines)
+        plans.append(classified._jdf.queryExecution().withCachedData().toString())
+        return classified
+
+    monkeypatch.setattr(feed_ingest, "classify_lines", noted)
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    out = [f"{workdir}/{name}" for name in ("checkpoint", "hits", "quarantine")]
+    start_feed_ingest(spark, f"{workdir}/landing", *out).awaitTermination()
+    assert [plan.count("InMemoryRelation") for plan in plans] == [1]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+    rows = ingested_hits(spark, out[1]).groupBy("feed_file").count().collect()
+    assert {r.feed_file: r["count"] for r in rows} == {"a.tsv": 20, "b.tsv": 10}
+
+
 def test_upsert_applies_each_closed_day_once(spark, workdir):
     hits = shop_hits()
     days = [dt.datetime(2026, 3, d, 10, tzinfo=UTC) for d in (1, 2, 4)]
