op3_nearest_vectors: work out distances to cells once for the buckets that share them

Symptom: Nearly all time of the search was Python CPU, about 7 ms for each query and block of vectors.
Evidence: A profile showed that half of it went into the distance of a query to every bucket in 24 directions, and most of the rest into copying the visited vectors, two thirds of a block, for every single query.
Fix: In four directions at a time, thousands of buckets have fewer than 200 different cells, so a query's distance is worked out for these and looked up for the buckets. Sixteen queries at a time share one copy and one matrix product of the vectors they visit. Visited buckets and results are as before; among equal vectors the smaller id now always comes first.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 214 -> 129 s, shuffle 0.13 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11346 -> 2404 s, shuffle 11.26 -> 7.78 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 149 -> 29 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 0.6 GB of input CPU 174 -> 133 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 TABLES = 2
 DIRECTIONS = 24
+PARTS = 6
 WIDTH = 2.0
 #: A query visits LEAST buckets of each table and this share of them. Vectors without clusters need
 #: that many for nine tenths of the nearest to be found.
@@ -26,6 +27,8 @@ SHARE = 0.4
 LEAST = 100
 BLOCK = 20_000
 QUERY_BLOCK = 1_000
+#: Queries of a task that are compared with its vectors at once.
+TOGETHER = 16
 
 
 class HashTable:
@@ -35,46 +38,73 @@ class HashTable:
         random = np.random.default_rng(seed)
         self.directions = random.normal(size=(points.shape[1], DIRECTIONS))
         self.shift = random.uniform(0, WIDTH, DIRECTIONS)
-        cells = np.floor(self.project(points) / WIDTH)
-        self.cells, bucket = np.unique(cells.astype(np.float32) * WIDTH, axis=0, return_inverse=True)
-        self.bucket = bucket.ravel()
+        cells = np.floor(self.project(points) / WIDTH).astype(np.float32)
+        cells, bucket = np.unique(cells, axis=0, return_inverse=True)
+        self.buckets, self.bucket = len(cells), bucket.ravel()
+        self.parts = [distinct_cells(part) for part in np.split(cells, PARTS, axis=1)]
 
     def project(self, points: np.ndarray) -> np.ndarray:
         return (points @ self.directions + self.shift).astype(np.float32)
 
     def visit(self, projected: np.ndarray) -> np.ndarray:
-        """A mask of the points in the buckets that are likeliest to hold near ones."""
-        low = self.cells - projected
-        outside = np.maximum(np.maximum(low, -WIDTH - low), 0)
-        distance = np.einsum("ij,ij->i", outside, outside)
-        last = min(len(distance) - 1, LEAST + int(SHARE * len(distance)))
-        return (distance <= np.partition(distance, last)[last])[self.bucket]
+        """Which points (rows) are in the buckets that are likeliest to hold near ones of each query (columns)."""
+        distance = np.zeros((self.buckets, len(projected)), np.float32)
+        for (cells, number), near in zip(self.parts, np.split(projected, PARTS, axis=1), strict=True):
+            low = cells[:, None] * WIDTH - near
+            outside = np.maximum(np.maximum(low, -WIDTH - low), 0)
+            distance += np.einsum("cqj,cqj->cq", outside, outside)[number]
+        last = min(self.buckets - 1, LEAST + int(SHARE * self.buckets))
+        farthest = np.partition(np.ascontiguousarray(distance.T), last)[:, last]
+        return (distance <= farthest)[self.bucket]
 
 
-def nearest_in_block(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, most: int
-) -> list[tuple[int, int, float]]:
-    """(query, vector, inner product) of the nearest vectors found for each query."""
+def distinct_cells(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows of ``cells``, and for each row the number of the one that equals it.
+
+    Many buckets share their cells in a few directions, so their distances are worked out once.
+    """
+    steps = (cells - cells.min(axis=0)).astype(np.int64)
+    codes = np.ravel_multi_index(steps.T, steps.max(axis=0) + 1)
+    _, first, number = np.unique(codes, return_index=True, return_inverse=True)
+    return cells[first], number
+
+
+def hash_tables(vectors: np.ndarray) -> list[HashTable]:
     # One more coordinate gives all vectors the same length; then the least distance to a query
     # of any length is the largest inner product.
     lengths = np.linalg.norm(vectors, axis=1)
     longest = lengths.max()
-    points = np.column_stack([vectors, np.sqrt(np.maximum(longest**2 - lengths**2, 0))]) / longest
-    tables = [HashTable(points, seed) for seed in range(TABLES)]
+    points = np.column_stack([vectors, np.sqrt(np.maximum(longest**2 - lengths**2, 0))])
+    points /= longest
+    return [HashTable(points, seed) for seed in range(TABLES)]
+
+
+def nearest_in_block(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, most: int
+) -> list[tuple[int, int, float]]:
+    """(query, vector, inner product) of the nearest vectors found for each query."""
+    tables = hash_tables(vectors)
     scaled = queries / np.linalg.norm(queries, axis=1, keepdims=True)
     scaled = np.column_stack([scaled, np.zeros(len(queries))])
-    projected = [table.project(scaled) for table in tables]
     found = []
-    for k, (query_id, query) in enumerate(zip(query_ids, queries, strict=True)):
-        mask = ids != query_id
-        mask &= np.logical_or.reduce([t.visit(p[k]) for t, p in zip(tables, projected)])
-        candidates = np.flatnonzero(mask)
-        scores = vectors[candidates] @ query
-        if len(scores) > most:
-            near = scores >= np.partition(scores, -most)[-most]
-            candidates, scores = candidates[near], scores[near]
-        order = np.lexsort((ids[candidates], -scores))[:most]
-        found += [(int(query_id), int(ids[candidates[k]]), float(scores[k])) for k in order]
+    for start in range(0, len(queries), TOGETHER):
+        some = slice(start, start + TOGETHER)
+        visited = np.logical_or.reduce([table.visit(table.project(scaled[some])) for table in tables])
+        visited &= ids[:, None] != query_ids[some]
+        # Vectors that any of these queries visits are scored in one product.
+        union = np.flatnonzero(visited.any(axis=1))
+        products = queries[some] @ vectors[union].T
+        for query_id, query, mask, scores in zip(
+            query_ids[some], queries[some], visited[union].T.copy(), products, strict=True
+        ):
+            candidates, scores = union[mask], scores[mask]
+            if len(scores) > most:
+                # Equal vectors may differ in the last digits of a large product, so the nearest are scored again.
+                slack = 1e-9 * np.abs(scores).max()
+                candidates = candidates[scores >= np.partition(scores, -most)[-most] - slack]
+            scores = (vectors[candidates] * query).sum(axis=1)
+            order = np.lexsort((ids[candidates], -scores))[:most]
+            found += [(int(query_id), int(ids[candidates[k]]), float(scores[k])) for k in order]
     return found
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hitflow.llm import jobs
 from hitflow.llm.hashed_text import labelled_sample
 from hitflow.llm.language_id import codewords, identify_languages
-from hitflow.llm.nearest import nearest_vectors
+from hitflow.llm.nearest import LEAST, SHARE, WIDTH, HashTable, nearest_in_block, nearest_vectors
 from hitflow.llm.page_text import extract_text, main_text
 from hitflow.llm.quality import grade_documents
 from hitflow.llm.toxicity import (
@@ -242,3 +242,31 @@ def test_nearest_vectors(spark):
         scores[query] = -np.inf
         hits += len(set(np.argsort(-scores)[:20]) & set(found[query]))
     assert set(found) == set(range(0, 1500, 20)) and hits / (75 * 20) > 0.9
+
+
+def test_nearest_vectors_among_equal_ones():
+    """Equal vectors score the same wherever they lie in a block, and the smaller id comes first."""
+    random = np.random.default_rng(5)
+    vectors = np.concatenate([random.normal(size=(701, 64))] * 5)
+    ids = random.permutation(len(vectors))
+    queries = random.normal(size=(150, 64))
+    found = nearest_in_block(np.arange(150) - 1000, queries, ids, vectors, 20)
+    place = np.argsort(ids)
+    for start in range(0, len(found), 5):
+        _, near, scores = zip(*found[start : start + 5], strict=True)
+        assert len({place[k] % 701 for k in near}) == 1 and len(set(scores)) == 1
+        assert list(near) == sorted(near)
+
+
+def test_distances_to_buckets_are_shared():
+    """A query visits the buckets whose cells are nearest, as worked out bucket by bucket."""
+    points = np.random.default_rng(7).normal(size=(3000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table = HashTable(points, seed=1)
+    assert max(len(cells) for cells, _ in table.parts) < table.buckets / 4
+    projected = table.project(points)
+    low = np.floor(projected / WIDTH) * WIDTH
+    for query, visited in zip(projected[:20], table.visit(projected[:20]).T, strict=True):
+        distance = (np.maximum(np.maximum(low - query, query - low - WIDTH), 0) ** 2).sum(axis=1)
+        assert distance[visited].max() < distance[~visited].min()
+        assert len(np.unique(low[visited], axis=0)) == LEAST + int(SHARE * table.buckets) + 1
