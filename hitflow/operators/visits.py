@@ -134,12 +134,14 @@ def search_visit_funnel(
     A visit belongs to the search in its first second; of several, to the first by engine and
     keyword. Visits that start without a search are left out. Repeated hits change nothing.
     """
+    # Far more than a gap, so that few visits come near the ends of a stretch.
+    stretch = max(STRETCH, 12 * gap)
     codes = F.split("event_list", ",")
     steps = {name: F.array_contains(codes, code) for name, code in STEP_EVENTS.items()}
     steps["order"] = F.col("pagename") == order_page
     events = hits.select(
         visitor_col().alias("visitor"),
-        F.floor(F.col("hit_time_gmt") / STRETCH).alias("stretch"),
+        F.floor(F.col("hit_time_gmt") / stretch).alias("stretch"),
         F.col("hit_time_gmt").alias("time"),
         *(F.coalesce(step, F.lit(False)).cast("int").alias(name) for name, step in steps.items()),
         search_fields(own_site),
@@ -163,6 +165,11 @@ def search_visit_funnel(
             *reached,
         )
     )
+    # Hits of other stretches are more than a gap away from most parts. These are whole visits, and
+    # without a search they are done.
+    earliest, latest = F.col("start").cast("double") - gap, F.col("end").cast("double") + gap
+    whole = (F.floor(earliest / stretch) == F.col("stretch")) & (F.floor(latest / stretch) == F.col("stretch"))
+    parts = parts.where(F.col("search").isNotNull() | ~whole)
     order = Window.partitionBy("visitor").orderBy("start")
     before = F.lag("end").over(order)
     starts = (before.isNull() | (F.col("start") - before > gap)).cast("int")

@@ -20,6 +20,7 @@ COLUMNS = (
     "product_list string, referrer string"
 )
 SHOP = "http://www.myshop.example/cart"
+SEARCH = "http://www.askwho.example/s?p=sofa&/"
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def rows() -> list[tuple]:
         products = f"c;p;1;{k % 50};" if k % 12 else "c;p;1;free;"
         found.append((time, ip, agent, chosen.choice(["2", "12", "1,11", "122", None]), page, products, referrer))
     # A search just before a stretch of time ends, an order after it, and visits exactly at the gap.
-    found.append((3599, "edge", "x", None, "Home", None, "http://www.askwho.example/s?p=sofa&/"))
+    found.append((3599, "edge", "x", None, "Home", None, SEARCH))
     found += [(time, "edge", "x", "2", "Order Complete", "c;p;1;7;", SHOP) for time in (5399, 7200, 90_000)]
     return [*found, *found[:50]]
 
@@ -83,12 +84,13 @@ def test_last_search(spark, rows):
         assert found[row.search_engine_domain, row.search_keyword][2] == row.revenue
 
 
-def test_visit_funnel(spark, rows):
+@pytest.mark.parametrize("gap", [1800, 60, 0])
+def test_visit_funnel(spark, rows, gap):
     expected = defaultdict(Counter)
     for hits in by_visitor(rows).values():
         visits = []
         for hit in hits:
-            if not visits or hit[0] - visits[-1][-1][0] > 1800:
+            if not visits or hit[0] - visits[-1][-1][0] > gap:
                 visits.append([])
             visits[-1].append(hit)
         for visit in visits:
@@ -97,15 +99,38 @@ def test_visit_funnel(spark, rows):
                 codes = {code for hit in visit for code in (hit[3] or "").split(",")}
                 expected[first].update(["visits", *(c for c in ("2", "12", "11") if c in codes)])
                 expected[first]["order"] += any(hit[4] == "Order Complete" for hit in visit)
-    found = search_visit_funnel(spark.createDataFrame(rows, COLUMNS)).collect()
+    found = search_visit_funnel(spark.createDataFrame(rows, COLUMNS), gap).collect()
     steps = ["visits", "2", "12", "11", "order"]
     assert {tuple(row[:2]): tuple(row[2:]) for row in found} == {
         search: tuple(counts[step] for step in steps) for search, counts in expected.items()
     }
-    once = search_visit_funnel(spark.createDataFrame(sorted(set(rows), key=str), COLUMNS)).collect()
+    once = search_visit_funnel(spark.createDataFrame(sorted(set(rows), key=str), COLUMNS), gap).collect()
     assert sorted(once) == sorted(found)
 
 
+def shuffled_rows(plan) -> list[int]:
+    """Rows written by each shuffle of an executed plan, the last shuffle first."""
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if plan.nodeName() == "Exchange" else []
+    below = plan.children()
+    return own + [rows for k in range(below.size()) for rows in shuffled_rows(below.apply(k))]
+
+
+def test_whole_visits_without_a_search_are_done(spark):
+    """Only visits that a search started, or that may go on in the next stretch, are shuffled again."""
+    quiet = [(10_000, f"1.1.1.{k}", "a", "2", "Home", None, SHOP) for k in range(500)]
+    late = [(21_599, "late", "a", "2", "Home", None, SHOP), (21_600, "late", "a", None, "Home", None, SEARCH)]
+    searched = [(21_599, "new", "a", None, "Home", None, SEARCH), (23_399, "new", "a", "12", "Home", None, SHOP)]
+    odd = [(2**63 - 1, "end", "a", None, "Home", None, SEARCH), (None, "never", "a", None, "Home", None, SEARCH)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = search_visit_funnel(spark.createDataFrame(quiet + late + searched + odd, COLUMNS))
+        assert [tuple(row) for row in found.collect()] == [("askwho", "sofa", 2, 0, 1, 0, 0)]
+        _, again, first = shuffled_rows(found._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert (first, again) == (505, 5)
+
+
 def test_returning_buyers(spark, rows):
     expected = defaultdict(lambda: [set(), 0])
     for who, hits in by_visitor(rows).items():
