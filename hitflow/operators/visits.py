@@ -140,7 +140,8 @@ def search_visit_funnel(
     steps = {name: F.array_contains(codes, code) for name, code in STEP_EVENTS.items()}
     steps["order"] = F.col("pagename") == order_page
     events = hits.select(
-        visitor_col().alias("visitor"),
+        # Half of the hash still tells all visitors apart, and every hit is shuffled with it.
+        F.substring(visitor_col(), 1, 16).alias("visitor"),
         F.floor(F.col("hit_time_gmt") / stretch).alias("stretch"),
         F.col("hit_time_gmt").alias("time"),
         *(F.coalesce(step, F.lit(False)).cast("int").alias(name) for name, step in steps.items()),

@@ -131,6 +131,15 @@ def test_whole_visits_without_a_search_are_done(spark):
     assert (first, again) == (505, 5)
 
 
+def test_visitors_are_compared_exactly(spark):
+    """The same characters, but cut elsewhere into address and agent, are another visitor."""
+    rows = [(time, ip, agent, "2", "Home", None, SEARCH) for time, ip, agent in [
+        (0, "1.1.1.1", "1a"), (1, "1.1.1.11", "a"), (2, "1.1.1.1", "1A"), (3, "1.1.1.1", "1a"), (4, "", "1.1.1.11a"),
+    ]]
+    found = search_visit_funnel(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert [tuple(row) for row in found] == [("askwho", "sofa", 4, 4, 0, 0, 0)]
+
+
 def test_returning_buyers(spark, rows):
     expected = defaultdict(lambda: [set(), 0])
     for who, hits in by_visitor(rows).items():
