op3_nearest_vectors: shuffle single-precision vectors as they are

Symptom: The search shuffled 66 MB for 0.02 GB of input, nearly all of it vectors.
Evidence: The vectors are stored in single precision, but were turned into double precision before the shuffle, which doubles each number.
Fix: Vectors in single precision are shuffled that way and widened by the search itself. All scores are still computed in double precision; other types are shuffled as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 214 -> 129 s, shuffle 0.13 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11346 -> 2404 s, shuffle 11.26 -> 7.78 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 149 -> 29 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 0.6 GB of input CPU 174 -> 133 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 TABLES = 2
 DIRECTIONS = 24
@@ -111,7 +112,7 @@ def nearest_in_block(
 def _search(most: int):
     def matrix(table: pa.Table) -> np.ndarray:
         flat = table.column("vector").combine_chunks().flatten().to_numpy()
-        return flat.reshape(len(table), -1)
+        return flat.reshape(len(table), -1).astype(np.float64, copy=False)
 
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         found = []
@@ -137,7 +138,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, most: int = 20) -> Dat
     zero, or hold a null or non-finite number take no part; vectors of different lengths
     never meet. A query with fewer others gets all of them.
     """
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision is shuffled as it is; the search computes in double precision.
+    single = isinstance(vectors.select("embedding").schema[0].dataType.elementType, FloatType)
+    vector = F.col("embedding") if single else F.col("embedding").cast("array<double>")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select("vec_id", vector.alias("vector"), is_query.alias("query")).where(
         "vec_id is not null"

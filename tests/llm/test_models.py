@@ -244,6 +244,24 @@ def test_nearest_vectors(spark):
     assert set(found) == set(range(0, 1500, 20)) and hits / (75 * 20) > 0.9
 
 
+@pytest.mark.parametrize("number", ["float", "double"])
+def test_vectors_that_take_no_part(spark, number):
+    """Only whole, finite vectors other than zero are kept, and they are shuffled in their own precision."""
+    inf, nan = float("inf"), float("nan")
+    odd = [None, [], [None, 1.0], [1.0, None], [None, None], [nan, 1.0], [nan, None], [inf, 1.0], [1.0, -inf],
+           [inf, None], [0.0, 0.0], [-0.0, 0.0]]
+    good = [[0.0, 0.1], [-0.3, 0.0], [-1.0, -2.0], [3e38, 1.0]]
+    rows = [*enumerate(odd + good), (None, [1.0, 1.0])]
+    table = spark.createDataFrame(rows, f"vec_id long, embedding array<{number}>")
+    found = nearest_vectors(table, F.lit(True))
+    kind = np.float32 if number == "float" else np.float64
+    own = {k: np.array(v, kind).astype(np.float64) for k, v in enumerate(good, len(odd))}
+    scores = {(row.query_id, row.vec_id): row.score for row in found.collect()}
+    assert scores == {(a, b): pytest.approx(own[a] @ own[b]) for a in own for b in own if a != b}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "as array<double>" not in plan
+
+
 def test_nearest_vectors_among_equal_ones():
     """Equal vectors score the same wherever they lie in a block, and the smaller id comes first."""
     random = np.random.default_rng(5)
