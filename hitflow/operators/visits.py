@@ -4,7 +4,7 @@ A visitor is a pair of ``ip`` and ``user_agent``, compared exactly; hits that la
 to no visitor. A search hit comes from an engine other than the shop itself and has a keyword.
 
 A shared proxy address can hold a large part of all hits. So each visitor's hits are cut into
-STRETCH seconds of time, which go to tasks of their own. What one stretch leaves for the next, a
+stretches of time, of STRETCH seconds or more, which go to tasks of their own. What one stretch leaves for the next, a
 last search or an open visit, is one small row, and only these rows meet per visitor.
 """
 
@@ -140,8 +140,7 @@ def search_visit_funnel(
     steps = {name: F.array_contains(codes, code) for name, code in STEP_EVENTS.items()}
     steps["order"] = F.col("pagename") == order_page
     events = hits.select(
-        # Half of the hash still tells all visitors apart, and every hit is shuffled with it.
-        F.substring(visitor_col(), 1, 16).alias("visitor"),
+        visitor_col().alias("visitor"),
         F.floor(F.col("hit_time_gmt") / stretch).alias("stretch"),
         F.col("hit_time_gmt").alias("time"),
         *(F.coalesce(step, F.lit(False)).cast("int").alias(name) for name, step in steps.items()),
